@@ -67,3 +67,117 @@ def flatten(line_id: int, line: str) -> list[dict]:
             "kv": e.get("kv"),
         })
     return out
+
+
+START_EXTRA = ["entry", "open_ad_type", "action", "loading_time", "detail", "extend1", "en"]
+
+
+def day_of_ms(ms: int) -> dt.date:
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)).date()
+
+
+def as_text(v):
+    """A JSON member as text: strings as they are, anything else as its JSON text."""
+    return json_text(v)
+
+
+def event_body(line: str):
+    """(server_time, body dict) of a kept event line whose body holds a cm object, else None."""
+    if line is None or "start" in line or not shape_ok(line):
+        return None
+    parts = split_keep_inner(line, "|")
+    try:
+        body = json.loads(parts[1])
+    except ValueError:
+        return None
+    if not isinstance(body, dict) or not isinstance(body.get("cm"), dict):
+        return None
+    return int(parts[0]), body
+
+
+def base_fields(line_id: int, line: str):
+    got = event_body(line)
+    if got is None:
+        return None
+    server_time, body = got
+    cm = body["cm"]
+    row = {"line_id": line_id}
+    for k in COMMON:
+        row[k] = "" if cm.get(k) is None else as_text(cm[k])
+    et = body.get("et")
+    row["et"] = None if et is None else json.dumps(et)
+    row["server_time"] = server_time
+    return row
+
+
+def start_row(line_id: int, line: str):
+    if line is None or "start" not in line or not brace_ok(line):
+        return None
+    try:
+        obj = json.loads(line)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    row = {"line_id": line_id}
+    for k in COMMON + START_EXTRA:
+        row[k] = None if obj.get(k) is None else as_text(obj[k])
+    return row
+
+
+def int_field(v):
+    if v is None or isinstance(v, bool):
+        return None
+    if isinstance(v, int):
+        return v if -2**31 <= v < 2**31 else None
+    if isinstance(v, str) and v and v.isascii():
+        body = v[1:] if v.startswith("-") else v
+        if body and body.isdigit():
+            n = int(v)
+            return n if -2**31 <= n < 2**31 else None
+    return None
+
+
+def typed_event(ev: dict, fields: list[tuple[str, str]]) -> dict:
+    kv = ev["kv"]
+    row = {k: ev[k] for k in ["line_id", "pos", "dt", "mid", "uid", "server_time", "event_time"]}
+    for name, typ in fields:
+        v = kv.get(name) if isinstance(kv, dict) else None
+        if typ == "int":
+            row[name] = int_field(v)
+        else:
+            row[name] = None if v is None else as_text(v)
+    return row
+
+
+# ------------------------------------------------------------------ wide-column edits
+
+def merged_table(cells) -> dict:
+    """{(row_key, family, qualifier, ts): (value, ttl_ms)} keeping the greatest value, then ttl."""
+    out = {}
+    for rk, fam, q, ts, value, ttl in cells:
+        key = (rk, fam, q, ts)
+        cand = (bytes(value), ttl)
+        cur = out.get(key)
+        if cur is None or (cand[0], -1 if cand[1] is None else cand[1]) > (cur[0], -1 if cur[1] is None else cur[1]):
+            out[key] = cand
+    return out
+
+
+def apply_edits(table: dict, edits) -> dict:
+    """Replay edits ``(edit_id, op, row_key, family, qualifier, ts, value)`` in edit_id order."""
+    t = dict(table)
+    for _eid, op, rk, fam, q, ts, value in sorted(edits, key=lambda e: e[0]):
+        if op == "put":
+            t[(rk, fam, q, ts)] = (bytes(value), None)
+        elif op == "delete_family":
+            for k in [k for k in t if k[0] == rk and k[1] == fam and k[3] <= ts]:
+                del t[k]
+        elif op == "delete_column":
+            for k in [k for k in t if k[:3] == (rk, fam, q) and k[3] <= ts]:
+                del t[k]
+        elif op == "delete_latest":
+            older = [k for k in t if k[:3] == (rk, fam, q) and k[3] <= ts]
+            if older:
+                del t[max(older, key=lambda k: k[3])]
+    return t
