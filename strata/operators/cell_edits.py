@@ -23,7 +23,10 @@ PUT, DELETE_FAMILY, DELETE_LATEST, DELETE_COLUMN = "put", "delete_family", "dele
 
 
 def _ops(edits: DataFrame, op: str) -> DataFrame:
-    return edits.where(F.col("op") == op)
+    """Edits of one kind.  A put without a value is not a valid put (stored values are never
+    NULL) and is skipped."""
+    rows = edits.where(F.col("op") == op)
+    return rows.where(F.col("value").isNotNull()) if op == PUT else rows
 
 
 def put(table: DataFrame, edits: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def apply_edits(table: DataFrame, edits: DataFrame) -> DataFrame:
     """
     e = edits.select("edit_id", "op", "row_key", "family", "qualifier", "ts", "value")
     fam = _ops(e, DELETE_FAMILY)
-    col_edits = e.where(F.col("op") != DELETE_FAMILY)
+    col_edits = e.where((F.col("op") != DELETE_FAMILY) & ((F.col("op") != PUT) | F.col("value").isNotNull()))
     family_targets = fam.select("row_key", "family").distinct()
     columns_in_family = (
         table.select(*COLUMN_KEY).join(family_targets, ["row_key", "family"], "left_semi")
