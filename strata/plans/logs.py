@@ -14,8 +14,8 @@ from strata.sources.tables import read_table
 LOG_TABLE = "app_log_lines"
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LOG_TABLE)
+def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return read_table(spark, folder, LOG_TABLE, spread=True, columns=list(columns or ("line_id", "line")))
 
 
 def _write_partitioned(df: DataFrame, path: str, column: str) -> None:
@@ -132,7 +132,7 @@ def loading_time_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day: kept event lines, those over an hour late, early ones and the largest delay."""
-    lines = _lines(spark, folder).select("line_id", "line", "received_at")
+    lines = _lines(spark, folder, "line_id", "line", "received_at")
     ev = L.event_bodies(lines).select("received_at", "server_time")
     delay = (F.unix_micros("received_at") - F.col("server_time") * 1000) / 1000
     ev = ev.withColumn("_delay", F.floor(delay).cast("bigint")).withColumn("dt", utc_date_of_timestamp("received_at"))
@@ -150,7 +150,7 @@ def log_archive_by_day(spark: SparkSession, folder: str, today: str = "2026-04-0
     Lines older than the window are never written, so the archive holds exactly the window;
     a run writes a fresh archive and older archives age out with their folders.
     """
-    lines = _lines(spark, folder).select("line_id", "received_at", "line")
+    lines = _lines(spark, folder, "line_id", "received_at", "line")
     first_day = F.date_sub(F.lit(today).cast("date"), keep_days - 1)
     kept = lines.withColumn("dt", utc_date_of_timestamp("received_at")).where(F.col("dt") >= first_day)
     path = new_location(spark, "archive")

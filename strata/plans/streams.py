@@ -242,7 +242,7 @@ def topic_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and route the raw lines, then publish them to the two topics keyed by device."""
-    routed = L.ingest_route(read_table(spark, folder, LOGS).select("line_id", "line"))
+    routed = L.ingest_route(read_table(spark, folder, LOGS, spread=True, columns=["line_id", "line"]))
     records = T.keyed_log_records(routed)
     base = new_location(spark, "topics")
     T.topic_write(records, path=f"{base}/topics")
