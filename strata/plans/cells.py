@@ -69,7 +69,9 @@ def _write_read(spark: SparkSession, df: DataFrame, name: str, sort: bool = Fals
 
 def cells_get(spark: SparkSession, folder: str, row: str = "000000000003") -> DataFrame:
     """One row's current cells of family f1 plus column f2:say."""
-    pre = lambda c: C.select_columns(c.where(F.col("row_key") == row), ["f1"], [("f2", "say")])  # noqa
+    def pre(cells: DataFrame) -> DataFrame:
+        return C.select_columns(cells.where(F.col("row_key") == row), ["f1"], [("f2", "say")])
+
     return _out(_current(spark, folder, pre))
 
 
