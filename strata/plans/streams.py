@@ -120,7 +120,8 @@ def stream_seeded_counts(spark: SparkSession, folder: str, idle_ms: int = IDLE_M
     base, ckpt, log = _word_job(spark, folder, "seeded")
     seeds = _seeds(spark, _seed_instant(spark, folder))
     counted = ST.seeded_counts(W.stream_tokens(stream_table(spark, folder, WORDS)), seeds, idle_ms)
-    _start(counted, ckpt, S.upsert_log_writer(log))
+    with ST.rocksdb_state(spark):
+        _start(counted, ckpt, S.upsert_log_writer(log))
     latest = S.read_latest(spark, log, ["word"], "word string, total bigint, last_ms bigint")
     return latest.select("word", "total", F.timestamp_millis("last_ms").alias("last_seen"))
 
@@ -131,7 +132,8 @@ def stream_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     base, ckpt, log = _word_job(spark, folder, "snapshot")
     seeds = _seeds(spark, _seed_instant(spark, folder))
     counted = ST.seeded_counts(W.stream_tokens(stream_table(spark, folder, WORDS)), seeds, None)
-    _start(counted, ckpt, S.upsert_log_writer(log))
+    with ST.rocksdb_state(spark):
+        _start(counted, ckpt, S.upsert_log_writer(log))
     return ST.read_counter_state(spark, ckpt)
 
 

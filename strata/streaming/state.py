@@ -12,6 +12,7 @@ store reader.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,26 @@ def counter_processor(idle_ms: int | None) -> StatefulProcessor:
     return SeededCounter(idle_ms)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Start queries inside this block with the RocksDB state store, which stateful
+    processors need; the session's own setting is restored afterwards (a started query
+    keeps the provider it was started with, recorded in its checkpoint)."""
+    before = spark.conf.get(PROVIDER_CONF, None)
+    spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER_CONF)
+        else:
+            spark.conf.set(PROVIDER_CONF, before)
+
+
 def seeded_counts(tokens: DataFrame, seeds: DataFrame, idle_ms: int | None) -> DataFrame:
     """Attach the counter to a token stream ``(word, arrived_at, seq, pos)``; ``seeds`` is a
     static DataFrame ``(word, seed, seed_ms)``."""
