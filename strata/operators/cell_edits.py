@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.cells import CELL_COLUMNS, CELL_KEY, COLUMN_KEY, merge_versions
+from strata.operators.cells import CELL_COLUMNS, CELL_KEY, COLUMN_KEY, with_ttl, by_row, merge_versions
 
 PUT, DELETE_FAMILY, DELETE_LATEST, DELETE_COLUMN = "put", "delete_family", "delete_latest", "delete_column"
 
@@ -31,19 +31,23 @@ def _ops(edits: DataFrame, op: str) -> DataFrame:
 
 def put(table: DataFrame, edits: DataFrame) -> DataFrame:
     """Upsert the edits' puts; among puts with one cell key the greatest edit_id wins; put
-    cells carry no TTL.  A single full outer join on the cell key."""
-    latest = _ops(edits, PUT).groupBy(*CELL_KEY).agg(F.max_by("value", "edit_id").alias("_pv"))
-    joined = table.join(latest, CELL_KEY, "full")
-    from_put = F.col("_pv").isNotNull()
-    return joined.select(
-        *CELL_KEY,
-        F.when(from_put, F.col("_pv")).otherwise(F.col("value")).alias("value"),
-        F.when(from_put, F.lit(None)).otherwise(F.col("ttl_ms")).cast("bigint").alias("ttl_ms"),
-    )
+    cells carry no TTL.
+
+    Stored cells and puts are unioned and reduced per cell key in one aggregate after one
+    shuffle by row key: ``max(struct(is_put, edit_id, value, ttl_ms))`` prefers any put
+    (the latest one), and among stored copies the greatest value, then TTL.
+    """
+    stored = with_ttl(table).select(*CELL_KEY, F.lit(0).alias("_put"), F.lit(0).cast("bigint").alias("_eid"),
+                                     "value", "ttl_ms")
+    puts = _ops(edits, PUT).select(*CELL_KEY, F.lit(1).alias("_put"), F.col("edit_id").cast("bigint").alias("_eid"),
+                                   "value", F.lit(None).cast("bigint").alias("ttl_ms"))
+    best = F.max(F.struct("_put", "_eid", "value", "ttl_ms")).alias("_b")
+    merged = by_row(stored.unionByName(puts)).groupBy(*CELL_KEY).agg(best)
+    return merged.select(*CELL_KEY, F.col("_b.value").alias("value"), F.col("_b.ttl_ms").alias("ttl_ms"))
 
 
 def _delete_upto(table: DataFrame, deletes: DataFrame, keys: list[str]) -> DataFrame:
-    upto = deletes.groupBy(*keys).agg(F.max("ts").alias("_upto"))
+    upto = by_row(deletes).groupBy(*keys).agg(F.max("ts").alias("_upto"))
     joined = table.join(upto, keys, "left")
     return joined.where(F.col("_upto").isNull() | (F.col("ts") > F.col("_upto"))).select(*CELL_COLUMNS)
 

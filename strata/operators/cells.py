@@ -28,14 +28,21 @@ DEFAULT_MIN_VERSIONS = 0
 DEFAULT_MAX_VERSIONS = 1
 
 
-def _with_ttl(cells: DataFrame) -> DataFrame:
+def with_ttl(cells: DataFrame) -> DataFrame:
     return cells if "ttl_ms" in cells.columns else cells.withColumn("ttl_ms", F.lit(None).cast("bigint"))
 
 
+def by_row(cells: DataFrame) -> DataFrame:
+    """Hash-partition cells by row key, like a table's regions.  Every later step groups,
+    ranks or joins on a key that starts with ``row_key``, so this one shuffle serves them all
+    (and sort-based steps reuse one sort order)."""
+    return cells.repartition("row_key")
+
+
 def merge_versions(cells: DataFrame) -> DataFrame:
     """One cell per (row_key, family, qualifier, ts): the greatest value in unsigned byte
     order, then the greatest ttl_ms with NULL lowest."""
-    cells = _with_ttl(cells)
+    cells = by_row(with_ttl(cells))
     best = F.max(F.struct(F.col("value"), F.col("ttl_ms"))).alias("_b")
     return cells.groupBy(*CELL_KEY).agg(best).select(*CELL_KEY, F.col("_b.value").alias("value"),
                                                     F.col("_b.ttl_ms").alias("ttl_ms"))
@@ -48,7 +55,7 @@ def live(cells: DataFrame, now_ms: int) -> Column:
 
 def expire(cells: DataFrame, now_ms: int) -> DataFrame:
     """Drop cells whose ``ttl_ms`` has run out; repeated rows stay repeated."""
-    cells = _with_ttl(cells)
+    cells = with_ttl(cells)
     return cells.where(live(cells, now_ms))
 
 

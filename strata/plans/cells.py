@@ -190,7 +190,7 @@ def _base(spark: SparkSession, folder: str) -> DataFrame:
 
 def cells_put(spark: SparkSession, folder: str) -> DataFrame:
     """The table after the batch's puts."""
-    return E.put(_base(spark, folder), _edits(spark, folder)).select(*C.CELL_COLUMNS)
+    return E.put(_cells(spark, folder), _edits(spark, folder)).select(*C.CELL_COLUMNS)
 
 
 def cells_delete_family(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +260,7 @@ def cells_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare the import files, load them into the user table and write the merged table."""
     path = new_location(spark, "prepared")
     bulk_prepare(import_cells(read_table(spark, folder, "import_lines").select("line")), path)
-    merged = bulk_load(_base(spark, folder), spark.read.parquet(path))
+    merged = bulk_load(_cells(spark, folder), spark.read.parquet(path))
     return _write_read(spark, merged, "loaded").select(*C.CELL_COLUMNS)
 
 
