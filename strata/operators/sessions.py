@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir
+
 _FRAGMENT_SCHEMA = "k string, frag_start bigint, frag_end bigint, n bigint, tag string"
 
 
@@ -56,6 +58,10 @@ def sessions(df: DataFrame, key: str, time: str, gap: int, tag: str | None = Non
     tag_col = F.col(tag).cast("string") if tag else F.lit(None).cast("string")
     rows = df.select(F.col(key).cast("string").alias("k"), F.col(time).cast("bigint").alias("t"), tag_col.alias("tag"))
     rows = rows.where(F.col("k").isNotNull() & F.col("t").isNotNull())
+    # Range partitioning samples its input in a separate pass; checkpointing the narrow
+    # (key, time, tag) projection keeps that pass from recomputing the upstream parse.
+    shared_dir(df.sparkSession)
+    rows = rows.checkpoint(eager=True)
     ranged = rows.repartitionByRange(partitions, "k", "t") if partitions else rows.repartitionByRange("k", "t")
     frags = ranged.sortWithinPartitions("k", "t").mapInPandas(_fragments(gap), _FRAGMENT_SCHEMA)
     w = Window.partitionBy("k").orderBy("frag_start", "frag_end")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +41,22 @@ def counter_processor(idle_ms: int | None) -> StatefulProcessor:
             self.state = handle.getValueState(STATE_NAME, STATE_SCHEMA)
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-            batch = pd.concat(list(rows), ignore_index=True).sort_values(["t", "seq", "pos"], kind="stable")
+            frames = list(rows)
+            batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+            t = batch["t"].to_numpy(dtype=np.int64)
+            t = t[np.lexsort((batch["pos"].to_numpy(), batch["seq"].to_numpy(), t))]
             if self.state.exists():
                 count, last = self.state.get()
             else:
                 count, last = 0, None
-            for t in batch["t"].tolist():
-                if last is not None and self.idle_ms is not None and t - last > self.idle_ms:
-                    count = 0
-                count += 1
-                last = t
+            gaps = np.diff(t) > self.idle_ms if self.idle_ms is not None else np.zeros(len(t) - 1, dtype=bool)
+            first_gap = last is not None and self.idle_ms is not None and t[0] - last > self.idle_ms
+            resets = np.flatnonzero(np.concatenate(([first_gap], gaps)))
+            if len(resets):
+                count = len(t) - int(resets[-1])
+            else:
+                count = count + len(t)
+            last = int(t[-1])
             self.state.update((count, last))
             yield pd.DataFrame({"word": [key[0]], "total": [count], "last_ms": [last]})
 
