@@ -51,9 +51,17 @@ def int_or_null(text) -> Column:
     return F.when(as_long.between(-(2**31), 2**31 - 1), as_long.cast("int"))
 
 
+# Epoch milliseconds of 0001-01-01T00:00:00Z and of the last millisecond of 9999-12-31 (UTC).
+MIN_DATE_MS = -62_135_596_800_000
+MAX_DATE_MS = 253_402_300_799_999
+
+
 def utc_date_of_millis(ms) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of epoch milliseconds, independent of the session time zone;
+    NULL outside the years 1-9999."""
+    ms = _col(ms)
+    days = F.floor(ms / F.lit(86_400_000)).cast("int")
+    return F.when(ms.between(MIN_DATE_MS, MAX_DATE_MS), F.date_from_unix_date(days))
 
 
 def utc_date_of_timestamp(ts) -> Column:

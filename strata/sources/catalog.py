@@ -12,7 +12,8 @@ def create_delimited_table(spark: SparkSession, name: str, ddl: str, sep: str =
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv "
-        f"OPTIONS (sep '{sep}', quote '', header 'false'){loc}"
+        f"OPTIONS (sep '{sep}', quote '', header 'false', ignoreLeadingWhiteSpace 'false', "
+        f"ignoreTrailingWhiteSpace 'false'){loc}"
     )
 
 
@@ -20,7 +21,8 @@ def load_into_table(spark: SparkSession, path: str, name: str) -> None:
     """Append a delimited text file to the table, parsed with the table's own schema and
     options; missing or unparsable fields read as NULL."""
     table = spark.table(name)
-    reader = spark.read.schema(table.schema).option("sep", _table_sep(spark, name)).option("quote", "")
+    reader = (spark.read.schema(table.schema).option("sep", _table_sep(spark, name)).option("quote", "")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     reader.option("header", "false").csv(path).write.insertInto(name)
 
 
