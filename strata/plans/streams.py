@@ -27,10 +27,15 @@ SEEDS = {"dummy": 100, "source": 32}
 IDLE_MS = 30_000
 
 
-def _start(df: DataFrame, checkpoint: str, sink, mode: str = "update"):
-    q = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).foreachBatch(sink).start())
-    S.run_until_done(q)
+def _start(df: DataFrame, checkpoint: str, sink, mode: str = "update", interval: str | None = None):
+    """Run ``df`` into a ``foreachBatch`` sink.  Without ``interval`` the query consumes what
+    is available and stops; with one (e.g. ``"2 seconds"``) it keeps running on that trigger
+    and the started query is returned."""
+    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+    if interval:
+        return w.trigger(processingTime=interval).start()
+    S.run_until_done(w.trigger(availableNow=True).start())
+    return None
 
 
 def _word_job(spark: SparkSession, folder: str, name: str):
@@ -83,6 +88,13 @@ def stream_batch_sql(spark: SparkSession, folder: str, seconds: int = 5) -> Data
     return S.read_sum(spark, log, ["batch_start", "word"], "total", "batch_start timestamp, word string, total bigint")
 
 
+def start_running_counts(spark: SparkSession, folder: str, base: str, interval: str = "2 seconds"):
+    """Start the running word count as a continuous query that re-emits every word's total
+    at each ``interval`` trigger into the upsert log under ``base``; returns the query."""
+    counts = W.running_counts(W.stream_tokens(stream_table(spark, folder, WORDS)))
+    return _start(counts, f"{base}/_checkpoint", S.upsert_log_writer(f"{base}/log"), mode="complete", interval=interval)
+
+
 def stream_running_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative word counts; every trigger re-emits every word's total (complete mode)."""
     base, ckpt, log = _word_job(spark, folder, "running-counts")
@@ -235,7 +247,7 @@ def topic_read(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of both log topics from the earliest offset, each record once."""
     base = new_location(spark, "topic-read")
     records = T.topic_stream(spark, TOPICS, folder=folder)
-    once = records.dropDuplicates(["topic", "partition", "offset"])
+    once = T.distinct_records(records)
     q = (once.writeStream.format("parquet").option("checkpointLocation", f"{base}/_checkpoint")
          .trigger(availableNow=True).start(f"{base}/records"))
     S.run_until_done(q)
@@ -257,7 +269,7 @@ def topic_consume_events(spark: SparkSession, folder: str) -> DataFrame:
     and the file sink commits a batch together with its offsets."""
     base = new_location(spark, "consume")
     records = T.topic_stream(spark, ["topic_event"], folder=folder)
-    once = records.dropDuplicates(["topic", "partition", "offset"])
+    once = T.distinct_records(records)
     events = L.flatten_event_logs(once.withColumnRenamed("value", "line"), keep=["partition", "offset"])
     out = events.select("partition", "offset", "pos", "server_time", "dt", "mid", "uid", "event_name", "event_time", "kv")
     q = (out.writeStream.format("parquet").option("checkpointLocation", f"{base}/_checkpoint")

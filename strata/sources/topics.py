@@ -52,3 +52,13 @@ def topic_write(records: DataFrame, servers: str | None = None, path: str | None
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Records written by :func:`topic_write` to a folder."""
     return spark.read.parquet(path).select("topic", "key", "value")
+
+
+def distinct_records(records: DataFrame, horizon: str = "7 days") -> DataFrame:
+    """Drop redelivered copies of a record, identified by (topic, partition, offset).
+
+    A copy is an exact duplicate, append time included, so state only has to cover the
+    delivery horizon: keys are kept until the watermark (newest append time minus
+    ``horizon``) passes them, which bounds the state instead of remembering every offset.
+    """
+    return records.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])

@@ -101,3 +101,15 @@ def test_seeded_counter_small_case(spark, tmp_path):
     q.awaitTermination()
     rows = spark.sql("SELECT word, total FROM seeded_small").collect()
     assert sorted((r.word, r.total) for r in rows) == [("a", 2), ("a", 3), ("source", 33)]
+
+
+def test_continuous_running_counts(spark, folder, tmp_path):
+    base = str(tmp_path / "running")
+    q = streams.start_running_counts(spark, folder, base, interval="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    from strata.streaming.sinks import read_latest
+    got = read_latest(spark, f"{base}/log", ["word"])
+    assert _counts(got) == _counts(words.word_count(spark, folder))
