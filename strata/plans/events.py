@@ -125,3 +125,23 @@ __all__ = [n for n in dir() if n.startswith("events_")] + [
     "typed_event_tables", "display_click_through", "ad_action_funnel", "top_error_briefs",
     "app_version_adoption", "device_sessions", "pack_event_logs", "EVENT_KEYS",
 ]
+
+
+def device_retention(spark: SparkSession, folder: str, days: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Day-N retention of devices by the day they were first seen in the event table.
+
+    For each first-seen day: how many devices it brought, and how many of them were active
+    again exactly ``N`` days later for each N in ``days``.  Device activity is reduced to
+    distinct (device, day) pairs first, so a very active device costs no more than a quiet
+    one after the first, partial aggregation.
+    """
+    active = flat_events(spark, folder).where(F.col("mid") != "").select("mid", "dt").distinct()
+    first = active.groupBy("mid").agg(F.min("dt").alias("first_day"))
+    marked = active.join(first, "mid").withColumn("_age", F.datediff("dt", "first_day"))
+    per_device = marked.groupBy("mid", "first_day").agg(
+        *[F.max(F.when(F.col("_age") == n, 1).otherwise(0)).alias(f"_d{n}") for n in days]
+    )
+    return per_device.groupBy("first_day").agg(
+        F.count(F.lit(1)).alias("devices"),
+        *[F.sum(f"_d{n}").cast("bigint").alias(f"day_{n}") for n in days],
+    )

@@ -277,3 +277,19 @@ def test_device_sessions(spark, folder):
         expected.add((cur[0], cur[1], cur[2], cur[3], len(cur[4])))
     got = {tuple(r) for r in events.device_sessions(spark, folder).collect()}
     assert got == expected
+
+
+def test_device_retention(spark, folder):
+    active = collections.defaultdict(set)
+    for e in flat(folder):
+        if e["mid"]:
+            active[e["mid"]].add(e["dt"])
+    cohorts = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for mid, days in active.items():
+        first = min(days)
+        c = cohorts[first]
+        c[0] += 1
+        for i, n in enumerate((1, 7, 28)):
+            c[i + 1] += any((d - first).days == n for d in days)
+    got = {r.first_day: [r.devices, r.day_1, r.day_7, r.day_28] for r in events.device_retention(spark, folder).collect()}
+    assert got == dict(cohorts)
