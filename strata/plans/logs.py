@@ -10,6 +10,7 @@ from strata.functions.text import ascii_digits, utc_date_of_millis, utc_date_of_
 from strata.operators import logs as L
 from strata.session import new_location
 from strata.sources.tables import read_table
+from strata.sources.text import partitioned_text_write
 
 LOG_TABLE = "app_log_lines"
 
@@ -156,6 +157,6 @@ def log_archive_by_day(spark: SparkSession, folder: str, today: str = "2026-04-0
     path = new_location(spark, "archive")
     # Text output keeps the line exactly; the line id travels in a sidecar Parquet copy so the
     # archive can be audited against the source.
-    kept.select("dt", "line").sortWithinPartitions("dt").write.partitionBy("dt").text(path + "/text")
+    partitioned_text_write(kept, path + "/text", "dt")
     kept.select("line_id", "dt", "line").write.partitionBy("dt").parquet(path + "/index")
     return spark.read.parquet(path + "/index").select("line_id", "dt", "line")

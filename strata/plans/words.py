@@ -9,6 +9,7 @@ from strata.operators import words as W
 from strata.operators.ranking import global_rank
 from strata.session import new_location
 from strata.sources.tables import read_table
+from strata.sources.text import text_scan, text_write
 
 WORD_TABLE = "word_lines"
 
@@ -34,8 +35,8 @@ def word_count_to_text(spark: SparkSession, folder: str) -> DataFrame:
     counts = word_count(spark, folder)
     lines = counts.select(F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("count").cast("string"), F.lit(")")).alias("line"))
     path = new_location(spark, "wordcount-text")
-    lines.write.text(path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    text_write(lines, path)
+    return text_scan(spark, path)
 
 
 def exclude_blacklisted(spark: SparkSession, folder: str) -> DataFrame:
