@@ -68,22 +68,31 @@ def delete_latest(table: DataFrame, edits: DataFrame) -> DataFrame:
     return apply_edits(table, _ops(edits, DELETE_LATEST))
 
 
-_CELL_T = "struct<ts:bigint,value:binary,ttl_ms:bigint>"
+_FAMILY_CELL = "struct<qualifier:string,ts:bigint,value:binary,ttl_ms:bigint>"
 
 
 def _replay(acc, e):
-    """One edit applied to a column's versions (an array of (ts, value, ttl_ms))."""
-    op, ts = e["op"], e["ts"]
-    survivors_after_delete = F.filter(acc, lambda c: c["ts"] > ts)
-    older = F.filter(acc, lambda c: c["ts"] <= ts)
-    newest_older = F.array_max(F.transform(older, lambda c: c["ts"]))
-    after_latest = F.filter(acc, lambda c: newest_older.isNull() | (c["ts"] != newest_older))
-    new_cell = F.struct(ts.alias("ts"), e["value"].alias("value"), F.lit(None).cast("bigint").alias("ttl_ms"))
-    after_put = F.concat(F.filter(acc, lambda c: c["ts"] != ts), F.array(new_cell))
+    """One edit applied to the cells of one row's family, an array of (qualifier, ts, value,
+    ttl_ms).  Qualifiers compare null-safely."""
+    op, q, ts = e["op"], e["qualifier"], e["ts"]
+
+    def same_col(c):
+        return c["qualifier"].eqNullSafe(q)
+
+    new_cell = F.struct(q.alias("qualifier"), ts.alias("ts"), e["value"].alias("value"),
+                        F.lit(None).cast("bigint").alias("ttl_ms"))
+    after_put = F.concat(F.filter(acc, lambda c: ~(same_col(c) & (c["ts"] == ts))), F.array(new_cell))
+    after_column = F.filter(acc, lambda c: ~(same_col(c) & (c["ts"] <= ts)))
+    after_family = F.filter(acc, lambda c: c["ts"] > ts)
+    newest = F.array_max(F.transform(F.filter(acc, lambda c: same_col(c) & (c["ts"] <= ts)), lambda c: c["ts"]))
+    after_latest = F.when(newest.isNull(), acc).otherwise(
+        F.filter(acc, lambda c: ~(same_col(c) & (c["ts"] == newest)))
+    )
     return (
         F.when(op == PUT, after_put)
         .when(op == DELETE_LATEST, after_latest)
-        .when(op.isin(DELETE_COLUMN, DELETE_FAMILY), survivors_after_delete)
+        .when(op == DELETE_COLUMN, after_column)
+        .when(op == DELETE_FAMILY, after_family)
         .otherwise(acc)
     )
 
@@ -92,34 +101,35 @@ def apply_edits(table: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply puts and deletes of any kind in ``edit_id`` order, each to the table left by
     the earlier ones.
 
-    A family delete is expanded to each column of that row and family present in the table
-    or created by a put; after that every edit concerns one column, and each touched column
-    is replayed on its own.  Untouched columns pass through unchanged.
+    Stored cells and edits are unioned, shuffled once by row key and grouped per (row,
+    family); a family whose group holds edits is replayed with Spark's ``aggregate`` over
+    its cells, others pass through.  A row's family is a bounded set of columns and
+    versions, so no group grows with the table.
     """
-    e = edits.select("edit_id", "op", "row_key", "family", "qualifier", "ts", "value")
-    fam = _ops(e, DELETE_FAMILY)
-    col_edits = e.where((F.col("op") != DELETE_FAMILY) & ((F.col("op") != PUT) | F.col("value").isNotNull()))
-    family_targets = fam.select("row_key", "family").distinct()
-    columns_in_family = (
-        table.select(*COLUMN_KEY).join(family_targets, ["row_key", "family"], "left_semi")
-        .unionByName(_ops(e, PUT).select(*COLUMN_KEY).join(family_targets, ["row_key", "family"], "left_semi"))
-        .distinct()
+    entry = "struct<kind:int,edit_id:bigint,op:string,qualifier:string,ts:bigint,value:binary,ttl_ms:bigint>"
+    stored = with_ttl(table).select(
+        "row_key", "family",
+        F.struct(F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("edit_id"), F.lit(None).cast("string").alias("op"),
+                 "qualifier", "ts", "value", "ttl_ms").cast(entry).alias("e"),
     )
-    expanded = fam.drop("qualifier").join(columns_in_family, ["row_key", "family"])
-    per_column = col_edits.unionByName(expanded.select(*col_edits.columns))
-    touched = per_column.select(*COLUMN_KEY).distinct()
-
-    edit_lists = per_column.groupBy(*COLUMN_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("edit_id", "op", "ts", "value"))).alias("_edits")
+    ops = edits.where((F.col("op") != PUT) | F.col("value").isNotNull()).select(
+        "row_key", "family",
+        F.struct(F.lit(1).alias("kind"), F.col("edit_id").cast("bigint").alias("edit_id"), "op", "qualifier", "ts",
+                 "value", F.lit(None).cast("bigint").alias("ttl_ms")).cast(entry).alias("e"),
+    )
+    grouped = by_row(stored.unionByName(ops)).groupBy("row_key", "family").agg(F.collect_list("e").alias("_all"))
+    cells = F.transform(F.filter("_all", lambda x: x["kind"] == 0),
+                        lambda x: F.struct(x["qualifier"].alias("qualifier"), x["ts"].alias("ts"),
+                                           x["value"].alias("value"), x["ttl_ms"].alias("ttl_ms")))
+    steps = F.array_sort(F.transform(F.filter("_all", lambda x: x["kind"] == 1),
+                                     lambda x: F.struct(x["edit_id"].alias("edit_id"), x["op"].alias("op"),
+                                                        x["qualifier"].alias("qualifier"), x["ts"].alias("ts"),
+                                                        x["value"].alias("value"))))
+    replayed = grouped.select(
+        "row_key", "family",
+        F.when(F.size(steps) == 0, cells).otherwise(F.aggregate(steps, cells.cast(f"array<{_FAMILY_CELL}>"), _replay)).alias("_final"),
     )
-    base = table.join(touched, COLUMN_KEY, "left_semi")
-    base_lists = base.groupBy(*COLUMN_KEY).agg(F.collect_list(F.struct("ts", "value", "ttl_ms")).alias("_cells"))
-    replay = edit_lists.join(base_lists, COLUMN_KEY, "left")
-    start = F.coalesce(F.col("_cells"), F.array().cast(f"array<{_CELL_T}>"))
-    replayed = replay.select(*COLUMN_KEY, F.aggregate("_edits", start, _replay).alias("_final"))
-    rebuilt = replayed.select(*COLUMN_KEY, F.inline("_final")).select(*CELL_COLUMNS)
-    untouched = table.join(touched, COLUMN_KEY, "left_anti").select(*CELL_COLUMNS)
-    return untouched.unionByName(rebuilt)
+    return replayed.select("row_key", "family", F.inline("_final")).select(*CELL_COLUMNS)
 
 
 def base_table(cells: DataFrame) -> DataFrame:
