@@ -159,7 +159,8 @@ def pack_event_logs(events: DataFrame, key: str = "line_id") -> DataFrame:
 
     The line is the server time as 13 digits, ``|``, then ``{"ap":"app","cm":{...},"et":[...]}``
     where ``cm`` holds the non-empty common fields and ``et`` the line's events in ``pos``
-    order.  Flattening the result gives the events back with ``pos`` renumbered from 0.
+    order.  Flattening the result gives the events back with ``pos`` renumbered from 0,
+    whatever characters the fields hold.
     """
     cm_entries = F.filter(
         F.array(*[F.struct(F.lit(k).alias("k"), F.col(k).alias("v")) for k in COMMON_FIELDS]),
@@ -194,4 +195,7 @@ def pack_event_logs(events: DataFrame, key: str = "line_id") -> DataFrame:
         F.array_join(F.transform("evs", lambda e: e["j"]), ","),
         F.lit("]}"),
     )
-    return grouped.select(key, F.concat(F.lpad(F.col("server_time").cast("string"), 13, "0"), F.lit("|"), body).alias("line"))
+    # '|' and 'start' can only occur inside JSON strings; writing them as \u escapes keeps
+    # the JSON value and keeps the line an event line, so flattening gives the rows back.
+    safe = F.replace(F.replace(body, F.lit("|"), F.lit("\\u007c")), F.lit("start"), F.lit("\\u0073tart"))
+    return grouped.select(key, F.concat(F.lpad(F.col("server_time").cast("string"), 13, "0"), F.lit("|"), safe).alias("line"))
