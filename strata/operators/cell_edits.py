@@ -103,8 +103,9 @@ def apply_edits(table: DataFrame, edits: DataFrame) -> DataFrame:
 
     Stored cells and edits are unioned, shuffled once by row key and grouped per (row,
     family); a family whose group holds edits is replayed with Spark's ``aggregate`` over
-    its cells, others pass through.  A row's family is a bounded set of columns and
-    versions, so no group grows with the table.
+    its cells, others pass through.  A group is one row's family: its columns and their
+    versions, which the family version rules bound, like a row that must fit one region of
+    the store; no group grows with the table.
     """
     entry = "struct<kind:int,edit_id:bigint,op:string,qualifier:string,ts:bigint,value:binary,ttl_ms:bigint>"
     stored = with_ttl(table).select(

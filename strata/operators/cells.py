@@ -27,6 +27,9 @@ READ_COLUMNS = [*CELL_KEY, "value"]
 DEFAULT_MIN_VERSIONS = 0
 DEFAULT_MAX_VERSIONS = 1
 
+# Largest family policy that is broadcast to every task instead of joined by a shuffle.
+POLICY_BROADCAST_LIMIT = 100_000
+
 
 def with_ttl(cells: DataFrame) -> DataFrame:
     return cells if "ttl_ms" in cells.columns else cells.withColumn("ttl_ms", F.lit(None).cast("bigint"))
@@ -81,9 +84,12 @@ def rank_versions(cells: DataFrame, limit: int | None = None) -> DataFrame:
 
 def apply_family_rules(ranked: DataFrame, policy: DataFrame, now_ms: int) -> DataFrame:
     """Keep a version if ``version <= max_versions`` and (``version <= min_versions`` or no
-    TTL or ``ts >= now - ttl_seconds*1000``).  The policy has one row per family, so it is
-    broadcast; families without a row keep one version and never expire."""
-    rules = F.broadcast(policy.select("family", "min_versions", "max_versions", "ttl_seconds"))
+    TTL or ``ts >= now - ttl_seconds*1000``).  The policy has one row per family; it is
+    broadcast once its row count is checked.  Families without a row keep one version and
+    never expire."""
+    rules = policy.select("family", "min_versions", "max_versions", "ttl_seconds")
+    if rules.count() <= POLICY_BROADCAST_LIMIT:
+        rules = F.broadcast(rules)
     joined = ranked.join(rules, "family", "left")
     mn = F.coalesce(F.col("min_versions"), F.lit(DEFAULT_MIN_VERSIONS))
     mx = F.coalesce(F.col("max_versions"), F.lit(DEFAULT_MAX_VERSIONS))
