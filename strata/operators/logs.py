@@ -50,6 +50,18 @@ def shape_ok(line: Column) -> Column:
     return F.when(is_start_line(line), brace_wrapped(line)).otherwise(event_shape_ok(line))
 
 
+def validate_start_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Keep non-null lines that, stripped of U+0000..U+0020, begin with '{' and end with '}'."""
+    line = F.col(line_col)
+    return lines.where(line.isNotNull() & brace_wrapped(line))
+
+
+def validate_event_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Keep lines of exactly two '|'-separated parts: 13 ASCII digits, then a brace-wrapped text."""
+    line = F.col(line_col)
+    return lines.where(line.isNotNull() & F.coalesce(event_shape_ok(line), F.lit(False)))
+
+
 def clean_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Keep lines that pass the shape test; failures are dropped, repeats stay."""
     line = F.col(line_col)

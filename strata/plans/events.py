@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,22 +37,28 @@ events_favorites = _kind("favorites")
 events_praise = _kind("praise")
 
 
-def typed_event_tables(spark: SparkSession, folder: str) -> DataFrame:
+def typed_event_tables(spark: SparkSession, folder: str, parallel_writes: int = 4) -> DataFrame:
     """Write eleven typed tables side by side, one folder per kind.
 
     The raw lines are parsed once: the flat table is written partitioned by kind, and each
-    typed table then reads only its own partition.  Returns ``kind, rows, path``.
+    typed table then reads only its own partition.  The eleven small writes are submitted
+    as concurrent Spark jobs.  Returns ``kind, rows, path``.
     """
     base = new_location(spark, "typed")
     flat = flat_events(spark, folder).where(F.col("event_name").isin(*EVENT_KINDS))
     flat.write.partitionBy("event_name").parquet(f"{base}/_flat")
     staged = spark.read.parquet(f"{base}/_flat")
-    summary = []
-    for kind in EVENT_KINDS:
+
+    def write(kind: str) -> str:
         path = f"{base}/{kind}"
         event_table(staged, kind).write.parquet(path)
-        summary.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(kind).alias("kind"), "rows", F.lit(path).alias("path")))
+        return path
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        paths = dict(zip(EVENT_KINDS, pool.map(write, EVENT_KINDS)))
+    summary = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit(kind).alias("kind"), "rows", F.lit(path).alias("path"))
+               for kind, path in paths.items()]
     out = summary[0]
     for df in summary[1:]:
         out = out.unionByName(df)

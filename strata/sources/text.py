@@ -28,3 +28,20 @@ def partitioned_text_write(lines: DataFrame, path: str, by: str, column: str = "
     sorting within each task keeps one file open per task at a time."""
     (lines.select(by, F.col(column).alias("value")).sortWithinPartitions(by)
      .write.partitionBy(by).text(path))
+
+
+def stream_lines(spark: SparkSession, path: str | None = None, host: str | None = None,
+                 port: int | None = None, max_files: int | None = None) -> DataFrame:
+    """An unbounded stream of lines, as column ``line``: new text files in a folder, or a
+    socket text source when ``host`` and ``port`` are given (the socket source keeps no
+    offsets, so only the file source can be replayed after a restart)."""
+    if host is not None and port is not None:
+        raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    elif path is not None:
+        reader = spark.readStream.format("text")
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        raw = reader.load(path)
+    else:
+        raise ValueError("give a folder or a host and port")
+    return raw.withColumnRenamed("value", "line")
