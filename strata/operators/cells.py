@@ -189,15 +189,29 @@ def column_value_filter(current: DataFrame, family: str, qualifier: str, op: str
     return out
 
 
-def page(current: DataFrame, page_no: int, size: int) -> DataFrame:
-    """One 1-based page of whole rows in key order, with ``row_no``.  Only the page's keys are
-    gathered (a distributed top-k bounded by ``page_no * size``), then joined back; a page
-    past the end is empty."""
-    keys = current.select("row_key").distinct()
+def page_keys(current: DataFrame, page_no: int, size: int) -> DataFrame:
+    """``(row_key, row_no)`` of the rows on one 1-based page in key order; at most ``size``
+    rows, gathered by a distributed top-k bounded by ``page_no * size``."""
     start = (page_no - 1) * size
-    page_keys = keys.orderBy("row_key").offset(start).limit(size)
-    numbered = page_keys.withColumn("row_no", (F.row_number().over(Window.orderBy("row_key")) + start).cast("int"))
-    return current.join(F.broadcast(numbered), "row_key")
+    keys = current.select("row_key").distinct().orderBy("row_key").offset(start).limit(size)
+    return keys.withColumn("row_no", (F.row_number().over(Window.orderBy("row_key")) + start).cast("int"))
+
+
+def page(current: DataFrame, page_no: int, size: int) -> DataFrame:
+    """One 1-based page of whole rows in key order, with ``row_no``; a page past the end is
+    empty.  The page's keys are few (``size``), so they are broadcast."""
+    return current.join(F.broadcast(page_keys(current, page_no, size)), "row_key")
+
+
+def page_of_table(cells: DataFrame, now_ms: int, page_no: int, size: int) -> DataFrame:
+    """A page read from stored cells.  One pass over the table finds the page's keys; there
+    are at most ``size`` of them, so they come back as a literal list, and the page's current
+    cells are then read with that list pushed into the scan as a key filter."""
+    found = page_keys(current_cells(cells, now_ms), page_no, size).collect()
+    spark = cells.sparkSession
+    numbered = spark.createDataFrame([(r.row_key, r.row_no) for r in found], "row_key string, row_no int")
+    rows = cells.where(F.col("row_key").isin([r.row_key for r in found]))
+    return current_cells(rows, now_ms).join(F.broadcast(numbered), "row_key")
 
 
 def multi_get(current: DataFrame, keys: list[str]) -> DataFrame:

@@ -153,7 +153,7 @@ def cells_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 def cells_page(spark: SparkSession, folder: str, page_no: int = 2, size: int = 100) -> DataFrame:
     """One page of whole rows in key order with all their current cells."""
-    return C.page(_current(spark, folder), page_no, size).select("row_no", *C.READ_COLUMNS)
+    return C.page_of_table(_cells(spark, folder), NOW_MS, page_no, size).select("row_no", *C.READ_COLUMNS)
 
 
 def cells_latest_versions(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:

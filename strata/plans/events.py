@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import ascii_digits, utc_date_of_millis
 from strata.operators import logs as L
-from strata.operators.events import EVENT_KEYS, EVENT_KINDS, event_table
+from strata.operators.events import EVENT_KINDS, event_table
 from strata.operators.sessions import sessions
 from strata.plans.logs import flat_events, start_rows
 from strata.session import new_location
@@ -131,7 +131,7 @@ def pack_event_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [n for n in dir() if n.startswith("events_")] + [
     "typed_event_tables", "display_click_through", "ad_action_funnel", "top_error_briefs",
-    "app_version_adoption", "device_sessions", "pack_event_logs", "EVENT_KEYS",
+    "app_version_adoption", "device_sessions", "pack_event_logs", "device_retention",
 ]
 
 

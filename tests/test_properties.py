@@ -4,7 +4,6 @@ and flatten round trip, version rules and paging."""
 import hashlib
 import json
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
