@@ -45,10 +45,8 @@ def counter_processor(idle_ms: int | None) -> StatefulProcessor:
             batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
             t = batch["t"].to_numpy(dtype=np.int64)
             t = t[np.lexsort((batch["pos"].to_numpy(), batch["seq"].to_numpy(), t))]
-            if self.state.exists():
-                count, last = self.state.get()
-            else:
-                count, last = 0, None
+            stored = self.state.get()
+            count, last = (stored[0], stored[1]) if stored is not None else (0, None)
             gaps = np.diff(t) > self.idle_ms if self.idle_ms is not None else np.zeros(len(t) - 1, dtype=bool)
             first_gap = last is not None and self.idle_ms is not None and t[0] - last > self.idle_ms
             resets = np.flatnonzero(np.concatenate(([first_gap], gaps)))
