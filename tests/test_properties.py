@@ -114,3 +114,43 @@ def test_retention_is_idempotent_and_pages_partition(spark, cells, size):
         page_no += 1
     assert seen == sorted({r[0] for r in cells})
     assert sorted(pages) == sorted((r.row_key, r.family, r.qualifier) for r in cur.collect())
+
+
+actions = st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3"]), st.sampled_from(["a1", "a2", "u1"]),
+                             st.sampled_from(["follow", "follow", "unfollow", "post"])), min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(actions)
+def test_incremental_inbox_equals_rebuild(spark, steps):
+    from strata.operators import feed
+
+    follow_rows, post_rows, inbox = [], [], None
+    empty = spark.createDataFrame([], "user string, author string, ts long, post_id string")
+    inbox = empty
+    for t, (who, whom, kind) in enumerate(steps, start=1):
+        posts_before = feed.unique_posts(spark.createDataFrame(post_rows, "post_id string, author string, ts long, content string")) \
+            if post_rows else None
+        edges_before = feed.edges_as_of(spark.createDataFrame(follow_rows, "action_id long, follower string, followee string, action string, ts long")) \
+            if follow_rows else None
+        present = {(r.follower, r.followee) for r in edges_before.collect()} if edges_before is not None else set()
+        if kind == "post":
+            post_rows.append((f"{whom}_{t}", whom, t, "text"))
+            new = feed.unique_posts(spark.createDataFrame([post_rows[-1]], "post_id string, author string, ts long, content string"))
+            if edges_before is not None:
+                inbox = inbox.unionByName(feed.fan_out(edges_before, new))
+        elif kind == "follow":
+            follow_rows.append((t, who, whom, "follow", t))
+            if (who, whom) not in present and posts_before is not None:
+                new_edge = spark.createDataFrame([(who, whom)], "follower string, followee string")
+                inbox = inbox.unionByName(feed.fan_out(new_edge, posts_before))
+        else:
+            follow_rows.append((t, who, whom, "unfollow", t))
+            if (who, whom) in present:
+                inbox = inbox.where(~((F.col("user") == who) & (F.col("author") == whom)))
+    rebuilt = empty
+    if follow_rows and post_rows:
+        edges = feed.edges_as_of(spark.createDataFrame(follow_rows, "action_id long, follower string, followee string, action string, ts long"))
+        posts = feed.unique_posts(spark.createDataFrame(post_rows, "post_id string, author string, ts long, content string"))
+        rebuilt = feed.fan_out(edges, posts)
+    assert sorted(map(tuple, inbox.collect())) == sorted(map(tuple, rebuilt.collect()))
