@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.cells import CELL_COLUMNS, CELL_KEY, COLUMN_KEY, with_ttl, by_row, merge_versions
+from strata.operators.cells import CELL_COLUMNS, CELL_KEY, COLUMN_KEY, merge_versions, with_ttl
+from strata.session import shared_dir
 
 PUT, DELETE_FAMILY, DELETE_LATEST, DELETE_COLUMN = "put", "delete_family", "delete_latest", "delete_column"
 
@@ -33,21 +34,21 @@ def put(table: DataFrame, edits: DataFrame) -> DataFrame:
     """Upsert the edits' puts; among puts with one cell key the greatest edit_id wins; put
     cells carry no TTL.
 
-    Stored cells and puts are unioned and reduced per cell key in one aggregate after one
-    shuffle by row key: ``max(struct(is_put, edit_id, value, ttl_ms))`` prefers any put
-    (the latest one), and among stored copies the greatest value, then TTL.
+    Stored cells and puts are unioned and reduced per cell key in one aggregate, partial
+    before its single shuffle: ``max(struct(is_put, edit_id, value, ttl_ms))`` prefers any
+    put (the latest one), and among stored copies the greatest value, then TTL.
     """
     stored = with_ttl(table).select(*CELL_KEY, F.lit(0).alias("_put"), F.lit(0).cast("bigint").alias("_eid"),
                                      "value", "ttl_ms")
     puts = _ops(edits, PUT).select(*CELL_KEY, F.lit(1).alias("_put"), F.col("edit_id").cast("bigint").alias("_eid"),
                                    "value", F.lit(None).cast("bigint").alias("ttl_ms"))
     best = F.max(F.struct("_put", "_eid", "value", "ttl_ms")).alias("_b")
-    merged = by_row(stored.unionByName(puts)).groupBy(*CELL_KEY).agg(best)
+    merged = stored.unionByName(puts).groupBy(*CELL_KEY).agg(best)
     return merged.select(*CELL_KEY, F.col("_b.value").alias("value"), F.col("_b.ttl_ms").alias("ttl_ms"))
 
 
 def _delete_upto(table: DataFrame, deletes: DataFrame, keys: list[str]) -> DataFrame:
-    upto = by_row(deletes).groupBy(*keys).agg(F.max("ts").alias("_upto"))
+    upto = deletes.groupBy(*keys).agg(F.max("ts").alias("_upto"))
     joined = table.join(upto, keys, "left")
     return joined.where(F.col("_upto").isNull() | (F.col("ts") > F.col("_upto"))).select(*CELL_COLUMNS)
 
@@ -68,31 +69,21 @@ def delete_latest(table: DataFrame, edits: DataFrame) -> DataFrame:
     return apply_edits(table, _ops(edits, DELETE_LATEST))
 
 
-_FAMILY_CELL = "struct<qualifier:string,ts:bigint,value:binary,ttl_ms:bigint>"
+_COLUMN_CELL = "struct<ts:bigint,value:binary,ttl_ms:bigint>"
 
 
 def _replay(acc, e):
-    """One edit applied to the cells of one row's family, an array of (qualifier, ts, value,
-    ttl_ms).  Qualifiers compare null-safely."""
-    op, q, ts = e["op"], e["qualifier"], e["ts"]
-
-    def same_col(c):
-        return c["qualifier"].eqNullSafe(q)
-
-    new_cell = F.struct(q.alias("qualifier"), ts.alias("ts"), e["value"].alias("value"),
-                        F.lit(None).cast("bigint").alias("ttl_ms"))
-    after_put = F.concat(F.filter(acc, lambda c: ~(same_col(c) & (c["ts"] == ts))), F.array(new_cell))
-    after_column = F.filter(acc, lambda c: ~(same_col(c) & (c["ts"] <= ts)))
-    after_family = F.filter(acc, lambda c: c["ts"] > ts)
-    newest = F.array_max(F.transform(F.filter(acc, lambda c: same_col(c) & (c["ts"] <= ts)), lambda c: c["ts"]))
-    after_latest = F.when(newest.isNull(), acc).otherwise(
-        F.filter(acc, lambda c: ~(same_col(c) & (c["ts"] == newest)))
-    )
+    """One edit applied to one column's versions, an array of (ts, value, ttl_ms)."""
+    op, ts = e["op"], e["ts"]
+    new_cell = F.struct(ts.alias("ts"), e["value"].alias("value"), F.lit(None).cast("bigint").alias("ttl_ms"))
+    after_put = F.concat(F.filter(acc, lambda c: c["ts"] != ts), F.array(new_cell))
+    after_delete = F.filter(acc, lambda c: c["ts"] > ts)
+    newest = F.array_max(F.transform(F.filter(acc, lambda c: c["ts"] <= ts), lambda c: c["ts"]))
+    after_latest = F.when(newest.isNull(), acc).otherwise(F.filter(acc, lambda c: c["ts"] != newest))
     return (
         F.when(op == PUT, after_put)
         .when(op == DELETE_LATEST, after_latest)
-        .when(op == DELETE_COLUMN, after_column)
-        .when(op == DELETE_FAMILY, after_family)
+        .when(op.isin(DELETE_COLUMN, DELETE_FAMILY), after_delete)
         .otherwise(acc)
     )
 
@@ -101,36 +92,36 @@ def apply_edits(table: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply puts and deletes of any kind in ``edit_id`` order, each to the table left by
     the earlier ones.
 
-    Stored cells and edits are unioned, shuffled once by row key and grouped per (row,
-    family); a family whose group holds edits is replayed with Spark's ``aggregate`` over
-    its cells, others pass through.  A group is one row's family: its columns and their
-    versions, which the family version rules bound, like a row that must fit one region of
-    the store; no group grows with the table.
+    A family delete is first expanded to each column of that row and family that is stored
+    or created by a put.  Every edit then concerns one column; the edits are checkpointed
+    (they are small next to the table and are used three times), and only the columns they
+    touch are replayed, each on its own with Spark's ``aggregate`` over that column's
+    versions.  Untouched columns pass through without being grouped.
     """
-    entry = "struct<kind:int,edit_id:bigint,op:string,qualifier:string,ts:bigint,value:binary,ttl_ms:bigint>"
-    stored = with_ttl(table).select(
-        "row_key", "family",
-        F.struct(F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("edit_id"), F.lit(None).cast("string").alias("op"),
-                 "qualifier", "ts", "value", "ttl_ms").cast(entry).alias("e"),
-    )
-    ops = edits.where((F.col("op") != PUT) | F.col("value").isNotNull()).select(
-        "row_key", "family",
-        F.struct(F.lit(1).alias("kind"), F.col("edit_id").cast("bigint").alias("edit_id"), "op", "qualifier", "ts",
-                 "value", F.lit(None).cast("bigint").alias("ttl_ms")).cast(entry).alias("e"),
+    e = edits.select("edit_id", "op", "row_key", "family", "qualifier", "ts", "value")
+    e = e.where((F.col("op") != PUT) | F.col("value").isNotNull())
+    fam = e.where(F.col("op") == DELETE_FAMILY)
+    targets = fam.select("row_key", "family").distinct()
+    known = (table.select(*COLUMN_KEY).unionByName(e.where(F.col("op") == PUT).select(*COLUMN_KEY))
+             .join(targets, ["row_key", "family"], "left_semi").distinct())
+    expanded = fam.drop("qualifier").join(known, ["row_key", "family"]).select(*e.columns)
+    ops = e.where(F.col("op") != DELETE_FAMILY).unionByName(expanded)
+    shared_dir(table.sparkSession)
+    ops = ops.checkpoint(eager=True)
+
+    touched = ops.select(*COLUMN_KEY).distinct()
+    history = (table.join(touched, COLUMN_KEY, "left_semi").groupBy(*COLUMN_KEY)
+               .agg(F.collect_list(F.struct("ts", "value", "ttl_ms")).alias("_cells")))
+    steps = ops.groupBy(*COLUMN_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("edit_id", "op", "ts", "value"))).alias("_steps")
     )
-    grouped = by_row(stored.unionByName(ops)).groupBy("row_key", "family").agg(F.collect_list("e").alias("_all"))
-    cells = F.transform(F.filter("_all", lambda x: x["kind"] == 0),
-                        lambda x: F.struct(x["qualifier"].alias("qualifier"), x["ts"].alias("ts"),
-                                           x["value"].alias("value"), x["ttl_ms"].alias("ttl_ms")))
-    steps = F.array_sort(F.transform(F.filter("_all", lambda x: x["kind"] == 1),
-                                     lambda x: F.struct(x["edit_id"].alias("edit_id"), x["op"].alias("op"),
-                                                        x["qualifier"].alias("qualifier"), x["ts"].alias("ts"),
-                                                        x["value"].alias("value"))))
-    replayed = grouped.select(
-        "row_key", "family",
-        F.when(F.size(steps) == 0, cells).otherwise(F.aggregate(steps, cells.cast(f"array<{_FAMILY_CELL}>"), _replay)).alias("_final"),
+    start = F.coalesce(F.col("_cells"), F.array().cast(f"array<{_COLUMN_CELL}>"))
+    replayed = steps.join(history, COLUMN_KEY, "left").select(
+        *COLUMN_KEY, F.aggregate("_steps", start, _replay).alias("_final")
     )
-    return replayed.select("row_key", "family", F.inline("_final")).select(*CELL_COLUMNS)
+    rebuilt = replayed.select(*COLUMN_KEY, F.inline("_final")).select(*CELL_COLUMNS)
+    untouched = table.join(touched, COLUMN_KEY, "left_anti").select(*CELL_COLUMNS)
+    return untouched.unionByName(rebuilt)
 
 
 def base_table(cells: DataFrame) -> DataFrame:

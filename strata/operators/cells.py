@@ -35,17 +35,11 @@ def with_ttl(cells: DataFrame) -> DataFrame:
     return cells if "ttl_ms" in cells.columns else cells.withColumn("ttl_ms", F.lit(None).cast("bigint"))
 
 
-def by_row(cells: DataFrame) -> DataFrame:
-    """Hash-partition cells by row key, like a table's regions.  Every later step groups,
-    ranks or joins on a key that starts with ``row_key``, so this one shuffle serves them all
-    (and sort-based steps reuse one sort order)."""
-    return cells.repartition("row_key")
-
-
 def merge_versions(cells: DataFrame) -> DataFrame:
     """One cell per (row_key, family, qualifier, ts): the greatest value in unsigned byte
-    order, then the greatest ttl_ms with NULL lowest."""
-    cells = by_row(with_ttl(cells))
+    order, then the greatest ttl_ms with NULL lowest.  The aggregate is partial before the
+    shuffle, so many stored copies of one cell collapse where they are read."""
+    cells = with_ttl(cells)
     best = F.max(F.struct(F.col("value"), F.col("ttl_ms"))).alias("_b")
     return cells.groupBy(*CELL_KEY).agg(best).select(*CELL_KEY, F.col("_b.value").alias("value"),
                                                     F.col("_b.ttl_ms").alias("ttl_ms"))
@@ -172,18 +166,24 @@ def value_contains(cells: DataFrame, text: str) -> DataFrame:
 
 
 def column_value_filter(current: DataFrame, family: str, qualifier: str, op: str, value: bytes,
-                        keep_missing: bool = True, exclude_tested: bool = False) -> DataFrame:
+                        keep_missing: bool = True, exclude_tested: bool = False,
+                        tested_current: DataFrame | None = None) -> DataFrame:
     """Row filter on one column's current value.  Rows whose tested column compares true pass;
     rows without the column pass too unless ``keep_missing`` is false.  With
-    ``exclude_tested`` the tested column is left out of the result."""
+    ``exclude_tested`` the tested column is left out of the result.  ``current`` holds one
+    cell per column, so the flag table has one row per row key; ``tested_current`` may give
+    the current cells of the tested column alone (read with the column pushed into the
+    scan), which spares a second pass over the whole table."""
     tested = (F.col("family") == family) & (F.col("qualifier") == qualifier)
     passes = _COMPARE[op](F.col("value"), F.lit(bytearray(value)))
-    w = Window.partitionBy("row_key")
-    flagged = current.withColumn("_has", F.max(F.when(tested, 1).otherwise(0)).over(w)).withColumn(
-        "_ok", F.max(F.when(tested & passes, 1).otherwise(0)).over(w)
-    )
-    row_ok = (F.col("_ok") == 1) | ((F.col("_has") == 0) & F.lit(keep_missing))
-    out = flagged.where(row_ok).drop("_has", "_ok")
+    # One flag per row that has the tested column; a left join (not a window over whole
+    # rows) keeps a very wide row from landing in one task, and adaptive execution can
+    # split a skewed join partition.
+    source = current if tested_current is None else tested_current
+    flags = source.where(tested).select(F.col("row_key").alias("_rk"), passes.alias("_ok"))
+    joined = current.join(flags, F.col("row_key") == F.col("_rk"), "left")
+    row_ok = F.coalesce(F.col("_ok"), F.lit(False)) | (F.col("_rk").isNull() & F.lit(keep_missing))
+    out = joined.where(row_ok).drop("_rk", "_ok")
     if exclude_tested:
         out = out.where(~tested)
     return out

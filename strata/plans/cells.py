@@ -111,16 +111,23 @@ def cells_value_filter(spark: SparkSession, folder: str, text: str = "8") -> Dat
     return _out(C.value_contains(_current(spark, folder), text))
 
 
+def _name_only(cells: DataFrame) -> DataFrame:
+    return C.select_columns(cells, [], [("f1", "name")])
+
+
 def cells_column_value_filter(spark: SparkSession, folder: str, value: str = "Quzimi") -> DataFrame:
     """Whole rows whose current f1:name equals ``value``, and rows without a current name."""
     cur = _current(spark, folder)
-    return _out(C.column_value_filter(cur, "f1", "name", "equal", value.encode("utf-8")))
+    names = _current(spark, folder, _name_only)
+    return _out(C.column_value_filter(cur, "f1", "name", "equal", value.encode("utf-8"), tested_current=names))
 
 
 def cells_column_value_exclude(spark: SparkSession, folder: str, value: str = "Quzimi") -> DataFrame:
     """As the column value filter, without the tested column in the result."""
     cur = _current(spark, folder)
-    return _out(C.column_value_filter(cur, "f1", "name", "equal", value.encode("utf-8"), exclude_tested=True))
+    names = _current(spark, folder, _name_only)
+    return _out(C.column_value_filter(cur, "f1", "name", "equal", value.encode("utf-8"), exclude_tested=True,
+                                      tested_current=names))
 
 
 def cells_prefix_filter(spark: SparkSession, folder: str, prefix: str = "00000000001") -> DataFrame:
@@ -131,7 +138,8 @@ def cells_prefix_filter(spark: SparkSession, folder: str, prefix: str = "0000000
 def cells_filter_all(spark: SparkSession, folder: str, prefix: str = "0000000000", value: str = "Quzimi") -> DataFrame:
     """Key prefix AND column value filter; the row filters run before any cell filter."""
     cur = _current(spark, folder, lambda c: C.prefix_filter(c, prefix))
-    return _out(C.column_value_filter(cur, "f1", "name", "equal", value.encode("utf-8")))
+    names = _current(spark, folder, lambda c: _name_only(C.prefix_filter(c, prefix)))
+    return _out(C.column_value_filter(cur, "f1", "name", "equal", value.encode("utf-8"), tested_current=names))
 
 
 def cells_to_rows(spark: SparkSession, folder: str) -> DataFrame:
