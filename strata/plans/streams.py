@@ -207,27 +207,31 @@ def stream_to_jdbc(spark: SparkSession, folder: str, seconds: int = 5, url: str
 LOGS = "app_log_lines"
 
 
-def stream_flatten_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten raw log lines as they arrive into a day-partitioned event table; the file sink
-    and checkpoint make a restart resume with no row lost or written twice."""
-    base = new_location(spark, "stream-events")
-    lines = stream_table(spark, folder, LOGS).select("line_id", "line")
-    events = L.flatten_event_logs(lines).select(
-        "line_id", "pos", "server_time", "dt", "mid", "uid", "event_name", "event_time", "kv"
-    )
+FLAT_STREAM_COLUMNS = ["line_id", "pos", "server_time", "dt", "mid", "uid", "event_name", "event_time", "kv"]
+
+
+def flatten_stream(spark: SparkSession, folder: str, base: str, max_files: int | None = None) -> DataFrame:
+    """Flatten the log stream into the day-partitioned event table under ``base``; calling it
+    again with the same ``base`` resumes from the checkpoint.  The file sink commits each
+    micro-batch together with its offsets, so no row is lost or written twice."""
+    lines = stream_table(spark, folder, LOGS, max_files).select("line_id", "line")
+    events = L.flatten_event_logs(lines).select(*FLAT_STREAM_COLUMNS)
     q = (events.writeStream.format("parquet").option("checkpointLocation", f"{base}/_checkpoint")
          .partitionBy("dt").trigger(availableNow=True).start(f"{base}/events"))
     S.run_until_done(q)
-    return spark.read.parquet(f"{base}/events").select(
-        "line_id", "pos", "server_time", "dt", "mid", "uid", "event_name", "event_time", "kv"
-    )
+    return spark.read.parquet(f"{base}/events").select(*FLAT_STREAM_COLUMNS)
 
 
-def stream_dedup_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Re-sent copies removed from the log stream: per distinct line text, its first line id,
-    first arrival and number of copies, kept in state so later copies are recognised."""
-    base = new_location(spark, "dedup")
-    lines = stream_table(spark, folder, LOGS).select("line_id", "received_at", "line")
+def stream_flatten_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten raw log lines as they arrive into a day-partitioned event table; a restart
+    resumes with no row lost or written twice."""
+    return flatten_stream(spark, folder, new_location(spark, "stream-events"))
+
+
+def dedup_stream(spark: SparkSession, folder: str, base: str, max_files: int | None = None) -> DataFrame:
+    """Per distinct line text: first line id, first arrival and copies, kept in state under
+    ``base`` so a copy arriving in a later micro-batch, or after a restart, is recognised."""
+    lines = stream_table(spark, folder, LOGS, max_files).select("line_id", "received_at", "line")
     per_text = lines.groupBy("line").agg(
         F.min("line_id").alias("line_id"), F.min("received_at").alias("first_received_at"),
         F.count(F.lit(1)).alias("copies"),
@@ -238,6 +242,12 @@ def stream_dedup_logs(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select("line_id", "line", "first_received_at", "copies")
 
 
+def stream_dedup_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-sent copies removed from the log stream: per distinct line text, its first line id,
+    first arrival and number of copies."""
+    return dedup_stream(spark, folder, new_location(spark, "dedup"))
+
+
 # ---------------------------------------------------------------- topics
 
 TOPICS = ["topic_start", "topic_event"]
@@ -263,18 +273,27 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     return T.read_published(spark, f"{base}/topics")
 
 
+CONSUMED_COLUMNS = ["partition", "offset", "pos", "server_time", "dt", "mid", "uid", "event_name", "event_time", "kv"]
+
+
+def consume_events(spark: SparkSession, folder: str, base: str, max_files: int | None = None,
+                   servers: str | None = None) -> DataFrame:
+    """Consume the event topic into the day-partitioned table under ``base``; calling it again
+    with the same ``base`` resumes after the last committed micro-batch.  Redelivered copies
+    are dropped on (topic, partition, offset) within the delivery horizon."""
+    records = T.topic_stream(spark, ["topic_event"], servers=servers, folder=folder) if servers else \
+        stream_table(spark, folder, T.RECORD_TABLE, max_files).where(F.col("topic") == "topic_event").select(*T.RECORD_COLUMNS)
+    once = T.distinct_records(records)
+    events = L.flatten_event_logs(once.withColumnRenamed("value", "line"), keep=["partition", "offset"])
+    q = (events.select(*CONSUMED_COLUMNS).writeStream.format("parquet")
+         .option("checkpointLocation", f"{base}/_checkpoint").partitionBy("dt")
+         .trigger(availableNow=True).start(f"{base}/events"))
+    S.run_until_done(q)
+    return spark.read.parquet(f"{base}/events").select(*CONSUMED_COLUMNS)
+
+
 def topic_consume_events(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the event topic at least once and write each record's events exactly once to a
     day-partitioned table: records are de-duplicated on (topic, partition, offset) in state,
     and the file sink commits a batch together with its offsets."""
-    base = new_location(spark, "consume")
-    records = T.topic_stream(spark, ["topic_event"], folder=folder)
-    once = T.distinct_records(records)
-    events = L.flatten_event_logs(once.withColumnRenamed("value", "line"), keep=["partition", "offset"])
-    out = events.select("partition", "offset", "pos", "server_time", "dt", "mid", "uid", "event_name", "event_time", "kv")
-    q = (out.writeStream.format("parquet").option("checkpointLocation", f"{base}/_checkpoint")
-         .partitionBy("dt").trigger(availableNow=True).start(f"{base}/events"))
-    S.run_until_done(q)
-    return spark.read.parquet(f"{base}/events").select(
-        "partition", "offset", "pos", "server_time", "dt", "mid", "uid", "event_name", "event_time", "kv"
-    )
+    return consume_events(spark, folder, new_location(spark, "consume"))

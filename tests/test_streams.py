@@ -113,3 +113,58 @@ def test_continuous_running_counts(spark, folder, tmp_path):
     from strata.streaming.sinks import read_latest
     got = read_latest(spark, f"{base}/log", ["word"])
     assert _counts(got) == _counts(words.word_count(spark, folder))
+
+
+def _stage_table(spark, folder, tmp_path, table, order, parts):
+    from pyspark.sql import Window
+    src = spark.read.parquet(f"{folder}/{table}.parquet")
+    staged = str(tmp_path / f"staged-{uuid.uuid4().hex[:6]}")
+    ordered = src.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
+    return ordered, staged
+
+
+def _append(ordered, staged, table, k):
+    ordered.where(F.col("_part") == k).drop("_part").coalesce(1).write.mode("append").parquet(f"{staged}/{table}.parquet")
+
+
+def _bag(df, cols):
+    return collections.Counter(tuple(r) for r in df.select(*cols).collect())
+
+
+def test_flatten_stream_restart_matches_batch(spark, folder, tmp_path):
+    ordered, staged = _stage_table(spark, folder, tmp_path, "app_log_lines", ["received_at", "line_id"], 3)
+    base = str(tmp_path / "flat")
+    _append(ordered, staged, "app_log_lines", 1)
+    streams.flatten_stream(spark, staged, base, max_files=1)
+    _append(ordered, staged, "app_log_lines", 2)
+    _append(ordered, staged, "app_log_lines", 3)
+    got = streams.flatten_stream(spark, staged, base, max_files=1)
+    again = streams.flatten_stream(spark, staged, base, max_files=1)
+    want = streams.stream_flatten_events(spark, folder)
+    cols = streams.FLAT_STREAM_COLUMNS
+    assert _bag(got, cols) == _bag(want, cols) == _bag(again, cols)
+
+
+def test_dedup_stream_recognises_later_copies(spark, folder, tmp_path):
+    ordered, staged = _stage_table(spark, folder, tmp_path, "app_log_lines", ["received_at", "line_id"], 2)
+    base = str(tmp_path / "dedup")
+    _append(ordered, staged, "app_log_lines", 1)
+    streams.dedup_stream(spark, staged, base, max_files=1)
+    _append(ordered, staged, "app_log_lines", 2)
+    got = streams.dedup_stream(spark, staged, base, max_files=1)
+    cols = ["line_id", "line", "first_received_at", "copies"]
+    assert _bag(got, cols) == _bag(streams.stream_dedup_logs(spark, folder), cols)
+
+
+def test_topic_consumer_restart_writes_each_record_once(spark, folder, tmp_path):
+    ordered, staged = _stage_table(spark, folder, tmp_path, "topic_records", ["ts", "partition", "offset"], 3)
+    base = str(tmp_path / "consume")
+    _append(ordered, staged, "topic_records", 1)
+    streams.consume_events(spark, staged, base, max_files=1)
+    _append(ordered, staged, "topic_records", 2)
+    _append(ordered, staged, "topic_records", 3)
+    got = streams.consume_events(spark, staged, base, max_files=1)
+    cols = streams.CONSUMED_COLUMNS
+    want = streams.topic_consume_events(spark, folder)
+    assert _bag(got, cols) == _bag(want, cols)
+    assert max(_bag(got, ["partition", "offset", "pos"]).values(), default=1) == 1
