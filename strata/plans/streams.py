@@ -38,14 +38,14 @@ def _start(df: DataFrame, checkpoint: str, sink, mode: str = "update", interval:
     return None
 
 
-def _word_job(spark: SparkSession, folder: str, name: str):
+def _word_job(spark: SparkSession, name: str):
     base = new_location(spark, name)
     return base, f"{base}/_checkpoint", f"{base}/log"
 
 
 def stream_batch_counts(spark: SparkSession, folder: str, seconds: int = 5) -> DataFrame:
     """Word counts per 5-second tumbling window of arrival time."""
-    base, ckpt, log = _word_job(spark, folder, "batch-counts")
+    base, ckpt, log = _word_job(spark, "batch-counts")
     counts = W.tumbling_counts(W.stream_tokens(stream_table(spark, folder, WORDS)), seconds)
     _start(counts, ckpt, S.upsert_log_writer(log))
     return S.read_latest(spark, log, ["window_start", "word"], "window_start timestamp, word string, count bigint")
@@ -53,7 +53,7 @@ def stream_batch_counts(spark: SparkSession, folder: str, seconds: int = 5) -> D
 
 def stream_sliding_counts(spark: SparkSession, folder: str, size_s: int = 6, slide_s: int = 4) -> DataFrame:
     """Every 4 seconds of arrival time, the word counts over the last 6 seconds."""
-    base, ckpt, log = _word_job(spark, folder, "sliding-counts")
+    base, ckpt, log = _word_job(spark, "sliding-counts")
     counts = W.sliding_counts(W.stream_tokens(stream_table(spark, folder, WORDS)), size_s, slide_s)
     _start(counts, ckpt, S.upsert_log_writer(log))
     return S.read_latest(spark, log, ["window_end", "word"], "window_end timestamp, word string, count bigint")
@@ -61,7 +61,7 @@ def stream_sliding_counts(spark: SparkSession, folder: str, size_s: int = 6, sli
 
 def stream_blacklist_counts(spark: SparkSession, folder: str, seconds: int = 2) -> DataFrame:
     """Per 2-second window, counts of words not on the blacklist; not cumulative."""
-    base, ckpt, log = _word_job(spark, folder, "blacklist-counts")
+    base, ckpt, log = _word_job(spark, "blacklist-counts")
     counts = W.blacklist_counts(W.stream_tokens(stream_table(spark, folder, WORDS)), seconds)
     _start(counts, ckpt, S.upsert_log_writer(log))
     return S.read_latest(spark, log, ["batch_start", "word"], "batch_start timestamp, word string, count bigint")
@@ -76,7 +76,7 @@ def stream_batch_sql(spark: SparkSession, folder: str, seconds: int = 5) -> Data
 
     Every micro-batch runs the SQL over its own tokens; a batch window whose lines arrive
     in several micro-batches gets partial totals, which the reader adds up."""
-    base, ckpt, log = _word_job(spark, folder, "batch-sql")
+    base, ckpt, log = _word_job(spark, "batch-sql")
     tokens = W.stream_tokens(stream_table(spark, folder, WORDS)).withColumn(
         "batch_start", F.window("arrived_at", f"{seconds} seconds").start
     )
@@ -97,7 +97,7 @@ def start_running_counts(spark: SparkSession, folder: str, base: str, interval:
 
 def stream_running_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative word counts; every trigger re-emits every word's total (complete mode)."""
-    base, ckpt, log = _word_job(spark, folder, "running-counts")
+    base, ckpt, log = _word_job(spark, "running-counts")
     counts = W.running_counts(W.stream_tokens(stream_table(spark, folder, WORDS)))
     _start(counts, ckpt, S.upsert_log_writer(log), mode="complete")
     return S.read_latest(spark, log, ["word"], "word string, count bigint")
@@ -129,7 +129,7 @@ def _seed_instant(spark: SparkSession, folder: str) -> int:
 def stream_seeded_counts(spark: SparkSession, folder: str, idle_ms: int = IDLE_MS) -> DataFrame:
     """Cumulative word counts starting from the seed table; words idle for more than 30 s
     are forgotten.  One running total per touched word and batch."""
-    base, ckpt, log = _word_job(spark, folder, "seeded")
+    base, ckpt, log = _word_job(spark, "seeded")
     seeds = _seeds(spark, _seed_instant(spark, folder))
     counted = ST.seeded_counts(W.stream_tokens(stream_table(spark, folder, WORDS)), seeds, idle_ms)
     with ST.rocksdb_state(spark):
@@ -141,7 +141,7 @@ def stream_seeded_counts(spark: SparkSession, folder: str, idle_ms: int = IDLE_M
 def stream_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """All live state of the seeded counter (no idle limit), read from its checkpoint,
     including seed words the stream never mentioned."""
-    base, ckpt, log = _word_job(spark, folder, "snapshot")
+    base, ckpt, log = _word_job(spark, "snapshot")
     seeds = _seeds(spark, _seed_instant(spark, folder))
     counted = ST.seeded_counts(W.stream_tokens(stream_table(spark, folder, WORDS)), seeds, None)
     with ST.rocksdb_state(spark):
@@ -281,8 +281,7 @@ def consume_events(spark: SparkSession, folder: str, base: str, max_files: int |
     """Consume the event topic into the day-partitioned table under ``base``; calling it again
     with the same ``base`` resumes after the last committed micro-batch.  Redelivered copies
     are dropped on (topic, partition, offset) within the delivery horizon."""
-    records = T.topic_stream(spark, ["topic_event"], servers=servers, folder=folder) if servers else \
-        stream_table(spark, folder, T.RECORD_TABLE, max_files).where(F.col("topic") == "topic_event").select(*T.RECORD_COLUMNS)
+    records = T.topic_stream(spark, ["topic_event"], servers=servers, folder=folder, max_files=max_files)
     once = T.distinct_records(records)
     events = L.flatten_event_logs(once.withColumnRenamed("value", "line"), keep=["partition", "offset"])
     q = (events.select(*CONSUMED_COLUMNS).writeStream.format("parquet")

@@ -18,7 +18,7 @@ RECORD_TABLE = "topic_records"
 
 
 def topic_stream(spark: SparkSession, topics: list[str], servers: str | None = None,
-                 folder: str | None = None, starting: str = "earliest") -> DataFrame:
+                 folder: str | None = None, starting: str = "earliest", max_files: int | None = None) -> DataFrame:
     """A stream of ``(topic, partition, offset, key, value, ts)`` records of ``topics``."""
     if servers:
         raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -27,7 +27,7 @@ def topic_stream(spark: SparkSession, topics: list[str], servers: str | None = N
                           F.col("value").cast("string").alias("value"), F.col("timestamp").alias("ts"))
     if folder is None:
         raise ValueError("give either Kafka servers or a folder of captured records")
-    return stream_table(spark, folder, RECORD_TABLE).where(F.col("topic").isin(list(topics))).select(*RECORD_COLUMNS)
+    return stream_table(spark, folder, RECORD_TABLE, max_files).where(F.col("topic").isin(list(topics))).select(*RECORD_COLUMNS)
 
 
 def keyed_log_records(routed: DataFrame, line_col: str = "line") -> DataFrame:
