@@ -126,18 +126,25 @@ def _seed_instant(spark: SparkSession, folder: str) -> int:
     return int(first // 1000) if first is not None else 0
 
 
-def stream_seeded_counts(spark: SparkSession, folder: str, idle_ms: int = IDLE_MS) -> DataFrame:
-    """Cumulative word counts starting from the seed table; words idle for more than 30 s
-    are forgotten.  One running total per touched word and batch."""
-    base, ckpt, log = _word_job(spark, "seeded")
+def seeded_counts(spark: SparkSession, folder: str, base: str, idle_ms: int | None = IDLE_MS,
+                  max_files: int | None = None) -> DataFrame:
+    """Run the seeded counter over the word stream with its state under ``base`` (a second
+    call resumes); returns each word's latest total and last occurrence."""
+    ckpt, log = f"{base}/_checkpoint", f"{base}/log"
     seeds = _seeds(spark, _seed_instant(spark, folder))
-    counted = ST.seeded_counts(W.stream_tokens(stream_table(spark, folder, WORDS)), seeds, idle_ms)
+    counted = ST.seeded_counts(W.stream_tokens(stream_table(spark, folder, WORDS, max_files)), seeds, idle_ms)
     with ST.rocksdb_state(spark):
         _start(counted, ckpt, S.upsert_log_writer(log))
     latest = S.read_latest(spark, log, ["word"], "word string, total bigint, last_ms bigint")
     return latest.select("word", "total", F.timestamp_millis("last_ms").alias("last_seen"))
 
 
+def stream_seeded_counts(spark: SparkSession, folder: str, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Cumulative word counts starting from the seed table; words idle for more than 30 s
+    are forgotten.  One running total per touched word and batch."""
+    return seeded_counts(spark, folder, new_location(spark, "seeded"), idle_ms)
+
+
 def stream_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """All live state of the seeded counter (no idle limit), read from its checkpoint,
     including seed words the stream never mentioned."""

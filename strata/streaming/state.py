@@ -1,12 +1,11 @@
 """A seeded running word counter that forgets idle words, as a stateful stream operator.
 
-Each word keeps a value state ``(count, last_ms)``.  Seed words start with their seed count
-at the seed instant.  Within a micro-batch a word's occurrences are applied in
-(arrival time, line sequence, position) order; an occurrence more than ``idle_ms`` after the
-word's previous one finds the state forgotten and starts again from zero.  Each touched
-word emits its total after its last occurrence in the batch.  With ``idle_ms=None`` nothing
-is ever forgotten.  The state can be read back from the checkpoint with Spark's state
-store reader.
+A word's count starts from its seed at the seed instant and is forgotten whenever more
+than ``idle_ms`` passes between two of its occurrences in arrival-time order.  Each word
+keeps its sessions (runs of occurrences without such a gap) in a list state, so lines that
+arrive late or out of order still land in the right session.  Each touched word emits its
+running total and last occurrence per micro-batch.  With ``idle_ms=None`` nothing is ever
+forgotten.  The state can be read back from the checkpoint with Spark's state store reader.
 """
 
 from __future__ import annotations
@@ -21,46 +20,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType
 
-STATE_NAME = "counter"
-STATE_SCHEMA = StructType([StructField("count", LongType()), StructField("last_ms", LongType())])
+STATE_NAME = "sessions"
+SESSION_SCHEMA = StructType([StructField("start_ms", LongType()), StructField("end_ms", LongType()),
+                             StructField("count", LongType())])
 OUTPUT_SCHEMA = "word string, total bigint, last_ms bigint"
 
 
 def counter_processor(idle_ms: int | None) -> StatefulProcessor:
-    """A processor keeping a running count per word, forgetting words idle for more than
-    ``idle_ms`` (never, when ``None``).  Built inside a function so the class travels to the
-    Python workers with the job."""
+    """A processor keeping, per word, its sessions of occurrences split by gaps of more than
+    ``idle_ms`` (never split when ``None``).  The running total is the count of the newest
+    session: everything before a longer silence has been forgotten.  Seeds enter as a
+    session at the seed instant.  Keeping sessions rather than one running count makes the
+    result independent of the order in which lines arrive.  Built inside a function so the
+    class travels to the Python workers with the job."""
+
+    def merge_sessions(sessions: list[tuple[int, int, int]], times: np.ndarray, idle_ms: int | None) -> list[tuple[int, int, int]]:
+        """Add occurrence times to a word's sessions ``(start, end, count)``.
+
+        Two occurrences belong to one session when no gap between consecutive occurrences
+        exceeds ``idle_ms``; an occurrence arriving late can therefore join a session, or bridge
+        two, as well as start a new one.  Without an idle limit everything is one session.
+        """
+        points = [(int(t), int(t), 1) for t in times] + list(sessions)
+        points.sort()
+        merged: list[list[int]] = []
+        for start, end, count in points:
+            if merged and (idle_ms is None or start - merged[-1][1] <= idle_ms):
+                merged[-1][1] = max(merged[-1][1], end)
+                merged[-1][2] += count
+            else:
+                merged.append([start, end, count])
+        return [tuple(m) for m in merged]
 
     class SeededCounter(StatefulProcessor):
-        """Running count per word with an optional idle limit."""
+        """Sessions per word with an optional idle limit."""
 
         def __init__(self, idle_ms: int | None):
             self.idle_ms = idle_ms
 
         def init(self, handle: StatefulProcessorHandle) -> None:
-            self.state = handle.getValueState(STATE_NAME, STATE_SCHEMA)
+            self.state = handle.getListState(STATE_NAME, SESSION_SCHEMA)
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
             frames = list(rows)
             batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-            t = batch["t"].to_numpy(dtype=np.int64)
-            t = t[np.lexsort((batch["pos"].to_numpy(), batch["seq"].to_numpy(), t))]
-            stored = self.state.get()
-            count, last = (stored[0], stored[1]) if stored is not None else (0, None)
-            gaps = np.diff(t) > self.idle_ms if self.idle_ms is not None else np.zeros(len(t) - 1, dtype=bool)
-            first_gap = last is not None and self.idle_ms is not None and t[0] - last > self.idle_ms
-            resets = np.flatnonzero(np.concatenate(([first_gap], gaps)))
-            if len(resets):
-                count = len(t) - int(resets[-1])
-            else:
-                count = count + len(t)
-            last = int(t[-1])
-            self.state.update((count, last))
-            yield pd.DataFrame({"word": [key[0]], "total": [count], "last_ms": [last]})
+            stored = [tuple(int(v) for v in row) for row in self.state.get()] if self.state.exists() else []
+            sessions = merge_sessions(stored, batch["t"].to_numpy(dtype=np.int64), self.idle_ms)
+            self.state.put(sessions)
+            start, end, count = sessions[-1]
+            yield pd.DataFrame({"word": [key[0]], "total": [count], "last_ms": [end]})
 
         def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
             row = initialState.iloc[0]
-            self.state.update((int(row["seed"]), int(row["seed_ms"])))
+            self.state.put([(int(row["seed_ms"]), int(row["seed_ms"]), int(row["seed"]))])
 
         def close(self) -> None:
             pass
@@ -99,6 +111,9 @@ def seeded_counts(tokens: DataFrame, seeds: DataFrame, idle_ms: int | None) -> D
 
 
 def read_counter_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """All live counter state of a query, read from its checkpoint: ``word, total``."""
+    """All live counter state of a query, read from its checkpoint: ``word, total``, the
+    total being the count of the word's newest session.  The reader yields one row per
+    stored session."""
     raw = spark.read.format("statestore").option("path", checkpoint).option("stateVarName", STATE_NAME).load()
-    return raw.select(F.col("key.word").alias("word"), F.col("value.count").alias("total"))
+    sessions = raw.select(F.col("key.word").alias("word"), F.col("list_element").alias("s"))
+    return sessions.groupBy("word").agg(F.max_by(F.col("s.count"), F.col("s.start_ms")).alias("total"))

@@ -168,3 +168,13 @@ def test_topic_consumer_restart_writes_each_record_once(spark, folder, tmp_path)
     want = streams.topic_consume_events(spark, folder)
     assert _bag(got, cols) == _bag(want, cols)
     assert max(_bag(got, ["partition", "offset", "pos"]).values(), default=1) == 1
+
+
+def test_seeded_counts_exact_when_lines_arrive_out_of_order(spark, folder, tmp_path):
+    ordered, staged = _stage_table(spark, folder, tmp_path, "word_lines", ["seq"], 3)
+    for k in (1, 2, 3):
+        _append(ordered, staged, "word_lines", k)
+    got = {r.word: (r.total, int(r.last_seen.replace(tzinfo=__import__("datetime").timezone.utc).timestamp() * 1000))
+           for r in streams.seeded_counts(spark, staged, str(tmp_path / "seeded"), max_files=1).collect()}
+    expected, _ = seeded_replay(folder, streams.IDLE_MS, streams.SEEDS)
+    assert got == expected
