@@ -2,7 +2,7 @@
 
 A word's count starts from its seed at the seed instant and is forgotten whenever more
 than ``idle_ms`` passes between two of its occurrences in arrival-time order.  Each word
-keeps its sessions (runs of occurrences without such a gap) in a list state, so lines that
+keeps its sessions (runs of occurrences without such a gap) in its state, so lines that
 arrive late or out of order still land in the right session.  Each touched word emits its
 running total and last occurrence per micro-batch.  With ``idle_ms=None`` nothing is ever
 forgotten.  The state can be read back from the checkpoint with Spark's state store reader.
@@ -18,11 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 STATE_NAME = "sessions"
-SESSION_SCHEMA = StructType([StructField("start_ms", LongType()), StructField("end_ms", LongType()),
-                             StructField("count", LongType())])
+SESSION_SCHEMA = StructType([StructField("starts", ArrayType(LongType())), StructField("ends", ArrayType(LongType())),
+                             StructField("counts", ArrayType(LongType()))])
 OUTPUT_SCHEMA = "word string, total bigint, last_ms bigint"
 
 
@@ -59,20 +59,21 @@ def counter_processor(idle_ms: int | None) -> StatefulProcessor:
             self.idle_ms = idle_ms
 
         def init(self, handle: StatefulProcessorHandle) -> None:
-            self.state = handle.getListState(STATE_NAME, SESSION_SCHEMA)
+            self.state = handle.getValueState(STATE_NAME, SESSION_SCHEMA)
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
             frames = list(rows)
             batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-            stored = [tuple(int(v) for v in row) for row in self.state.get()] if self.state.exists() else []
+            value = self.state.get()
+            stored = list(zip(value[0], value[1], value[2])) if value is not None else []
             sessions = merge_sessions(stored, batch["t"].to_numpy(dtype=np.int64), self.idle_ms)
-            self.state.put(sessions)
+            self.state.update(tuple(list(col) for col in zip(*sessions)))
             start, end, count = sessions[-1]
             yield pd.DataFrame({"word": [key[0]], "total": [count], "last_ms": [end]})
 
         def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
             row = initialState.iloc[0]
-            self.state.put([(int(row["seed_ms"]), int(row["seed_ms"]), int(row["seed"]))])
+            self.state.update(([int(row["seed_ms"])], [int(row["seed_ms"])], [int(row["seed"])]))
 
         def close(self) -> None:
             pass
@@ -112,8 +113,6 @@ def seeded_counts(tokens: DataFrame, seeds: DataFrame, idle_ms: int | None) -> D
 
 def read_counter_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """All live counter state of a query, read from its checkpoint: ``word, total``, the
-    total being the count of the word's newest session.  The reader yields one row per
-    stored session."""
+    total being the count of the word's newest session (sessions are kept in time order)."""
     raw = spark.read.format("statestore").option("path", checkpoint).option("stateVarName", STATE_NAME).load()
-    sessions = raw.select(F.col("key.word").alias("word"), F.col("list_element").alias("s"))
-    return sessions.groupBy("word").agg(F.max_by(F.col("s.count"), F.col("s.start_ms")).alias("total"))
+    return raw.select(F.col("key.word").alias("word"), F.element_at(F.col("value.counts"), -1).alias("total"))
