@@ -66,3 +66,27 @@ def shared_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never-used path under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def tune_for_scale(spark: SparkSession, shuffle_partitions: int = 4000,
+                   advisory_bytes: int = 128 * 1024 * 1024, split_bytes: int = 256 * 1024 * 1024) -> None:
+    """Settings for large inputs on a cluster.
+
+    Shuffles start wide (``shuffle_partitions``) and adaptive execution coalesces them to
+    about ``advisory_bytes`` each, so no reducer has to spill a huge partition; skewed join
+    partitions are split; scans read ``split_bytes`` per task; streaming state lives in
+    RocksDB, off the JVM heap.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advisory_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * advisory_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
