@@ -122,8 +122,11 @@ def approx_daily_devices(spark: SparkSession, folder: str, rsd: float = 0.01) ->
 def loading_time_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of loading time per event kind and network."""
     ev = flat_events(spark, folder).where(F.col("event_name").isin("loading", "newsdetail"))
-    lt = F.get_json_object("kv", "$.loading_time")
-    ev = ev.withColumn("_lt", F.when(ascii_digits(lt), lt.try_cast("bigint"))).where(F.col("_lt").isNotNull())
+    # Only a JSON string of ASCII digits counts; the VARIANT type tells strings from numbers.
+    member = F.expr("variant_get(try_parse_json(kv), '$.loading_time', 'variant')")
+    lt = F.expr("try_variant_get(try_parse_json(kv), '$.loading_time', 'string')")
+    is_text = F.schema_of_variant(member) == "STRING"
+    ev = ev.withColumn("_lt", F.when(is_text & ascii_digits(lt), lt.try_cast("bigint"))).where(F.col("_lt").isNotNull())
     return ev.groupBy("event_name", "nw").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_lt", 0.5, accuracy).alias("p50"),
