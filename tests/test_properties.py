@@ -154,3 +154,33 @@ def test_incremental_inbox_equals_rebuild(spark, steps):
         posts = feed.unique_posts(spark.createDataFrame(post_rows, "post_id string, author string, ts long, content string"))
         rebuilt = feed.fan_out(edges, posts)
     assert sorted(map(tuple, inbox.collect())) == sorted(map(tuple, rebuilt.collect()))
+
+
+cell_rows = st.lists(st.tuples(st.sampled_from(["r1", "r2"]), st.sampled_from(["f1", "f2"]), st.sampled_from(["a", "b"]),
+                               st.integers(0, 6), st.binary(min_size=1, max_size=2),
+                               st.one_of(st.none(), st.integers(0, 5))), min_size=1, max_size=15)
+edit_rows = st.lists(st.tuples(st.sampled_from(["put", "delete_family", "delete_latest", "delete_column"]),
+                               st.sampled_from(["r1", "r2", "r3"]), st.sampled_from(["f1", "f2"]),
+                               st.sampled_from(["a", "b", "c"]), st.integers(0, 8),
+                               st.one_of(st.none(), st.binary(min_size=1, max_size=2))), min_size=1, max_size=12)
+
+
+@SETTINGS
+@given(cell_rows, edit_rows)
+def test_edit_replay_matches_python_and_puts_are_idempotent(spark, stored, edits):
+    from strata.operators import cell_edits as E
+
+    cells = spark.createDataFrame([(r, f, q, t, bytearray(v), ttl) for r, f, q, t, v, ttl in stored],
+                                  "row_key string, family string, qualifier string, ts long, value binary, ttl_ms long")
+    rows = [(i + 1, op, r, f, None if op == "delete_family" else q, t, None if v is None else bytearray(v))
+            for i, (op, r, f, q, t, v) in enumerate(edits)]
+    edit_df = spark.createDataFrame(rows, "edit_id long, op string, row_key string, family string, qualifier string, "
+                                          "ts long, value binary")
+    base = E.base_table(cells)
+    got = {(r.row_key, r.family, r.qualifier, r.ts): (bytes(r.value), r.ttl_ms) for r in E.apply_edits(base, edit_df).collect()}
+    want = brute.apply_edits(brute.merged_table(stored), [(i, op, r, f, q, t, None if v is None else bytes(v))
+                                                          for i, op, r, f, q, t, v in rows])
+    assert got == want
+    once = E.put(base, edit_df)
+    twice = E.put(once, edit_df)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
