@@ -15,7 +15,7 @@ from strata.operators.cleanse import parse_delimited as parse_people
 from strata.session import new_location
 from strata.sources.tables import read_table
 
-# The reference instant for expiry and time-to-live rules (2026-03-29T00:00:00Z).
+# The instant at which expiry and time-to-live rules are judged (2026-03-29T00:00:00Z).
 NOW_MS = 1_774_742_400_000
 
 # Columns of the user table and how their bytes decode.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, over the input tables
+"""SQL (DuckDB dialect) stating what several jobs return, over the input tables
 registered as views under their own names.  Used to test the jobs independently."""
 
 from __future__ import annotations
