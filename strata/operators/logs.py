@@ -126,19 +126,25 @@ def flatten_event_logs(lines: DataFrame, line_col: str = "line", keep: list[str]
     Columns: the ``keep`` input columns, ``pos``, ``server_time``, ``dt`` (UTC date of the
     server time), the 17 common fields (``''`` when absent), ``event_name``, ``event_time``
     (``ett`` as BIGINT, NULL unless digits) and ``kv`` (JSON text).  One parse of each body;
-    all in one narrow stage.
+    all in one narrow stage.  The line checks are folded into the array that is exploded
+    (a rejected line explodes to nothing) rather than written as filters, so an upstream
+    repartition is not undone by filter pushdown and the parse runs where the rows are.
     """
     keep = list(keep) if keep is not None else [c for c in lines.columns if c != line_col]
-    bodies = event_bodies(lines, line_col)
-    parsed = bodies.select(
-        *keep, "server_time", F.from_json("body", "cm map<string,string>, et array<string>").alias("_j")
-    ).where(F.col("_j.cm").isNotNull())
+    line = F.col(line_col)
+    parts = _event_parts(line)
+    valid = line.isNotNull() & ~is_start_line(line) & F.coalesce(event_shape_ok(line), F.lit(False))
+    parsed = lines.select(
+        *keep,
+        F.when(valid, F.get(parts, 0).cast("bigint")).alias("server_time"),
+        F.from_json(F.when(valid, F.get(parts, 1)), "cm map<string,string>, et array<string>").alias("_j"),
+    )
     cm = F.col("_j.cm")
     exploded = parsed.select(
         *keep,
         "server_time",
         *[F.coalesce(cm.getItem(k), F.lit("")).alias(k) for k in COMMON_FIELDS],
-        F.posexplode(F.col("_j.et")).alias("pos", "_e"),
+        F.posexplode(F.when(cm.isNotNull(), F.col("_j.et"))).alias("pos", "_e"),
     )
     ev = F.from_json("_e", "ett string, en string, kv string")
     events = exploded.withColumn("_ev", ev).where(F.col("_e").startswith("{") & F.col("_ev.en").isNotNull())
