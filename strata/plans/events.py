@@ -131,7 +131,7 @@ def pack_event_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [n for n in dir() if n.startswith("events_")] + [
     "typed_event_tables", "display_click_through", "ad_action_funnel", "top_error_briefs",
-    "app_version_adoption", "device_sessions", "pack_event_logs", "device_retention",
+    "app_version_adoption", "device_sessions", "pack_event_logs", "device_retention", "error_rate_by_version",
 ]
 
 
@@ -153,3 +153,16 @@ def device_retention(spark: SparkSession, folder: str, days: tuple[int, ...] = (
         F.count(F.lit(1)).alias("devices"),
         *[F.sum(f"_d{n}").cast("bigint").alias(f"day_{n}") for n in days],
     )
+
+
+def error_rate_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and app version: events, error events, errors per thousand events and the
+    distinct devices that reported an error.  One partial aggregate over the flat events."""
+    ev = flat_events(spark, folder)
+    is_error = F.col("event_name") == "error"
+    agg = ev.groupBy("dt", "vn").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(is_error, 1)).alias("errors"),
+        F.count_distinct(F.when(is_error & (F.col("mid") != ""), F.col("mid"))).alias("error_devices"),
+    )
+    return agg.withColumn("errors_per_thousand", (F.col("errors") * 1000.0 / F.col("events")).cast("double"))

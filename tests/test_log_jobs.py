@@ -293,3 +293,20 @@ def test_device_retention(spark, folder):
             c[i + 1] += any((d - first).days == n for d in days)
     got = {r.first_day: [r.devices, r.day_1, r.day_7, r.day_28] for r in events.device_retention(spark, folder).collect()}
     assert got == dict(cohorts)
+
+
+def test_error_rate_by_version(spark, folder):
+    groups = collections.defaultdict(lambda: [0, 0, set()])
+    for e in flat(folder):
+        g = groups[(e["dt"], e["vn"])]
+        g[0] += 1
+        if e["event_name"] == "error":
+            g[1] += 1
+            if e["mid"]:
+                g[2].add(e["mid"])
+    got = {(r.dt, r.vn): (r.events, r.errors, r.error_devices, r.errors_per_thousand)
+           for r in events.error_rate_by_version(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for k, (n, errs, devs) in groups.items():
+        assert got[k][:3] == (n, errs, len(devs))
+        assert got[k][3] == pytest.approx(errs * 1000.0 / n)
