@@ -57,3 +57,14 @@ def test_partial_aggregation_before_shuffle(spark, data_root):
     assert "partial_count" in p
     p = plan_of(logs.daily_event_devices(spark, folder))
     assert "partial_count" in p
+
+
+def test_skew_handling_shapes(spark, data_root):
+    from strata.plans import events
+
+    folder = str(data_root / "sf0.001")
+    assert "rangepartitioning(k" in plan_of(events.device_sessions(spark, folder))
+    timeline = plan_of(feed.feed_timeline(spark, folder))
+    assert "WindowGroupLimit" in timeline and "Partial" in timeline and "Final" in timeline
+    briefs = plan_of(events.top_error_briefs(spark, folder))
+    assert "TakeOrderedAndProject" in briefs
