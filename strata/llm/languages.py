@@ -55,34 +55,38 @@ class LanguageModel:
         """``counts`` holds (lang, word, n); words seen ``least`` times or more count as known."""
         self.langs = sorted({lang for lang, _, _ in counts})
         place = {lang: i for i, lang in enumerate(self.langs)}
-        tables: list[defaultdict[str, np.ndarray]] = [
-            defaultdict(lambda: np.zeros(len(self.langs), np.float32)) for _ in range(LONGEST + 1)]
+        tables: list[dict[str, list[int]]] = [{} for _ in range(LONGEST + 1)]
         for lang, word, n in counts:
-            tables[0][word][place[lang]] += n
-            for size in range(1, LONGEST + 1):
-                for gram in grams(word, size):
-                    tables[size][gram][place[lang]] += n
-        self.tables = []
+            for size, table in enumerate(tables):
+                for key in grams(word, size) if size else [word]:
+                    table.setdefault(key, [0] * len(place))[place[lang]] += n
+        self.rows: list[dict[str, int]] = []
+        self.scores: list[np.ndarray] = []
         for size, table in enumerate(tables):
-            total = sum(table.values(), np.zeros(len(self.langs)))
-            known = {key: c for key, c in table.items() if size or c.sum() >= least}
-            self.tables.append({key: np.log((c + 0.1) / (total + 0.1 * len(table))).astype(np.float32)
-                                for key, c in known.items()})
+            seen = np.array(list(table.values()), float).reshape(-1, len(place))
+            score = np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * len(seen)))
+            known = np.flatnonzero(seen.sum(axis=1) >= (1 if size else least))
+            keys = list(table)
+            self.rows.append({keys[i]: row for row, i in enumerate(known)})
+            self.scores.append((score - score.mean(axis=1, keepdims=True))[known].astype(np.float32))
 
     def word_score(self, word: str) -> np.ndarray:
         """Log-likelihood of one word per language, relative to the mean over languages."""
-        found = [self.tables[0][word]] if word in self.tables[0] else []
+        if word in self.rows[0]:
+            return self.scores[0][self.rows[0][word]]
         for size in range(LONGEST, 0, -1):
-            found = found or [self.tables[size][g] for g in grams(word, size) if g in self.tables[size]]
-        if not found:
-            return np.zeros(len(self.langs))
-        score = np.mean(found, axis=0, dtype=float)
-        return score - score.mean()
+            known = self.rows[size]
+            if found := [known[g] for g in grams(word, size) if g in known]:
+                return self.scores[size][found].mean(axis=0)
+        return np.zeros(len(self.langs))
 
     def token_score(self, token: str) -> np.ndarray:
         """Scores of the words in a token between white space, and their number at the end."""
         words = LETTERS.findall(token)
-        return np.append(sum((self.word_score(w) for w in words), np.zeros(len(self.langs))), len(words))
+        total = self.word_score(words[0]) if words else np.zeros(len(self.langs))
+        for word in words[1:]:
+            total = total + self.word_score(word)
+        return np.append(total, len(words))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -114,7 +118,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             .mapInArrow(predict, "doc_id long, lang_pred string, score double"))
 
 
-def learn_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
+def learn_languages(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
     """Fit on about ``per_language`` documents of each language, picked by a hash of their id.
 
     Rows without text or language teach nothing.

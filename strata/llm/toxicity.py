@@ -21,6 +21,8 @@ from strata.llm.languages import held_out_part
 from strata.sources.tables import read_table
 
 BUCKETS = 1 << 18
+#: Neutral subwords added to each average, so that a few odd words don't decide a short text.
+NEUTRAL = 300
 PUNCTUATION = ".,;:!?()[]{}\"'`*_-"
 
 
@@ -38,21 +40,18 @@ def text_features(labelled: DataFrame) -> DataFrame:
     """(label, buckets, shares): each text as a sparse average over its subwords."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
+        known: dict[str, np.ndarray] = {}
         for batch in batches:
             buckets, shares = [], []
             for text in batch.column(1).to_pylist():
-                total: Counter = Counter()
-                for word, n in Counter(text.lower().split()).items():
-                    if word not in known:
-                        known[word] = subwords(word)
-                    for bucket in known[word]:
-                        total[bucket] += n
+                words = text.lower().split()
                 if len(known) > 200_000:
                     known.clear()
-                buckets.append(np.fromiter(total, np.int32, len(total)).tobytes())
-                weights = np.fromiter(total.values(), np.float32, len(total))
-                shares.append((weights / max(1.0, weights.sum())).astype(np.float32).tobytes())
+                known.update((w, np.array(subwords(w), np.int32)) for w in set(words) if w not in known)
+                found, n = np.unique(np.concatenate([known[w] for w in words] or [np.empty(0, np.int32)]),
+                                     return_counts=True)
+                buckets.append(found.tobytes())
+                shares.append((n / (NEUTRAL + n.sum())).astype(np.float32).tobytes())
             yield pa.record_batch([batch.column(0), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())],
                                   names=["label", "buckets", "shares"])
 
@@ -60,19 +59,26 @@ def text_features(labelled: DataFrame) -> DataFrame:
             .mapInArrow(features, "label int, buckets binary, shares binary"))
 
 
-def train(samples: list[tuple[int, bytes, bytes]], width: int = 8, epochs: int = 30, rate: float = 0.05,
-          seed: int = 7) -> tuple[np.ndarray, float]:
+def train(samples: list[tuple[int, bytes, bytes]], least: int = 20, width: int = 4, epochs: int = 20,
+          rate: float = 0.05, decay: float = 3e-5, seed: int = 7) -> tuple[np.ndarray, float]:
     """Weight of each subword bucket in the log-odds of label 1, and the bias.
 
     Embeddings (buckets x width) and the softmax's two output vectors learn jointly by Adam
-    over mini-batches; both labels weigh the same.  Returned is their product.
+    over mini-batches; both labels weigh the same.  Returned is their product.  Subwords found
+    in fewer than ``least`` texts (or in under one in a hundred of a small sample) are left out, and weights
+    decay, so that a text isn't learned by heart from its rare words.
     """
     labels = np.array([label for label, _, _ in samples], float)
     if len(set(labels)) < 2:
         return np.zeros(BUCKETS), float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     cells = [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32)) for _, b, s in samples]
+    texts = np.zeros(BUCKETS, int)
+    for bucket, _ in cells:
+        texts[bucket] += 1
+    common = texts >= min(least, max(2, len(samples) // 100))
+    cells = [(bucket[common[bucket]], share[common[bucket]]) for bucket, share in cells]
     rng = np.random.default_rng(seed)
-    table = rng.normal(0, 0.1, (BUCKETS, width))
+    table = rng.normal(0, 0.1, (BUCKETS, width)) * common[:, None]
     output = np.stack([-np.ones(width), np.ones(width)]) * 10
     bias = np.zeros(2)
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
@@ -94,7 +100,7 @@ def train(samples: list[tuple[int, bytes, bytes]], width: int = 8, epochs: int =
             error[np.arange(len(chosen)), labels[chosen].astype(int)] -= 1
             error *= balance[chosen, None] / len(chosen)
             pulled = np.stack([np.bincount(bucket, share * error[row, c], BUCKETS) for c in (0, 1)], axis=1)
-            slopes = (pulled @ output, error.T @ mean, error.sum(axis=0))
+            slopes = (pulled @ output + decay * table, error.T @ mean, error.sum(axis=0))
             for value, slope, (first, second) in zip((table, output, bias), slopes, moments):
                 first += 0.1 * (slope - first)
                 second += 0.001 * (slope * slope - second)
@@ -103,7 +109,7 @@ def train(samples: list[tuple[int, bytes, bytes]], width: int = 8, epochs: int =
     return table @ difference, float(bias[1] - bias[0])
 
 
-def learn_toxicity(labelled: DataFrame, per_label: int = 4000) -> tuple[np.ndarray, float]:
+def learn_toxicity(labelled: DataFrame, per_label: int = 3000) -> tuple[np.ndarray, float]:
     """Train on about ``per_label`` texts of each label (columns doc_id, text, label 0 or 1).
 
     Rows without text or label teach nothing; without any row every text scores one half.
@@ -128,7 +134,7 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFra
             odds = []
             for text in batch.column(1).to_pylist():
                 total, parts = rows.total(text.lower().split()) if text and not text.isspace() else (0.0, 0.0)
-                odds.append(bias + total / max(1.0, parts))
+                odds.append(bias + total / (NEUTRAL + parts))
             yield pa.record_batch([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(odds, -50, 50))), pa.float64())],
                                   names=["doc_id", "score"])
 
