@@ -89,6 +89,21 @@ class LanguageModel:
         return np.append(total, len(words))
 
 
+def predicted(texts: list[str | None], model: LanguageModel, rows: TokenRows) -> tuple[list[str], list[float]]:
+    """Language of each text and its probability."""
+    langs, scores = [], []
+    for text in texts:
+        *total, words = rows.total(text.lower().split()) if text and model.langs else (0,)
+        if words:
+            chance = np.exp(np.array(total) - max(total))
+            langs.append(model.langs[int(chance.argmax())])
+            scores.append(float(chance.max() / chance.sum()))
+        else:
+            langs.append(UNKNOWN)
+            scores.append(0.0)
+    return langs, scores
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for every row; the score is the language's probability.
 
@@ -98,19 +113,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        rows = TokenRows(model.token_score, len(model.langs) + 1)
+        rows = TokenRows(shared.value.token_score, len(shared.value.langs) + 1)
         for batch in batches:
-            langs, scores = [], []
-            for text in batch.column(1).to_pylist():
-                *total, words = rows.total(text.lower().split()) if text and model.langs else (0,)
-                if words:
-                    chance = np.exp(np.array(total) - max(total))
-                    langs.append(model.langs[int(chance.argmax())])
-                    scores.append(float(chance.max() / chance.sum()))
-                else:
-                    langs.append(UNKNOWN)
-                    scores.append(0.0)
+            langs, scores = predicted(batch.column(1).to_pylist(), shared.value, rows)
             yield pa.record_batch([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                   names=["doc_id", "lang_pred", "score"])
 
@@ -118,6 +123,19 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             .mapInArrow(predict, "doc_id long, lang_pred string, score double"))
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text has a predicted language, unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = TokenRows(shared.value.token_score, len(shared.value.langs) + 1)
+        for batch in batches:
+            langs, _ = predicted(batch.column("text").to_pylist(), shared.value, rows)
+            yield batch.filter(pa.array([lang != UNKNOWN for lang in langs], pa.bool_()))
+
+    return docs.mapInArrow(select, docs.schema)
+
+
 def learn_languages(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
     """Fit on about ``per_language`` documents of each language, picked by a hash of their id.
 
