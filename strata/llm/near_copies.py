@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.hashing import LOWER, shingle_sets
+from strata.llm.hashing import LOWER, mix, shingle_sets
 from strata.session import new_location
 from strata.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def sliced_sets(batch: pa.RecordBatch) -> Iterator[tuple[list, np.ndarray, np.nd
 def profiles(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, digest) per row, and frequent n-grams as rows (null, -count, n-gram).
 
-    An n-gram is frequent where one in 200 documents of a task or more, and at least 8, have it.
+    An n-gram is frequent where one in 1000 documents of a task or more, and at least 4, have it.
     """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +67,7 @@ def profiles(docs: DataFrame) -> DataFrame:
                 some, count = np.unique(grams, return_counts=True)
                 some, at = np.unique(np.concatenate([seen[0], some[count > 1]]), return_inverse=True)
                 seen = some, np.bincount(at, np.concatenate([seen[1], count[count > 1]])).astype(np.int64)
-        often = seen[1] >= max(8, rows // 200)
+        often = seen[1] >= max(4, rows // 1000)
         yield pa.record_batch([pa.nulls(int(often.sum()), pa.int64()), pa.array(-seen[1][often]),
                                pa.array(seen[0][often].view(np.int64))], names=["doc_id", "n_shingles", "digest"])
 
@@ -75,7 +75,8 @@ def profiles(docs: DataFrame) -> DataFrame:
 
 
 def entries(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFrame:
-    """(gram, doc_id, n): the entries of columns that have two different sets or more.
+    """(gram, doc_id, n, hub, hub_n): the entries of columns that have two different sets or more,
+    and the document that each column's others are compared with first.
 
     ``frequent`` lists the n-grams that come last in the order, sorted.  Entries travel as
     packed arrays, one row per block of columns and slice of documents.
@@ -101,7 +102,8 @@ def entries(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFrame:
                 grams, text = grams[order], text[order]
                 block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
                 cuts = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
-                table = np.stack([np.array([-1 if i is None else i for i in ids], np.int64), sizes, digest.view(np.int64)], axis=1)
+                marks = sizes.astype(np.uint64) << np.uint64(32) | digest >> np.uint64(32)  # tell sets apart
+                table = np.stack([np.array(ids, np.int64), marks.view(np.int64)], axis=1)
                 rows = [(b, grams[x:y].tobytes(), table[text[x:y]].tobytes()) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if x < y]
                 kinds = [pa.int32(), pa.binary(), pa.binary()]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 3, kinds)], names=["block", "grams", "rows"])
@@ -118,21 +120,22 @@ def entries(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFrame:
             twin = np.zeros(len(grams) + 1, bool)
             twin[1:-1] = grams[1:] == grams[:-1]
             keep = twin[1:] | twin[:-1]
-            rows = np.frombuffer(b"".join(r for _, r in held), np.int64).reshape(-1, 3)[order[keep]]
+            rows = np.frombuffer(b"".join(r for _, r in held), np.int64).reshape(-1, 2)[order[keep]]
             grams = grams[keep]
-            order = np.lexsort((rows[:, 0], rows[:, 2], rows[:, 1], grams))
+            order = np.lexsort((rows[:, 0], rows[:, 1], grams))
             grams, rows = grams[order], rows[order]
-            new = np.ones(len(grams), bool)
-            new[1:] = (grams[1:] != grams[:-1]) | (rows[1:, 1:] != rows[:-1, 1:]).any(axis=1)
+            new = np.append(True, (grams[1:] != grams[:-1]) | (rows[1:, 1] != rows[:-1, 1]))[:len(grams)]
             grams, rows = grams[new], rows[new]
-            twin = np.zeros(len(grams) + 1, bool)
-            twin[1:-1] = grams[1:] == grams[:-1]
-            keep = twin[1:] | twin[:-1]
-            yield pa.record_batch([pa.array(grams[keep].view(np.int64)), pa.array(rows[keep, 0]), pa.array(rows[keep, 1])],
-                                  names=["gram", "doc_id", "n"])
+            order = np.lexsort((mix(rows[:, 0].view(np.uint64)) if len(rows) else rows[:, 0], grams))
+            grams, ids, sizes = grams[order], rows[order, 0], rows[order, 1] >> 32
+            first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+            number = np.diff(np.append(first, len(grams)))
+            hub, keep = np.repeat(first, number), np.repeat(number > 1, number)
+            yield pa.record_batch([pa.array(c[keep]) for c in (grams.view(np.int64), ids, sizes, ids[hub], sizes[hub])],
+                                  names=["gram", "doc_id", "n", "hub", "hub_n"])
 
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(enter, "block int, grams binary, rows binary")
-    return packed.repartition(blocks, "block").mapInArrow(multiply, "gram long, doc_id long, n long")
+    return packed.repartition(blocks, "block").mapInArrow(multiply, "gram long, doc_id long, n long, hub long, hub_n long")
 
 
 def plausible(pairs: DataFrame) -> DataFrame:
@@ -178,9 +181,9 @@ def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     stored = spark.read.parquet(path)
     rows = stored.where("doc_id IS NOT NULL")
     number = max(1, rows.count())
-    # At most 200 n-grams per set element of an average document can be this frequent.
+    # At most 2000 n-grams for each one of an average document can be this frequent.
     frequent = (stored.where("doc_id IS NULL").groupBy("digest").agg(F.sum("n_shingles").alias("n"))
-                .where(f"-n >= {max(8, number // 400)}").select("digest").toPandas()["digest"].to_numpy(np.int64).view(np.uint64))
+                .where(f"-n >= {max(8, number // 2000)}").select("digest").toPandas()["digest"].to_numpy(np.int64).view(np.uint64))
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     path = new_location(spark, "entries")
     entries(docs, np.sort(frequent), 1 + total // 2_000_000).write.parquet(path)
@@ -189,9 +192,8 @@ def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     same = rows.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("b"))
     links = rows.join(same, ["n_shingles", "digest"]).where("doc_id > b").select(F.col("doc_id").alias("a"), "b")
 
-    hubs = entered.groupBy("gram").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id", "n")).alias("hub"))
-    pairs = plausible(entered.join(hubs, "gram").where("doc_id != hub.doc_id").select(
-        F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b")))
+    pairs = plausible(entered.where("doc_id != hub").select(
+        F.col("doc_id").alias("a"), F.col("hub").alias("b"), F.col("n").alias("n_a"), F.col("hub_n").alias("n_b")))
     path = new_location(spark, "sets")
     full_sets(docs.join(entered.select("doc_id").distinct(), "doc_id", "left_semi")).write.parquet(path)
     sets = spark.read.parquet(path)
@@ -200,8 +202,9 @@ def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     placed = entered.join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
-    open_columns = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = placed.join(open_columns.select("gram"), "gram", "left_semi")
+    column = Window.partitionBy("gram")
+    rest = (placed.withColumn("low", F.min("component").over(column)).withColumn("high", F.max("component").over(column))
+            .where("low < high"))
     a, b = (rest.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "component")]) for side in "ab")
     pairs = plausible(a.join(b, "gram").where("component_a < component_b").select(
         F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"),
