@@ -24,7 +24,7 @@ from strata.session import new_location
 from strata.sources.tables import read_table
 
 SPAN, GRAM = 50, 24
-PIECE = 1 << 20
+PIECE = 1 << 19
 PLACE = np.uint64(21)  # low bits of a packed number: a place in a slice
 LOW = np.uint64((1 << 21) - 1)
 PACKED = "part long, kind int, x binary, y binary, z binary"
@@ -282,7 +282,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = 2 + size // 16_000_000
+    parts = 2 + size // 8_000_000
 
     def clean(rows) -> Iterator[pa.RecordBatch]:
         done, size = [], 0
