@@ -63,7 +63,7 @@ class LanguageModel:
         self.rows: list[dict[str, int]] = []
         self.scores: list[np.ndarray] = []
         for size, table in enumerate(tables):
-            seen = np.array(list(table.values()), float).reshape(-1, len(place))
+            seen = np.array(list(table.values()), float).reshape(len(table), len(place))
             score = np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * len(seen)))
             known = np.flatnonzero(seen.sum(axis=1) >= (1 if size else least))
             keys = list(table)
