@@ -47,7 +47,7 @@ def ascii_digits(text, min_len: int = 1, max_len: int | None = None) -> Column:
 def int_or_null(text) -> Column:
     """INT from an optional '-' and ASCII digits within INT range, otherwise NULL."""
     text = _col(text)
-    as_long = F.when(text.rlike(r"\A-?[0-9]{1,10}\z"), text.try_cast("bigint"))
+    as_long = F.when(text.rlike(r"\A-?0*[0-9]{1,10}\z"), text.try_cast("bigint"))
     return F.when(as_long.between(-(2**31), 2**31 - 1), as_long.cast("int"))
 
 

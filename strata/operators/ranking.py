@@ -2,7 +2,7 @@
 
 The rows are range-partitioned and sorted once, the sorted result is checkpointed to the
 shared folder so its partitions are fixed, the per-partition row counts (one number per
-partition) give each partition's starting offset, and each task then numbers its own rows.
+partition) give each partition's starting offset, and the stored partition's number says where a row's count starts, whichever task reads it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -24,21 +23,26 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     """``df`` with an INT column ``name``: 1, 2, 3, ... in ``order`` (ties broken by the
     order columns themselves, so give a total order)."""
     shared_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    part = f"_{name}_part"
+    ordered = df.orderBy(*order).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
     counts = dict(
         (row[0], row[1])
-        for row in ordered.groupBy(F.spark_partition_id()).count().collect()
+        for row in ordered.groupBy(part).count().collect()
     )
-    n_parts = ordered.rdd.getNumPartitions()
-    sizes = [counts.get(p, 0) for p in range(n_parts)]
-    offsets = [0, *accumulate(sizes)][:-1]
+    offsets = dict(zip(sorted(counts), [0, *accumulate(counts[p] for p in sorted(counts))]))
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        start = offsets[TaskContext.get().partitionId()]
+        # A task may read several stored partitions (after a coalesce or union), each in order.
+        following = dict(offsets)
         for pdf in batches:
-            pdf[name] = np.arange(start + 1, start + 1 + len(pdf), dtype=np.int32)
-            start += len(pdf)
+            places = pdf.pop(part).to_numpy()
+            ranks = np.empty(len(pdf), np.int32)
+            for p in np.unique(places):
+                own = np.flatnonzero(places == p)
+                ranks[own] = np.arange(following[p] + 1, following[p] + 1 + len(own))
+                following[p] += len(own)
+            pdf[name] = ranks
             yield pdf
 
-    schema = StructType([*ordered.schema.fields, StructField(name, IntegerType(), False)])
+    schema = StructType([*df.schema.fields, StructField(name, IntegerType(), False)])
     return ordered.mapInPandas(number, schema)

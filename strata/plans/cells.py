@@ -298,7 +298,7 @@ def cells_table_ddl(spark: SparkSession, folder: str) -> DataFrame:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {ns}.{table} ({schema}) USING parquet "
                   f"PARTITIONED BY (family) LOCATION '{base}/{table}' TBLPROPERTIES ({', '.join(props)})")
     spark.sql(f"DROP TABLE IF EXISTS {ns}.scratch")
-    tables = [r.tableName for r in spark.sql(f"SHOW TABLES IN {ns}").collect()]
+    tables = [r.tableName for r in spark.sql(f"SHOW TABLES IN {ns}").where("NOT isTemporary").collect()]
     rows = []
     for t in tables:
         for r in spark.sql(f"SHOW TBLPROPERTIES {ns}.{t}").collect():

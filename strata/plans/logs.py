@@ -16,7 +16,7 @@ LOG_TABLE = "app_log_lines"
 
 
 def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return read_table(spark, folder, LOG_TABLE, spread=True, columns=list(columns or ("line_id", "line")))
+    return read_table(spark, folder, LOG_TABLE, columns=list(columns or ("line_id", "line")))
 
 
 def _write_partitioned(df: DataFrame, path: str, column: str) -> None:

@@ -222,9 +222,6 @@ def flatten_stream(spark: SparkSession, folder: str, base: str, max_files: int |
     again with the same ``base`` resumes from the checkpoint.  The file sink commits each
     micro-batch together with its offsets, so no row is lost or written twice."""
     lines = stream_table(spark, folder, LOGS, max_files).select("line_id", "line")
-    # Spread each micro-batch's lines over the cores before the parse (the flattening has
-    # no early filters, so the parse stays after this shuffle).
-    lines = lines.repartition(spark.sparkContext.defaultParallelism)
     events = L.flatten_event_logs(lines).select(*FLAT_STREAM_COLUMNS)
     q = (events.writeStream.format("parquet").option("checkpointLocation", f"{base}/_checkpoint")
          .partitionBy("dt").trigger(availableNow=True).start(f"{base}/events"))
@@ -276,7 +273,7 @@ def topic_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and route the raw lines, then publish them to the two topics keyed by device."""
-    routed = L.ingest_route(read_table(spark, folder, LOGS, spread=True, columns=["line_id", "line"]))
+    routed = L.ingest_route(read_table(spark, folder, LOGS, columns=["line_id", "line"]))
     records = T.keyed_log_records(routed)
     base = new_location(spark, "topics")
     T.topic_write(records, path=f"{base}/topics")

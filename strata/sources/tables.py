@@ -4,32 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import shared_dir
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False,
-               columns: list[str] | None = None) -> DataFrame:
-    """Scan one table; column pruning and filters reach the Parquet reader.
-
-    With ``spread``, a table whose scan yields fewer tasks than the session has cores (a
-    small file written as one row group) is dealt round-robin over the cores and
-    checkpointed to the shared folder; the checkpoint keeps the optimizer from pushing the
-    caller's filters back into the single scan task, so CPU-heavy parsing runs in parallel.
-    A large table already yields many tasks and is left as it is.
-    """
+def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Scan one table; column pruning and filters reach the Parquet reader."""
     df = spark.read.parquet(table_path(folder, name))
-    if columns:
-        df = df.select(*columns)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            shared_dir(spark)
-            df = df.repartition(cores).checkpoint(eager=True)
-    return df
+    return df.select(*columns) if columns else df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a file or folder, as column ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """One row per line of a file or folder, as column ``line``; only line feeds end lines."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def text_write(lines: DataFrame, path: str, column: str = "line") -> None:
@@ -38,7 +38,7 @@ def stream_lines(spark: SparkSession, path: str | None = None, host: str | None
     if host is not None and port is not None:
         raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
     elif path is not None:
-        reader = spark.readStream.format("text")
+        reader = spark.readStream.format("text").option("lineSep", "\n")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         raw = reader.load(path)

@@ -7,7 +7,7 @@ is also how captured topic contents are replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.logs import is_start_line, split_keep_inner
@@ -30,12 +30,18 @@ def topic_stream(spark: SparkSession, topics: list[str], servers: str | None = N
     return stream_table(spark, folder, RECORD_TABLE, max_files).where(F.col("topic").isin(list(topics))).select(*RECORD_COLUMNS)
 
 
+def _string_member(text: Column, path: str) -> Column:
+    """A member of JSON text if it is a string, else NULL."""
+    member = F.try_variant_get(F.try_parse_json(text), path, "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", F.get_json_object(text, path))
+
+
 def keyed_log_records(routed: DataFrame, line_col: str = "line") -> DataFrame:
     """``(topic, key, value)`` for routed log lines; the key is the device id (``cm.mid`` of an
-    event line's body, ``mid`` of a start line) when the JSON holds one, else NULL."""
+    event line's body, ``mid`` of a start line) when that is a string, else NULL."""
     line = F.col(line_col)
     body = F.get(split_keep_inner(line, "|"), 1)
-    key = F.when(is_start_line(line), F.get_json_object(line, "$.mid")).otherwise(F.get_json_object(body, "$.cm.mid"))
+    key = F.when(is_start_line(line), _string_member(line, "$.mid")).otherwise(_string_member(body, "$.cm.mid"))
     return routed.select("topic", key.alias("key"), line.alias("value"))
 
 
@@ -54,11 +60,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("topic", "key", "value")
 
 
-def distinct_records(records: DataFrame, horizon: str = "7 days") -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """Drop redelivered copies of a record, identified by (topic, partition, offset).
 
-    A copy is an exact duplicate, append time included, so state only has to cover the
-    delivery horizon: keys are kept until the watermark (newest append time minus
-    ``horizon``) passes them, which bounds the state instead of remembering every offset.
+    No watermark limits how late a record may be: topic partitions are read at different
+    speeds, so a first-time record can be far older than the newest.  The state holds the
+    three key columns of every record.
     """
-    return records.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    return records.dropDuplicates(["topic", "partition", "offset"])

@@ -106,37 +106,40 @@ def test_rows_to_cells_round_trip(spark, folder):
     assert have == want
 
 
-def sample_table(spark):
-    """The seven-row user table used by the classic examples (values made up for the test)."""
+def orchard(spark):
+    """A small table of trees (made up for the test): every third has no note in family f2."""
     rows = []
-    names = {"0001": ("ann", 25, 18), "0002": ("bo", 1, 30), "0003": ("cy", 2, 32), "0004": ("di", 3, 35),
-             "0005": ("ed", 4, 28), "0006": ("flo", 5, 27), "0007": ("gé", 5, 28)}
-    for key, (name, uid, age) in names.items():
-        rows += [(key, "f1", "id", 1, uid.to_bytes(4, "big")), (key, "f1", "name", 1, name.encode()),
-                 (key, "f1", "age", 1, age.to_bytes(4, "big"))]
-        if key == "0001":
-            rows.append((key, "f1", "address", 1, b"north road"))
-        else:
-            rows += [(key, "f2", "sex", 1, b"m"), (key, "f2", "address", 1, b"east lane"),
-                     (key, "f2", "phone", 1, f"1380000{key}".encode()), (key, "f2", "say", 1, "你好".encode())]
+    for i in range(10):
+        key = f"t{i:02d}"
+        rows += [(key, "f1", "height", 1, (3 * i + 2).to_bytes(4, "big")), (key, "f1", "name", 1, f"tree {i % 4}".encode())]
+        if i % 3:
+            rows.append((key, "f2", "note", 1, b"pruned" if i % 2 else b"old graft"))
     return spark.createDataFrame(rows, "row_key string, family string, qualifier string, ts bigint, value binary")
 
 
-def test_sample_table_reads(spark):
-    cur = C.current_cells(sample_table(spark), 10)
-    assert cur.count() == 46
-    assert C.select_columns(cur.where("row_key = '0003'"), ["f1"], [("f2", "say")]).count() == 4
-    assert C.select_columns(C.key_range(cur, "0003", "0007"), ["f1"], [("f2", "phone")]).count() == 16
-    assert C.row_key_filter(cur, "less", "0003").count() == 11
-    assert C.family_contains(cur, "F2").count() == 24
-    assert C.qualifier_contains(cur, "name").count() == 7
-    assert C.value_contains(cur, "8").select("qualifier").distinct().collect()[0][0] == "phone"
-    assert C.value_contains(cur, "8").count() == 6
-    assert C.column_value_filter(cur, "f1", "name", "equal", b"cy").count() == 7
-    assert C.column_value_filter(cur, "f1", "name", "equal", b"cy", exclude_tested=True).count() == 6
-    assert C.column_value_filter(cur, "f2", "say", "equal", b"nobody says this").select("row_key").distinct().collect()[0][0] == "0001"
-    assert C.prefix_filter(cur, "0003").count() == 7
-    assert [C.page(cur, p, 2).count() for p in (1, 2, 4, 5)] == [11, 14, 7, 0]
+def test_small_table_reads(spark):
+    cur = C.current_cells(orchard(spark), 10)
+    notes = [i for i in range(10) if i % 3]
+    assert cur.count() == 20 + len(notes)
+    assert C.select_columns(cur.where("row_key = 't04'"), ["f1"], [("f2", "note")]).count() == 3
+    assert C.key_range(cur, "t02", "t05").count() == 6 + sum(2 <= i < 5 for i in notes)
+    assert C.row_key_filter(cur, "less", "t03").count() == 6 + sum(i < 3 for i in notes)
+    assert C.family_contains(cur, "F2").count() == len(notes)
+    assert C.qualifier_contains(cur, "name").count() == 10
+    assert C.value_contains(cur, "graft").count() == sum(i % 2 == 0 for i in notes)
+    named = [i for i in range(10) if i % 4 == 1]
+    want = 2 * len(named) + sum(i in notes for i in named)
+    assert C.column_value_filter(cur, "f1", "name", "equal", b"tree 1").count() == want
+    assert C.column_value_filter(cur, "f1", "name", "equal", b"tree 1", exclude_tested=True).count() == want - len(named)
+    assert C.prefix_filter(cur, "t0").count() == cur.count()
+    assert [C.page(cur, p, 4).select("row_key").distinct().count() for p in (1, 2, 3, 4)] == [4, 4, 2, 0]
+
+
+def test_table_rules_beside_a_temporary_view(spark, folder):
+    spark.range(1).createOrReplaceTempView("unrelated_view")
+    rows = cells.cells_table_ddl(spark, folder).collect()
+    assert {r["table"] for r in rows} == {"users"}
+    assert {r["rule"] for r in rows} == {"min_versions", "max_versions", "ttl_seconds"}
 
 
 def test_version_rules(spark):

@@ -235,7 +235,7 @@ def test_topic_publish_keys(spark, folder):
                 key = cm.get("mid") if isinstance(cm, dict) else None
         except ValueError:
             key = None
-        expected[("topic_start" if "start" in l else "topic_event", brute.as_text(key), l)] += 1
+        expected[("topic_start" if "start" in l else "topic_event", key if isinstance(key, str) else None, l)] += 1
     got = collections.Counter(tuple(r) for r in streams.topic_publish(spark, folder).collect())
     assert got == expected
 
