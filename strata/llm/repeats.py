@@ -12,6 +12,7 @@ documents have are sorted, together with the few bytes before that belong to the
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -212,7 +213,8 @@ def suffix_runs(texts: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
             sizes = np.array([[len(t), len(r[1])] for t, r in zip(tails, run)], np.uint8).T
             numbers = np.array([r[2:] for r in run], np.int64).T
             yield pa.record_batch([pa.array([b]), pa.array([0], pa.int32()), pa.array([bytes(shares) + sizes.tobytes()]),
-                                   pa.array([b"".join(tails) + b"".join(r[1] for r in run)]), pa.array([numbers.tobytes()])],
+                                   pa.array([zlib.compress(b"".join(tails) + b"".join(r[1] for r in run), 1)]),
+                                   pa.array([zlib.compress(numbers.tobytes(), 1)])],
                                   names=["part", "kind", "x", "y", "z"])
 
     return beside_texts(texts, shared, parts, sort, PACKED)
@@ -221,6 +223,7 @@ def suffix_runs(texts: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
 def decoded(x: bytes, y: bytes, z: bytes) -> Iterator[tuple[int, bytes, tuple]]:
     """The entries of a front-coded run."""
     shares, tails, lefts = np.frombuffer(x, np.uint8).reshape(3, -1).tolist()
+    y, z = zlib.decompress(y), zlib.decompress(z)
     at, left, before = 0, sum(tails), b""
     for share, tail, size, doc_id, start in zip(shares, tails, lefts, *np.frombuffer(z, np.int64).reshape(2, -1).tolist()):
         before = before[:share] + y[at:at + tail]
