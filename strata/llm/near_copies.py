@@ -98,9 +98,9 @@ def entries(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFrame:
                 needed = sizes - (PERCENT * sizes + 99) // 100 + 1
                 chosen = np.arange(len(grams)) - first[text] < needed[text]
                 grams, text = grams[chosen], text[chosen]
-                order = np.argsort(grams)
-                grams, text = grams[order], text[order]
                 block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+                order = np.argsort(block, kind="stable")  # a document's entries stay together, which compresses well
+                grams, text, block = grams[order], text[order], block[order]
                 cuts = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
                 marks = sizes.astype(np.uint64) << np.uint64(32) | digest >> np.uint64(32)  # tell sets apart
                 table = np.stack([np.array(ids, np.int64), marks.view(np.int64)], axis=1)
@@ -147,8 +147,11 @@ def plausible(pairs: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough; only their documents' sets are built."""
+    pairs = pairs.checkpoint()
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = full_sets(docs.join(named, "doc_id", "left_semi"))
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -194,10 +197,7 @@ def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     pairs = plausible(entered.where("doc_id != hub").select(
         F.col("doc_id").alias("a"), F.col("hub").alias("b"), F.col("n").alias("n_a"), F.col("hub_n").alias("n_b")))
-    path = new_location(spark, "sets")
-    full_sets(docs.join(entered.select("doc_id").distinct(), "doc_id", "left_semi")).write.parquet(path)
-    sets = spark.read.parquet(path)
-    links = links.union(similar(pairs, sets)).checkpoint()
+    links = links.union(similar(pairs, docs)).checkpoint()
     groups = connected_components(links)
 
     placed = entered.join(groups, F.col("doc_id") == F.col("id"), "left").select(
@@ -210,7 +210,7 @@ def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"),
         F.when(F.col("doc_id_a") < F.col("doc_id_b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
         F.when(F.col("doc_id_a") < F.col("doc_id_b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b")))
-    groups = connected_components(links.union(similar(pairs, sets)))
+    groups = connected_components(links.union(similar(pairs, docs)))
     return (rows.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
             .join(groups, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
