@@ -12,12 +12,30 @@ def json_string(text: Column) -> Column:
     return wrapped.substr(F.lit(2), F.length(wrapped) - 2)
 
 
-def member_json_text(raw: Column) -> Column:
-    """Exact JSON text of a member that was read with a STRING schema.
+def sole_objects(text: Column, fields: str) -> Column:
+    """``text`` read as a list of JSON objects with ``fields``.
 
-    Spark returns arrays, objects, numbers and literals as their JSON text but strings
-    without their quotes; anything that is not a container or literal is re-quoted.
+    A text that is one JSON object gives a list of one.  Text after the object gives NULL or a
+    longer list, where a plain parse would accept it.
     """
-    literal = raw.rlike(r"\A(?:-?[0-9][0-9.eE+-]*|true|false)\z")
-    container = raw.startswith("[") | raw.startswith("{")
-    return F.when(raw.isNull(), F.lit(None)).when(container | literal, raw).otherwise(json_string(raw))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>")
+
+
+def member_json_text(document: Column, name: str, raw: Column) -> Column:
+    """JSON text of the member ``name`` of ``document``, which was read as the STRING ``raw``.
+
+    Spark reads everything but strings as its JSON text; strings get their quotes back.  Only
+    documents in which the member may be a string are parsed for its type.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(document), f"$.{name}", "variant"))
+    possible = document.rlike(rf'"{name}"\s*:\s*"|\\u00')
+    return F.when(possible & (kind == "STRING"), json_string(raw)).otherwise(raw)
+
+
+def object_elements(document: Column, path: str, items: Column) -> Column:
+    """``items``, the array at ``path`` read as strings, with NULL for JSON strings that look like objects."""
+    elements = F.try_variant_get(F.try_parse_json(document), path, "array<variant>")
+    kinds = F.transform(elements, lambda e: F.schema_of_variant(e))
+    typed = F.zip_with(items, kinds, lambda item, kind: F.when(kind.startswith("OBJECT"), item))
+    possible = document.contains('"{') | document.contains("\\u00")
+    return F.when(possible, F.coalesce(typed, items)).otherwise(items)

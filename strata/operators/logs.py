@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json import json_string, member_json_text
+from strata.functions.json import json_string, member_json_text, object_elements, sole_objects
 from strata.functions.text import ascii_digits, brace_wrapped, split_keep_inner, utc_date_of_millis
 
 # The 17 common fields every log line carries, in their usual order.
@@ -95,12 +95,12 @@ def extract_base_fields(lines: DataFrame, keys: list[str] = COMMON_FIELDS, line_
     a ``cm`` object are dropped."""
     keys = [k.strip() for k in keys]
     bodies = event_bodies(lines, line_col)
-    parsed = bodies.withColumn("_j", F.from_json("body", "cm map<string,string>, et string"))
-    parsed = parsed.where(F.col("_j.cm").isNotNull())
-    cm = F.col("_j.cm")
+    parsed = bodies.withColumn("_j", sole_objects(F.col("body"), "cm: map<string,string>, et: string"))
+    cm = F.get("_j", F.lit(0))["cm"]
+    parsed = parsed.where((F.size("_j") == 1) & cm.isNotNull())
     out = [F.col(c) for c in lines.columns if c != line_col]
     out += [F.coalesce(cm.getItem(k), F.lit("")).alias(k) for k in keys]
-    out += [member_json_text(F.col("_j.et")).alias("et"), F.col("server_time")]
+    out += [member_json_text(F.col("body"), "et", F.get("_j", F.lit(0))["et"]).alias("et"), F.col("server_time")]
     return parsed.select(*out)
 
 
@@ -108,7 +108,7 @@ def explode_events(df: DataFrame, column: str = "et") -> DataFrame:
     """One row per element of the JSON array in ``column`` that is an object with a non-null
     ``en``; other elements are skipped alone (positions still count).  Adds ``pos``,
     ``event_name`` and ``event_json``; the array column itself is dropped."""
-    elems = F.from_json(F.col(column), "array<string>")
+    elems = object_elements(F.col(column), "$", F.from_json(F.col(column), "array<string>"))
     keep = [c for c in df.columns if c != column]
     exploded = df.select(*keep, F.posexplode(elems).alias("pos", "event_json"))
     ev = F.from_json("event_json", "en string")
@@ -137,14 +137,15 @@ def flatten_event_logs(lines: DataFrame, line_col: str = "line", keep: list[str]
     parsed = lines.select(
         *keep,
         F.when(valid, F.get(parts, 0).cast("bigint")).alias("server_time"),
-        F.from_json(F.when(valid, F.get(parts, 1)), "cm map<string,string>, et array<string>").alias("_j"),
+        F.when(valid, F.get(parts, 1)).alias("_body"),
+        sole_objects(F.when(valid, F.get(parts, 1)), "cm: map<string,string>, et: array<string>").alias("_j"),
     )
-    cm = F.col("_j.cm")
+    cm, et = (F.get("_j", F.lit(0))[name] for name in ("cm", "et"))
     exploded = parsed.select(
         *keep,
         "server_time",
         *[F.coalesce(cm.getItem(k), F.lit("")).alias(k) for k in COMMON_FIELDS],
-        F.posexplode(F.when(cm.isNotNull(), F.col("_j.et"))).alias("pos", "_e"),
+        F.posexplode(F.when((F.size("_j") == 1) & cm.isNotNull(), object_elements(F.col("_body"), "$.et", et))).alias("pos", "_e"),
     )
     ev = F.from_json("_e", "ett string, en string, kv string")
     events = exploded.withColumn("_ev", ev).where(F.col("_e").startswith("{") & F.col("_ev.en").isNotNull())
@@ -157,7 +158,7 @@ def flatten_event_logs(lines: DataFrame, line_col: str = "line", keep: list[str]
         *COMMON_FIELDS,
         F.col("_ev.en").alias("event_name"),
         F.when(ascii_digits(ett), ett.try_cast("bigint")).alias("event_time"),
-        F.col("_ev.kv").alias("kv"),
+        member_json_text(F.col("_e"), "kv", F.col("_ev.kv")).alias("kv"),
     )
 
 
@@ -165,11 +166,11 @@ def start_log_table(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Kept start lines that are JSON objects, as the 24 text fields (NULL when absent)."""
     fields = COMMON_FIELDS + START_FIELDS
     line = F.col(line_col)
-    kept = clean_logs(lines, line_col).where(is_start_line(line) & F.json_object_keys(line).isNotNull())
-    schema = ", ".join(f"`{f}` string" for f in fields)
+    kept = clean_logs(lines, line_col).where(is_start_line(line))
+    schema = ", ".join(f"`{f}`: string" for f in fields)
     keep = [c for c in lines.columns if c != line_col]
-    parsed = kept.select(*keep, F.from_json(line, schema).alias("_s"))
-    return parsed.select(*keep, *[F.col(f"_s.`{f}`").alias(f) for f in fields])
+    parsed = kept.select(*keep, sole_objects(line, schema).alias("_s")).where(F.size("_s") == 1)
+    return parsed.select(*keep, *[F.get("_s", F.lit(0))[f].alias(f) for f in fields])
 
 
 def pack_event_logs(events: DataFrame, key: str = "line_id") -> DataFrame:
