@@ -50,7 +50,7 @@ def partition_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     words = word_count(spark, folder).select("word")
     routed = words.select("word", F.char_length("word").cast("int").alias("len"), W.length_rule(F.col("word")).cast("int").alias("part"))
     path = new_location(spark, "word-parts")
-    routed.repartitionById(3, F.col("part")).write.partitionBy("part").parquet(path)
+    routed.write.partitionBy("part").parquet(path)
     return spark.read.parquet(path).select("word", "len", F.col("part").cast("int"))
 
 
