@@ -10,7 +10,8 @@ worked out:
 * Equal sets are one row.
 * Shared entries are counted per pair, and pairs that can't reach the overlap that their
   sizes call for are dropped.  The rest are compared in full.
-* Documents are first compared with one document per column.  After that only columns
+* Documents are first compared with one document per column, the same one in as many columns
+  as possible, and then with one drawn for each column by itself.  After that only columns
   that still join different groups are multiplied out.  Large groups of copies so take a few
   comparisons a document, and no link between groups is lost.
 """
@@ -170,6 +171,30 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, grams array<long>")
 
 
+def open_columns(entered: DataFrame, links: DataFrame) -> DataFrame:
+    """(gram, doc_id, n, component): entries of columns whose documents aren't yet in one group."""
+    groups = connected_components(links)
+    placed = entered.join(groups, F.col("doc_id") == F.col("id"), "left").select(
+        "gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    column = Window.partitionBy("gram")
+    return (placed.withColumn("low", F.min("component").over(column)).withColumn("high", F.max("component").over(column))
+            .where("low < high").drop("low", "high"))
+
+
+def drawn_pairs(columns: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of each document and one drawn from each of its columns, where
+    their groups differ and their sizes allow a link.
+
+    Edited copies that differ too much from one member of their group are near others, and
+    different columns draw different members.
+    """
+    draw = F.struct(F.xxhash64("gram", "doc_id"), "doc_id", "n", "component")
+    drawn = columns.withColumn("other", F.min(draw).over(Window.partitionBy("gram")))
+    return (drawn.where("component != other.component")
+            .where(f"100 * least(n, other.n) >= {PERCENT} * greatest(n, other.n)")
+            .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct())
+
+
 def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): one row per document of ``docs`` (doc_id, text).
 
@@ -198,13 +223,9 @@ def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     pairs = plausible(entered.where("doc_id != hub").select(
         F.col("doc_id").alias("a"), F.col("hub").alias("b"), F.col("n").alias("n_a"), F.col("hub_n").alias("n_b")))
     links = links.union(similar(pairs, docs)).checkpoint()
-    groups = connected_components(links)
+    links = links.union(similar(drawn_pairs(open_columns(entered, links)), docs)).checkpoint()
 
-    placed = entered.join(groups, F.col("doc_id") == F.col("id"), "left").select(
-        "gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
-    column = Window.partitionBy("gram")
-    rest = (placed.withColumn("low", F.min("component").over(column)).withColumn("high", F.max("component").over(column))
-            .where("low < high"))
+    rest = open_columns(entered, links)
     a, b = (rest.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "component")]) for side in "ab")
     pairs = plausible(a.join(b, "gram").where("component_a < component_b").select(
         F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"),
