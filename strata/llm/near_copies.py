@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -139,13 +139,17 @@ def entries(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFrame:
     return packed.repartition(blocks, "block").mapInArrow(multiply, "gram long, doc_id long, n long, hub long, hub_n long")
 
 
-def plausible(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) whose shared entries allow the overlap that their sizes ask for."""
+def within_reach() -> Column:
+    """Whether the ``shared`` entries of a pair allow the overlap that its sizes ask for."""
     left = lambda n: F.ceil(F.col(n) * PERCENT / 100) - 1  # n-grams that weren't entered
+    return (F.col("shared") + F.greatest(left("n_a"), left("n_b"))) * (100 + PERCENT) >= PERCENT * (F.col("n_a") + F.col("n_b"))
+
+
+def plausible(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), given once per shared entry, that have enough of them."""
     return (pairs.where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
             .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
-            .where((F.col("shared") + F.greatest(left("n_a"), left("n_b"))) * (100 + PERCENT) >= PERCENT * (F.col("n_a") + F.col("n_b")))
-            .select("a", "b"))
+            .where(within_reach()).select("a", "b"))
 
 
 def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -182,17 +186,23 @@ def open_columns(entered: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def drawn_pairs(columns: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of each document and one drawn from each of its columns, where
-    their groups differ and their sizes allow a link.
+    """Distinct pairs (a, b) of each document and one drawn from each of its open columns, where
+    their groups differ and their shared entries are enough.
 
     Edited copies that differ too much from one member of their group are near others, and
     different columns draw different members.
     """
+    columns = columns.checkpoint()
     draw = F.struct(F.xxhash64("gram", "doc_id"), "doc_id", "n", "component")
-    drawn = columns.withColumn("other", F.min(draw).over(Window.partitionBy("gram")))
-    return (drawn.where("component != other.component")
-            .where(f"100 * least(n, other.n) >= {PERCENT} * greatest(n, other.n)")
-            .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct())
+    pairs = (columns.withColumn("other", F.min(draw).over(Window.partitionBy("gram")))
+             .where("component != other.component")
+             .where(f"100 * least(n, other.n) >= {PERCENT} * greatest(n, other.n)")
+             .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct())
+    # Documents of different groups share entries in open columns only.
+    lists = columns.groupBy("doc_id").agg(F.first("n").alias("n"), F.collect_set("gram").alias("grams"))
+    for side in "ab":
+        pairs = pairs.join(lists.select(*[F.col(c).alias(f"{c}_{side}") for c in ("n", "grams")], F.col("doc_id").alias(side)), side)
+    return pairs.withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b"))).where(within_reach()).select("a", "b")
 
 
 def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
