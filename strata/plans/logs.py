@@ -20,9 +20,9 @@ def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def _write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write one folder per value of ``column``; sorting within each task keeps one file open
-    per task at a time."""
-    df.sortWithinPartitions(column).write.mode("errorifexists").partitionBy(column).parquet(path)
+    """Write one folder per value of ``column``; each value's rows are gathered into files of a
+    good size, and large values split."""
+    df.hint("rebalance", column).sortWithinPartitions(column).write.mode("errorifexists").partitionBy(column).parquet(path)
 
 
 def clean_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,14 +152,11 @@ def log_archive_by_day(spark: SparkSession, folder: str, today: str = "2026-04-0
     """Archive raw lines as text, one folder per arrival day, keeping the last ``keep_days`` days.
 
     Lines older than the window are never written, so the archive holds exactly the window;
-    a run writes a fresh archive and older archives age out with their folders.
+    each run writes a fresh archive and returns the lines that it holds.
     """
     lines = _lines(spark, folder, "line_id", "received_at", "line")
     first_day = F.date_sub(F.lit(today).cast("date"), keep_days - 1)
     kept = lines.withColumn("dt", utc_date_of_timestamp("received_at")).where(F.col("dt") >= first_day)
     path = new_location(spark, "archive")
-    # Text output keeps the line exactly; the line id travels in a sidecar Parquet copy so the
-    # archive can be audited against the source.
-    partitioned_text_write(kept, path + "/text", "dt")
-    kept.select("line_id", "dt", "line").write.partitionBy("dt").parquet(path + "/index")
-    return spark.read.parquet(path + "/index").select("line_id", "dt", "line")
+    partitioned_text_write(kept, path, "dt")
+    return kept.select("line_id", "dt", "line")

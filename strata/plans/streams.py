@@ -8,8 +8,6 @@ checkpoint resumes where it stopped.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,27 +168,29 @@ def stream_to_parquet(spark: SparkSession, folder: str, seconds: int = 5) -> Dat
     return _stream_to_parquet(spark, folder, new_location(spark, "to-parquet"), seconds)
 
 
-def jdbc_upsert_writer(url: str, table: str, keys: list[str], rows_per_commit: int = 500):
-    """A ``foreachBatch`` function that replaces the batch's keys in a database table: the
-    batch goes to a staging table in commits of about ``rows_per_commit`` rows, then one
-    database transaction deletes the old rows of those keys and inserts the new ones."""
+def jdbc_upsert_writer(url: str, table: str, keys: list[str], rows_per_commit: int = 500, connections: int = 8):
+    """A ``foreachBatch`` function that replaces the batch's keys in a database table.
+
+    The batch is written once, to a staging table, over a few ``connections``.  From there the
+    database takes chunks of about ``rows_per_commit`` rows: one transaction each deletes the old
+    rows of the chunk's keys and inserts the new ones, so a batch that is repeated after a
+    failure leaves its rows once."""
     stage = f"{table}_stage"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        n = batch.count()
-        if n == 0:
-            return
-        parts = max(1, math.ceil(n / rows_per_commit))
-        J.jdbc_write(batch.repartition(parts), url, stage, "overwrite", batch_size=rows_per_commit,
-                     column_types="word VARCHAR(32672)")
-        cond = " AND ".join(f'{table}."{k}" = s."{k}"' for k in keys)
-        J.execute(batch.sparkSession, url, [
-            f"CREATE TABLE {table} AS SELECT * FROM {stage} WITH NO DATA",
-        ], ignore_errors=True)
-        J.execute(batch.sparkSession, url, [
-            f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {cond})",
-            f"INSERT INTO {table} SELECT * FROM {stage}",
-        ])
+        spark = batch.sparkSession
+        numbered = batch.repartition(connections).withColumn(
+            "chunk", F.expr(f"monotonically_increasing_id() div {rows_per_commit}"))
+        J.jdbc_write(numbered, url, stage, "overwrite", batch_size=rows_per_commit, column_types="word VARCHAR(32672)")
+        columns = ", ".join(f'"{c}"' for c in batch.columns)
+        J.execute(spark, url, [f"CREATE TABLE {table} AS SELECT {columns} FROM {stage} WITH NO DATA"], ignore_errors=True)
+        J.execute(spark, url, [f'CREATE INDEX {stage}_chunk ON {stage} ("chunk")'])
+        same = " AND ".join(f'{table}."{k}" = s."{k}"' for k in keys)
+        for row in J.jdbc_query(spark, url, f'SELECT DISTINCT "chunk" FROM {stage}').collect():
+            J.execute(spark, url, [
+                f'DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE s."chunk" = {row.chunk} AND {same})',
+                f'INSERT INTO {table} ({columns}) SELECT {columns} FROM {stage} WHERE "chunk" = {row.chunk}',
+            ])
 
     return write
 
@@ -206,7 +206,7 @@ def stream_to_jdbc(spark: SparkSession, folder: str, seconds: int = 5, url: str
         (F.unix_millis("window_start") + seconds * 1000).alias("ts"), "word", F.col("count").cast("int").alias("count")
     )
     _start(rows, f"{base}/_checkpoint", jdbc_upsert_writer(url, "wordcount", ["ts", "word"]))
-    return J.jdbc_scan(spark, url, "wordcount")
+    return J.jdbc_scan(spark, url, "wordcount", partition_column="ts")
 
 
 # ---------------------------------------------------------------- log streams

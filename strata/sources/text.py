@@ -24,9 +24,9 @@ def sharded_text_write(lines: DataFrame, path: str, shards: int, column: str = "
 
 
 def partitioned_text_write(lines: DataFrame, path: str, by: str, column: str = "line") -> None:
-    """Write lines as text in one folder per value of ``by`` (e.g. ``dt=2026-03-01``);
-    sorting within each task keeps one file open per task at a time."""
-    (lines.select(by, F.col(column).alias("value")).sortWithinPartitions(by)
+    """Write lines as text in one folder per value of ``by`` (e.g. ``dt=2026-03-01``); each
+    value's lines are gathered into files of a good size, and large ones split."""
+    (lines.select(by, F.col(column).alias("value")).hint("rebalance", by).sortWithinPartitions(by)
      .write.partitionBy(by).text(path))
 
 
