@@ -3,8 +3,8 @@
 A neighbour graph is started by comparing vectors near the same pivots, then refined as in
 NN-descent: neighbours of neighbours are compared, and each vector keeps its best.  Lists that
 fill up with links are too short to count them, so they are enlarged to the vector's whole
-group, compared block by block.  An audit compares some vectors with all others; while links
-between groups turn up, a round with new pivots follows.
+group, compared block by block.  An audit compares some vectors with all others; while too many
+links between groups turn up, a round with new pivots follows.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from strata.sources.tables import read_table
 
 FLOOR = 0.7  # weaker neighbours lead to no links
 BLOCK = 1024
+LARGE = 100  # the audit draws vectors of groups above this size apart
+DRAWN = 8192  # most vectors that one pass of the audit compares with all
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -139,23 +141,56 @@ def links_within(groups: DataFrame, threshold: float, parts: int) -> DataFrame:
 
 
 def missed_links(nodes: DataFrame, groups: DataFrame, threshold: float, queries: int, seed: int) -> tuple[DataFrame, float]:
-    """Links that join different groups, found by comparing some vectors with all, and the recall."""
-    some = nodes.orderBy(F.xxhash64("id", F.lit(seed))).limit(queries).select("id", "v").toPandas()
-    shared = nodes.sparkSession.sparkContext.broadcast((some["id"].to_numpy(), np.stack(some["v"].to_numpy())))
+    """Links that join different groups, found by comparing some vectors with all, and the recall.
+
+    Vectors of large groups are drawn apart from all others.  Of either sort, vectors are drawn
+    until ``queries`` with links are among them or none is left.  A vector's recall is the share
+    of its links that stay within its group; the result is the lower average of the two sorts.
+    """
+    spark = nodes.sparkSession
+    large = groups.groupBy("component").count().where(F.col("count") > LARGE).select("component", F.lit(True).alias("large"))
+    placed = (nodes.select("id", "v").join(groups.join(large, "component", "left"), "id", "left")
+              .select("id", "v", F.coalesce("component", "id").alias("component"), F.coalesce("large", F.lit(False)).alias("large"),
+                      F.xxhash64("id", F.lit(seed)).alias("draw")).checkpoint())
+    missed, reached = spark.createDataFrame([], "a long, b long"), 1.0
+    for sort in (False, True):
+        left, size, shares = placed.where(F.col("large") == sort), queries, []
+        while len(shares) < queries:
+            some = left.orderBy("draw").limit(min(size, DRAWN)).select("id", "component", "v", "draw").toPandas()
+            if some.empty:
+                break
+            found = compared_with_all(placed, some["id"].to_numpy(), some["component"].to_numpy(), np.stack(some["v"].to_numpy()), threshold)
+            counts = found.groupBy("b").agg(F.sum("links").alias("links"), F.count("a").alias("missed")).collect()
+            shares += [1 - r["missed"] / r["links"] for r in counts]
+            if any(r["missed"] for r in counts):
+                missed = missed.union(found.where("a IS NOT NULL").select("a", "b"))
+            left, size = left.where(F.col("draw") > int(some["draw"].max())), 2 * size
+        reached = min(reached, float(np.mean(shares)) if shares else 1.0)
+    return missed, reached
+
+
+def compared_with_all(placed: DataFrame, ids: np.ndarray, components: np.ndarray, vectors: np.ndarray, threshold: float) -> DataFrame:
+    """(a, b, links): links a-b of the given vectors b to other groups; rows without a count links of b."""
+    shared = placed.sparkSession.sparkContext.broadcast((ids, components, vectors))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = shared.value
+        ids, components, vectors = shared.value
+        total = np.zeros(len(ids), np.int64)
         for batch in batches:
-            if batch.num_rows:
-                x, y = np.nonzero(matrix(batch.column(1)) @ vectors.T >= threshold)
-                yield pa.record_batch([pa.array(batch.column(0).to_numpy()[x]), pa.array(ids[y])], names=["a", "b"])
-
-    found = nodes.select("id", "v").mapInArrow(search, "a long, b long").where("a != b")
-    for side in "ab":
-        found = found.join(groups.select(F.col("id").alias(side), F.col("component").alias(f"c_{side}")), side, "left")
-    found = found.withColumn("missed", F.coalesce("c_a", "a") != F.coalesce("c_b", "b")).checkpoint()
-    total, missed = found.agg(F.count("*"), F.count_if("missed")).first()
-    return found.where("missed").select("a", "b"), 1 - missed / max(1, total)
+            own, group, rows = batch.column(0).to_numpy(), batch.column(1).to_numpy(), matrix(batch.column(2))
+            for c in range(0, len(ids) if len(own) else 0, BLOCK):
+                x, y = np.nonzero(rows @ vectors[c:c + BLOCK].T >= threshold)
+                y += c
+                other = own[x] != ids[y]
+                x, y = x[other], y[other]
+                total += np.bincount(y, minlength=len(ids))
+                apart = group[x] != components[y]
+                yield pa.record_batch([pa.array(own[x[apart]]), pa.array(ids[y[apart]]), pa.array(np.zeros(apart.sum(), np.int64))],
+                                      names=["a", "b", "links"])
+        met = total > 0
+        yield pa.record_batch([pa.nulls(met.sum(), pa.int64()), pa.array(ids[met]), pa.array(total[met])], names=["a", "b", "links"])
+
+    return placed.select("id", "component", "v").mapInArrow(search, "a long, b long, links long").checkpoint()
 
 
 def group_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9, keep: int = 6,

@@ -127,6 +127,22 @@ def test_vectors_equal_brute_force(spark):
     assert all(got[i].component_id == i and got[i].n_links == 0 for i in range(len(rows), len(table)))
 
 
+def unit_vectors(spark, rows):
+    return spark.createDataFrame([(i, (v / np.linalg.norm(v)).tolist()) for i, v in enumerate(rows)], "id long, v array<double>")
+
+
+def test_missed_pairs_count_beside_a_large_group(spark):
+    rng = np.random.default_rng(4)
+    centre = rng.normal(size=32)
+    crowd = [centre + 0.05 * rng.normal(size=32) for _ in range(400)]
+    pairs = [v + 0.05 * rng.normal(size=32) for v in rng.normal(size=(20, 32)) for _ in range(2)]
+    nodes = unit_vectors(spark, [*crowd, *pairs, *rng.normal(size=(300, 32))]).checkpoint()
+    groups = spark.range(400).select("id", F.lit(0).cast("long").alias("component"))
+    missed, recall = near_vectors.missed_links(nodes, groups, 0.9, 50, 1)
+    assert recall == 0
+    assert {(min(r), max(r)) for r in missed.collect()} == {(i, i + 1) for i in range(400, 440, 2)}
+
+
 def test_class_model_counts_and_beats_single_words(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choice(["red", "big"]) + " " + rng.choice(["fox", "dog", "cow"]) for _ in range(30))) for i in range(60)]
