@@ -9,7 +9,7 @@ links between groups turn up, a round with new pivots follows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,50 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def by_blocks(groups: DataFrame, compare: Callable[..., Iterator[pa.RecordBatch]], schema: str, parts: int) -> DataFrame:
+    """What ``compare`` gives for the vectors of each group (component, blocks, id, n, v).
+
+    Groups are cut into ``blocks`` blocks and each pair of blocks is compared on its own, so a
+    large group is spread over many tasks.  ``compare`` takes the ids, copies and vectors of
+    one block and those of another, or None when the block is compared with itself.
+    """
+    placed = groups.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "n", "v")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        key = None
+
+        def compared() -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(held).combine_chunks()
+            own, ids, n = (rows.column(c).to_numpy() for c in ("own", "id", "n"))
+            vectors = matrix(rows.column("v").chunk(0))
+            first, second = ((ids[own == k], n[own == k], vectors[own == k]) for k in key[1:])
+            return compare(first, None if key[1] == key[2] else second)
+
+        for batch in batches:
+            marks = np.stack([batch.column(c).to_numpy() for c in range(3)], axis=1)
+            cuts = np.flatnonzero((marks[1:] != marks[:-1]).any(axis=1)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(marks)]):
+                if a < b:
+                    if key is not None and key != tuple(marks[a]):
+                        yield from compared()
+                        held = []
+                    key = tuple(marks[a])
+                    held.append(batch.slice(a, b - a))
+        if held:
+            yield from compared()
+
+    return (spread.repartition(parts, "component", "i", "j").sortWithinPartitions("component", "i", "j")
+            .mapInArrow(run, schema))
+
+
 def pivot_edges(nodes: DataFrame, pivots: np.ndarray, parts: int, keep: int, near: int = 3) -> DataFrame:
-    """(a, b, cosine): each vector's best neighbours among those near the same pivots."""
+    """(a, b, cosine): each vector's best neighbours among all those near the same pivots.
+
+    Of a crowded pivot, each vector keeps its best neighbours in every block.
+    """
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,30 +82,29 @@ def pivot_edges(nodes: DataFrame, pivots: np.ndarray, parts: int, keep: int, nea
                 count = min(near, len(shared.value))
                 best = np.argpartition(-(matrix(batch.column(1)) @ shared.value.T), count - 1, axis=1)[:, :count]
                 taken = batch.take(pa.array(np.repeat(np.arange(batch.num_rows), count)))
-                yield pa.record_batch([pa.array(best.ravel()), *taken.columns], names=["pivot", "id", "v"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivot, ids, rows = -1, np.empty(0, np.int64), np.empty((0, 0))
-        for batch in batches:
-            marks, new_ids, vectors = batch.column(0).to_numpy(), batch.column(1).to_numpy(), matrix(batch.column(2))
-            cuts = np.flatnonzero(np.diff(marks)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(marks)]):
-                if a == b:
-                    continue
-                if marks[a] != pivot:
-                    pivot, ids, rows = marks[a], new_ids[:0], vectors[:0]
-                for c in range(a, b, BLOCK):  # a crowded pivot is compared in overlapping runs
-                    ids = np.concatenate([ids[-BLOCK // 4:], new_ids[c:min(b, c + BLOCK)]])
-                    rows = np.concatenate([rows[-BLOCK // 4:], vectors[c:min(b, c + BLOCK)]])
-                    cosine = rows @ rows.T
-                    np.fill_diagonal(cosine, -1)
-                    best = np.argsort(-cosine, axis=1)[:, :keep]
-                    value = np.take_along_axis(cosine, best, axis=1)
-                    x, y = np.nonzero(value >= FLOOR)
-                    yield pa.record_batch([pa.array(ids[x]), pa.array(ids[best[x, y]]), pa.array(value[x, y])], names=["a", "b", "cosine"])
-
-    return (nodes.select("id", "v").mapInArrow(assign, "pivot long, id long, v array<double>")
-            .repartition(parts, "pivot").sortWithinPartitions("pivot").mapInArrow(compare, "a long, b long, cosine double"))
+                yield pa.record_batch([pa.array(best.ravel()), *taken.columns], names=["component", "id", "v"])
+
+    def best_of(ids: np.ndarray, others: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
+        count = min(keep, len(others))
+        best = np.argpartition(-cosine, count - 1, axis=1)[:, :count]
+        value = np.take_along_axis(cosine, best, axis=1)
+        x, y = np.nonzero(value >= FLOOR)
+        return pa.record_batch([pa.array(ids[x]), pa.array(others[best[x, y]]), pa.array(value[x, y])], names=["a", "b", "cosine"])
+
+    def compare(first: tuple, second: tuple | None) -> Iterator[pa.RecordBatch]:
+        ids, _, rows = first
+        others, _, columns = second or first
+        if len(ids) and len(others):
+            cosine = rows @ columns.T
+            if second is None:
+                np.fill_diagonal(cosine, -1)
+            else:
+                yield best_of(others, ids, cosine.T)
+            yield best_of(ids, others, cosine)
+
+    placed = nodes.select("id", "v").mapInArrow(assign, "component long, id long, v array<double>")
+    blocks = placed.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    return by_blocks(placed.join(F.broadcast(blocks), "component").withColumn("n", F.lit(1).cast("long")), compare, "a long, b long, cosine double", parts)
 
 
 def measured(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -99,45 +140,21 @@ def refined(edges: DataFrame, nodes: DataFrame, keep: int) -> DataFrame:
 def links_within(groups: DataFrame, threshold: float, parts: int) -> DataFrame:
     """(id, linked): copies of other vectors linked with each, counted over its whole group.
 
-    ``groups`` has component, id, n (copies) and v.  Groups are cut into blocks and each pair
-    of blocks is compared on its own, so a large group is spread over many tasks.
+    ``groups`` has component, id, n (copies) and v.
     """
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 0")
-    placed = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "n", "v")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        key = None
-
-        def compared() -> pa.RecordBatch:
-            rows = pa.Table.from_batches(held).combine_chunks()
-            own, ids, n = (rows.column(c).to_numpy() for c in ("own", "id", "n"))
-            vectors = matrix(rows.column("v").chunk(0))
-            first, second = own == key[1], own == key[2]
-            linked = vectors[first] @ vectors[second].T >= threshold
-            if key[1] == key[2]:
-                np.fill_diagonal(linked, False)
-                return pa.record_batch([pa.array(ids[first]), pa.array(linked @ n[first])], names=["id", "linked"])
-            return pa.record_batch([pa.array(np.concatenate([ids[first], ids[second]])),
-                                    pa.array(np.concatenate([linked @ n[second], linked.T @ n[first]]))], names=["id", "linked"])
 
-        for batch in batches:
-            marks = np.stack([batch.column(c).to_numpy() for c in range(3)], axis=1)
-            cuts = np.flatnonzero((marks[1:] != marks[:-1]).any(axis=1)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(marks)]):
-                if a < b:
-                    if key is not None and key != tuple(marks[a]):
-                        yield compared()
-                        held = []
-                    key = tuple(marks[a])
-                    held.append(batch.slice(a, b - a))
-        if held:
-            yield compared()
-
-    return (spread.repartition(parts, "component", "i", "j").sortWithinPartitions("component", "i", "j")
-            .mapInArrow(count, "id long, linked long").groupBy("id").agg(F.sum("linked").alias("linked")))
+    def count(first: tuple, second: tuple | None) -> Iterator[pa.RecordBatch]:
+        ids, n, rows = first
+        others, n_others, columns = second or first
+        linked = rows @ columns.T >= threshold
+        if second is None:
+            np.fill_diagonal(linked, False)
+        else:
+            yield pa.record_batch([pa.array(others), pa.array(linked.T @ n)], names=["id", "linked"])
+        yield pa.record_batch([pa.array(ids), pa.array(linked @ n_others)], names=["id", "linked"])
+
+    return by_blocks(groups.join(blocks, "component"), count, "id long, linked long", parts).groupBy("id").agg(F.sum("linked").alias("linked"))
 
 
 def missed_links(nodes: DataFrame, groups: DataFrame, threshold: float, queries: int, seed: int) -> tuple[DataFrame, float]:

@@ -143,6 +143,14 @@ def test_missed_pairs_count_beside_a_large_group(spark):
     assert {(min(r), max(r)) for r in missed.collect()} == {(i, i + 1) for i in range(400, 440, 2)}
 
 
+def test_crowded_pivot_compares_all_its_vectors(spark):
+    rng = np.random.default_rng(5)
+    one = rng.normal(size=(1500, 32))
+    nodes = unit_vectors(spark, [*one, *(one + 0.1 * rng.normal(size=one.shape))])
+    edges = near_vectors.pivot_edges(nodes, np.ones((1, 32)), 4, 6).where("cosine >= 0.9").collect()
+    assert {(r.a, r.b) for r in edges if r.a < r.b} == {(i, i + 1500) for i in range(1500)}
+
+
 def test_class_model_counts_and_beats_single_words(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choice(["red", "big"]) + " " + rng.choice(["fox", "dog", "cow"]) for _ in range(30))) for i in range(60)]
