@@ -211,12 +211,13 @@ def compared_with_all(placed: DataFrame, ids: np.ndarray, components: np.ndarray
 
 
 def group_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9, keep: int = 6,
-                  recall: float = 0.99, queries: int = 500) -> DataFrame:
+                  recall: float = 0.99, queries: int = 500, rounds: int = 20) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each vec_id of ``vectors`` (vec_id, embedding).
 
     Vectors that are null, zero, or hold null or non-finite components link with nothing, and
     so do those of another length than most.  Rows without an id are left out; rows that
-    repeat an id count as one vector, the greatest.
+    repeat an id count as one vector, the greatest.  Should ``rounds`` rounds not reach the
+    recall, the last audit compares all vectors, which finds every link between groups.
     """
     rows = (vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
             .groupBy("vec_id").agg(F.max("v").alias("v")))
@@ -238,7 +239,7 @@ def group_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.
     number = nodes.count()
     parts = 2 + number // 2000
     edges, groups, more = None, None, None
-    for seed in range(20):
+    for seed in range(rounds):
         pivots = np.stack([r["v"] for r in nodes.orderBy(F.xxhash64("id", F.lit(-1 - seed))).limit(1 + int(number ** 0.5)).select("v").collect()])
         new = pivot_edges(nodes, pivots, parts, keep).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "cosine").distinct()
         edges = refined((edges.union(new).distinct() if edges else new).checkpoint(), nodes, keep).checkpoint()
@@ -246,9 +247,14 @@ def group_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.
         more = links.union(more) if more else links
         groups = connected_components(more)
         missed, reached = missed_links(nodes, groups, threshold, queries, seed)
+        more = more.union(missed)
         if reached >= recall:
             break
+    if reached < recall:
+        missed, reached = missed_links(nodes, groups, threshold, number, rounds)
         more = more.union(missed)
+    if reached < 1:
+        groups = connected_components(more)
     members = groups.join(nodes.select("id", "n", "v"), "id")
     linked = links_within(members, threshold, parts)
     placed = nodes.select("id", "n", "raw").join(groups, "id", "left").join(linked, "id", "left")

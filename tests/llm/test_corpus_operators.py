@@ -151,6 +151,16 @@ def test_crowded_pivot_compares_all_its_vectors(spark):
     assert {(r.a, r.b) for r in edges if r.a < r.b} == {(i, i + 1500) for i in range(1500)}
 
 
+@pytest.mark.parametrize("recall", [0.0, 0.99])
+def test_links_found_by_the_audit_join_groups(spark, monkeypatch, recall):
+    none = spark.createDataFrame([], "a long, b long, cosine double")
+    monkeypatch.setattr(near_vectors, "pivot_edges", lambda *_: none)
+    one = np.random.default_rng(6).normal(size=(30, 16))
+    table = unit_vectors(spark, [*one, *(1.5 * one + 0.01)]).toDF("vec_id", "embedding")
+    got = near_vectors.group_vectors(spark, table, recall=recall, queries=100, rounds=1).collect()
+    assert {(r.vec_id, r.component_id, r.n_links) for r in got} == {(i, i % 30, 1) for i in range(60)}
+
+
 def test_class_model_counts_and_beats_single_words(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choice(["red", "big"]) + " " + rng.choice(["fox", "dog", "cow"]) for _ in range(30))) for i in range(60)]
