@@ -183,6 +183,14 @@ def test_private_data(spark):
     assert clean == {1: "é😀 [EMAIL], [PHONE], [IP], [CARD]", 2: None, 3: "256.1.1.1", 4: "[EMAIL][EMAIL]"}
 
 
+def test_values_of_credential_keywords(spark):
+    # The credentials are made up for the test.
+    table = {"my password: hunter2.": "my password: [SECRET].", "secret=correcthorse": "secret=[SECRET]",
+             '{"api_key": "two words", "n": 1}': '{"api_key": "[SECRET]", "n": 1}', "hockey: finland, the key to it": "hockey: finland, the key to it"}
+    got = private_data.redact(spark.createDataFrame([(t,) for t in table], "text string")).collect()
+    assert [r.text for r in got] == list(table.values())
+
+
 def test_leaks_are_found_after_edits(spark):
     rng = random.Random(6)
     items = [words(rng, 25) for _ in range(20)]
