@@ -191,6 +191,16 @@ def test_values_of_credential_keywords(spark):
     assert [r.text for r in got] == list(table.values())
 
 
+def test_keywords_count_where_examples_are_rare(spark):
+    # The tokens are made up for the test: one that the trees learn from, one that calibrates them.
+    values = spark.range(20).select(F.format_string("zebra%d", F.col("id") + 20417583).alias("value"))
+    rng = random.Random(9)
+    plain = " ".join("".join(rng.choice("abcdefgh") for _ in range(8)) for _ in range(1000))
+    for value in {r.half: r.value for r in values.withColumn("half", F.pmod(F.xxhash64("value"), F.lit(2))).collect()}.values():
+        table = spark.createDataFrame([(f"token {value} {plain}",)], "text string")
+        assert private_data.redact(table).first().text == f"token [SECRET] {plain}"
+
+
 def test_leaks_are_found_after_edits(spark):
     rng = random.Random(6)
     items = [words(rng, 25) for _ in range(20)]
