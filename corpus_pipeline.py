@@ -14,7 +14,7 @@ from strata.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without text or letters."""
+    """Drop documents in no recognisable language: those without text or known letters."""
     return languages.in_known_language(docs, languages.learn_languages(docs))
 
 

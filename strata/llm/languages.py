@@ -88,6 +88,12 @@ class LanguageModel:
             total = total + self.word_score(word)
         return np.append(total, len(words))
 
+    def known_score(self, token: str) -> np.ndarray:
+        """As ``token_score``, but only words with a letter seen in training are numbered."""
+        total = self.token_score(token)
+        total[-1] = sum(any(c in self.rows[1] for c in word) for word in LETTERS.findall(token))
+        return total
+
 
 def predicted(texts: list[str | None], model: LanguageModel, rows: TokenRows) -> tuple[list[str], list[float]]:
     """Language of each text and its probability."""
@@ -124,11 +130,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text has a predicted language, unchanged."""
+    """The rows of ``docs`` whose text has a predicted language, unchanged.
+
+    A text in which the model knows no word and no n-gram is in none of its languages.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = TokenRows(shared.value.token_score, len(shared.value.langs) + 1)
+        rows = TokenRows(shared.value.known_score, len(shared.value.langs) + 1)
         for batch in batches:
             langs, _ = predicted(batch.column("text").to_pylist(), shared.value, rows)
             yield batch.filter(pa.array([lang != UNKNOWN for lang in langs], pa.bool_()))

@@ -243,6 +243,13 @@ def test_classifiers_on_held_out_texts(spark):
     assert min(scores[i] for i in range(0, 400, 12)) > max(scores[i] for i in range(3, 400, 12))
 
 
+def test_unknown_alphabets_are_in_no_known_language(spark):
+    model = languages.LanguageModel([("aa", "lumo", 5), ("bb", "dorf", 5)])
+    table = spark.createDataFrame([(1, "lumo"), (2, "каша мало"), (3, "каша dorf"), (4, "123"), (5, "fold")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in languages.in_known_language(table, model).collect()) == [1, 3, 5]
+    assert {r.doc_id for r in languages.predict_languages(table, model).where("lang_pred = 'und'").collect()} == {4}
+
+
 def test_empty_tables(spark, tokenizer_file):
     none = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(spark, none, tokenizer_file).count() == 0
