@@ -1,8 +1,8 @@
 """Token ids in Arrow files of equal-length sequences, open to random access.
 
 A file holds record batches of BATCH sequences.  A sequence is a fixed-size list of ids with a
-fixed-size list that masks its padding, so any sequence lies at a place that its number alone
-tells, and a memory-mapped file gives it as an array without a copy.  Documents follow each
+fixed-size list of bits that masks its padding, so any sequence lies at a place that its number
+alone tells, and a memory-mapped file gives both without a copy.  Documents follow each
 other without gaps; only a file's last sequence is padded.
 
 The index, a Spark table, names each document's file and place.  It is written when a task
@@ -11,48 +11,64 @@ succeeds, so files that a lost or repeated task leaves behind belong to no docum
 
 from __future__ import annotations
 
+import functools
 import os
-import re
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.tokenizing import byte_ranks
 from strata.session import new_location
 from strata.sources.tables import read_table
 
 BATCH = 256
 FILE_TOKENS = 1 << 26
 
+#: How these vocabularies split a text, besides white space, before merging bytes.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+WORD_END = "</w>"
+
 
 class WordEncoder:
-    """Token ids of whole texts for vocabularies that drop white space.
+    """Token ids of whole texts for vocabularies that lower the case and drop white space.
 
-    In these no token crosses a space, so a text is encoded word by word, and a repeated word once.
+    Such a vocabulary marks the tokens that end a word.  No token holds a space, so a space after
+    each word serves as that mark, and the merges of byte-level BPE give the ids of a text at once.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 300_000):
+    def __init__(self, tokenizer_file: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        ranks = {token[:-len(WORD_END)] + b" " if token.endswith(WORD_END.encode()) and len(token) > len(WORD_END) else token: rank
+                 for token, rank in byte_ranks(tokenizer_file).items()}
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.coder = tiktoken.Encoding("word_bpe", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        words = re.split("[ \n]+", text)
-        ids = [self.known.get(word) for word in words]
-        if None in ids:
-            if len(self.known) > self.limit:
-                self.known.clear()
-            new = list({word for word in words if word not in self.known})
-            self.known.update((word, np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()) for word in new)
-            ids = [self.known[word] for word in words]
-        return b"".join(ids)
+        if any(token in text for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")  # a sigma is lowered alike in all places
+        words = [word if word.isalpha() else " ".join(PIECES.findall(word)) for word in text.lower().replace("\n", " ").split(" ")]
+        line = " ".join(filter(None, words))
+        return self.coder.encode_to_numpy(line + " ", disallowed_special=()).astype(self.dtype).tobytes() if line else b""
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share."""
+    return WordEncoder(tokenizer_file)
 
 
 class SequenceWriter:
@@ -62,7 +78,7 @@ class SequenceWriter:
         system, path = fs.FileSystem.from_uri(uri)
         system.create_dir(path.rpartition("/")[0], recursive=True)
         self.length, self.dtype, self.held, self.written = length, dtype, bytearray(), 0
-        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(dtype), length), "mask": pa.list_(pa.uint8(), length)})
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(dtype), length), "mask": pa.list_(pa.bool_(), length)})
         self.stream = system.open_output_stream(path)
         self.file = pa.ipc.new_file(self.stream, self.schema)
 
@@ -78,7 +94,7 @@ class SequenceWriter:
         tokens = np.frombuffer(ids, self.dtype)
         padded = np.zeros(-(-len(tokens) // self.length) * self.length, self.dtype)
         padded[:len(tokens)] = tokens
-        mask = (np.arange(len(padded)) < len(tokens)).astype(np.uint8)
+        mask = np.arange(len(padded)) < len(tokens)
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(values), self.length) for values in (padded, mask)]
         self.file.write_batch(pa.record_batch(lists, schema=self.schema))
 
@@ -102,21 +118,18 @@ class SequenceFile:
         last = self.file.num_record_batches - 1
         return last * BATCH + self.file.get_batch(last).num_rows if last >= 0 else 0
 
-    def _values(self, name: str, batch: int) -> np.ndarray:
-        return self.file.get_batch(batch).column(name).values.to_numpy()
-
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and the mask (1 token, 0 padding) of a sequence."""
+    def sequence(self, number: int) -> tuple[pa.Array, pa.Array]:
+        """The ids and the mask (false: padding) of a sequence, as views of the file."""
         batch, row = divmod(number, BATCH)
-        part = slice(row * self.length, (row + 1) * self.length)
-        return self._values("ids", batch)[part], self._values("mask", batch)[part]
+        ids, mask = self.file.get_batch(batch).columns
+        return ids.values.slice(row * self.length, self.length), mask.values.slice(row * self.length, self.length)
 
     def tokens(self, start: int, count: int) -> Iterator[np.ndarray]:
         """``count`` ids from the file's token ``start`` on, in one array for each batch that holds some."""
         size = BATCH * self.length
         while count > 0:
             batch, at = divmod(start, size)
-            part = self._values("ids", batch)[at:at + count]
+            part = self.file.get_batch(batch).column(0).values.slice(at, count).to_numpy()
             yield part
             start, count = start + len(part), count - len(part)
 
@@ -134,7 +147,7 @@ def write_sequences(spark: SparkSession, docs: DataFrame, tokenizer_file: str, f
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, number, writer, encoder = TaskContext.get().partitionId(), 0, None, WordEncoder(tokenizer_file)
+        part, number, writer, encoder = TaskContext.get().partitionId(), 0, None, word_encoder(tokenizer_file)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             rows = []

@@ -19,8 +19,8 @@ def word_file():
 
 
 def test_words_encode_as_whole_texts_do(word_file):
-    plain, fast, rng = Tokenizer.from_file(word_file), WordEncoder(word_file, limit=50), random.Random(1)
-    parts = [*" \n\t\r\xa0\x1cAbéΣσé.'1", "'S", "'ll", "<|endoftext|>"]
+    plain, fast, rng = Tokenizer.from_file(word_file), WordEncoder(word_file), random.Random(1)
+    parts = [*" \n\t\r\xa0\x1c\x1f\x85\x00Abe\u0301\u03a3\u03c3\u00e9.'1\u00bd\u4e2d", "\u0130", "'S", "'ll", "<|endoftext|>", "</w>", "lumotavi"]
     for text in ["".join(rng.choice(parts) for _ in range(rng.randrange(14))) for _ in range(3000)]:
         assert np.frombuffer(fast.encode(text), fast.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
@@ -45,9 +45,9 @@ def test_documents_come_back_from_their_files(spark, word_file, tmp_path):
         file = SequenceFile(str(tmp_path / name))
         for number in range(len(file)):
             sequence, mask = file.sequence(number)
-            assert len(sequence) == len(mask) == 32 and not sequence.flags.owndata
-            assert mask.all() or number == len(file) - 1
-            stored += sequence[mask == 1].tolist()
+            assert len(sequence) == len(mask) == 32 and not sequence.to_numpy(zero_copy_only=True).flags.owndata
+            assert mask.false_count == 0 or number == len(file) - 1
+            stored += sequence.filter(mask).to_pylist()
     assert stored == ids
 
 
