@@ -23,11 +23,14 @@ from strata.session import shared_dir
 PUT, DELETE_FAMILY, DELETE_LATEST, DELETE_COLUMN = "put", "delete_family", "delete_latest", "delete_column"
 
 
+def _valid(edits: DataFrame) -> DataFrame:
+    """The edits without puts that lack a value or a qualifier, as every stored cell has both."""
+    return edits.where((F.col("op") != PUT) | (F.col("value").isNotNull() & F.col("qualifier").isNotNull()))
+
+
 def _ops(edits: DataFrame, op: str) -> DataFrame:
-    """Edits of one kind.  A put without a value is not a valid put (stored values are never
-    NULL) and is skipped."""
-    rows = edits.where(F.col("op") == op)
-    return rows.where(F.col("value").isNotNull()) if op == PUT else rows
+    """Valid edits of one kind."""
+    return _valid(edits).where(F.col("op") == op)
 
 
 def put(table: DataFrame, edits: DataFrame) -> DataFrame:
@@ -98,8 +101,7 @@ def apply_edits(table: DataFrame, edits: DataFrame) -> DataFrame:
     touch are replayed, each on its own with Spark's ``aggregate`` over that column's
     versions.  Untouched columns pass through without being grouped.
     """
-    e = edits.select("edit_id", "op", "row_key", "family", "qualifier", "ts", "value")
-    e = e.where((F.col("op") != PUT) | F.col("value").isNotNull())
+    e = _valid(edits.select("edit_id", "op", "row_key", "family", "qualifier", "ts", "value"))
     fam = e.where(F.col("op") == DELETE_FAMILY)
     targets = fam.select("row_key", "family").distinct()
     known = (table.select(*COLUMN_KEY).unionByName(e.where(F.col("op") == PUT).select(*COLUMN_KEY))

@@ -7,7 +7,7 @@ edits are set-at-a-time: they take the table and a DataFrame of changes and retu
 table.  Row keys compare as UTF-8 bytes, which is Spark's default string order; values
 compare as unsigned bytes, which is Spark's BINARY order.
 
-Order of operations on a read: merge duplicate versions, drop expired cells, apply the
+Order of operations on a read: drop expired cells, merge duplicate versions, apply the
 family version rules, choose versions, apply row filters, then cell filters.
 """
 
@@ -57,8 +57,8 @@ def expire(cells: DataFrame, now_ms: int) -> DataFrame:
 
 
 def live_versions(cells: DataFrame, now_ms: int) -> DataFrame:
-    """Merged versions that have not expired."""
-    return expire(merge_versions(cells), now_ms)
+    """Versions of the cells that have not expired; an expired copy hides none that lives on."""
+    return merge_versions(expire(cells, now_ms))
 
 
 def current_cells(cells: DataFrame, now_ms: int) -> DataFrame:

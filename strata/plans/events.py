@@ -47,7 +47,7 @@ def typed_event_tables(spark: SparkSession, folder: str, parallel_writes: int =
     base = new_location(spark, "typed")
     flat = flat_events(spark, folder).where(F.col("event_name").isin(*EVENT_KINDS))
     flat.write.partitionBy("event_name").parquet(f"{base}/_flat")
-    staged = spark.read.parquet(f"{base}/_flat")
+    staged = spark.read.schema(flat.schema).parquet(f"{base}/_flat")
 
     def write(kind: str) -> str:
         path = f"{base}/{kind}"

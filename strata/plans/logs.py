@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import ascii_digits, utc_date_of_millis, utc_date_of_timestamp
 from strata.operators import logs as L
+from strata.operators.event_table import EventTable, day_report
 from strata.session import new_location
 from strata.sources.tables import read_table
 from strata.sources.text import partitioned_text_write
@@ -19,10 +20,11 @@ def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, LOG_TABLE, columns=list(columns or ("line_id", "line")))
 
 
-def _write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write one folder per value of ``column``; each value's rows are gathered into files of a
-    good size, and large values split."""
+def _write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write one folder per value of ``column`` and read them; each value's rows are gathered into
+    files of a good size, and large values split."""
     df.hint("rebalance", column).sortWithinPartitions(column).write.mode("errorifexists").partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def clean_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +42,7 @@ def log_ingest_route(spark: SparkSession, folder: str) -> DataFrame:
     routed = L.ingest_route(_lines(spark, folder).select("line_id", "line")).select("line_id", "topic", "line")
     path = new_location(spark, "ingest")
     routed.write.partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select("line_id", "topic", "line")
+    return spark.read.schema(routed.schema).parquet(path).select("line_id", "topic", "line")
 
 
 def extract_base_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +67,22 @@ FLAT_COLUMNS = ["line_id", "pos", "server_time", "dt", *L.COMMON_FIELDS, "event_
 def event_log_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten raw event lines and write the event table partitioned by day."""
     path = new_location(spark, "events")
-    _write_partitioned(flat_events(spark, folder), path, "dt")
-    return spark.read.parquet(path).select(*FLAT_COLUMNS)
+    return _write_partitioned(flat_events(spark, folder), path, "dt").select(*FLAT_COLUMNS)
+
+
+# Lines that arrive from this instant on (2026-03-28T00:00:00Z) are the last load.
+LOAD_TIME = "2026-03-28 00:00:00+00:00"
+
+
+def event_table_daily_load(spark: SparkSession, folder: str, since: str = LOAD_TIME) -> DataFrame:
+    """Load the lines received from ``since`` on into the stored event table that holds those
+    before, and report on every day from the table."""
+    lines = _lines(spark, folder, "line_id", "received_at", "line")
+    new = F.col("received_at") >= F.lit(since).cast("timestamp")
+    table = EventTable(spark, new_location(spark, "event-table"))
+    table.load(lines.where(~new))
+    last = table.load(lines.where(new))
+    return day_report(table.events(), last)
 
 
 def start_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +97,7 @@ def start_log_table(spark: SparkSession, folder: str) -> DataFrame:
     rows = start_rows(spark, folder)
     rows = rows.withColumn("dt", F.when(ascii_digits("t", 1, 18), utc_date_of_millis(F.col("t").cast("bigint"))))
     path = new_location(spark, "starts")
-    _write_partitioned(rows, path, "dt")
-    return spark.read.parquet(path).select(*START_COLUMNS)
+    return _write_partitioned(rows, path, "dt").select(*START_COLUMNS)
 
 
 def daily_event_devices(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,13 +153,13 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day: kept event lines, those over an hour late, early ones and the largest delay."""
     lines = _lines(spark, folder, "line_id", "line", "received_at")
     ev = L.event_bodies(lines).select("received_at", "server_time")
-    delay = (F.unix_micros("received_at") - F.col("server_time") * 1000) / 1000
-    ev = ev.withColumn("_delay", F.floor(delay).cast("bigint")).withColumn("dt", utc_date_of_timestamp("received_at"))
+    ev = (ev.withColumn("_delay", F.unix_micros("received_at") - F.col("server_time") * 1000)
+          .withColumn("dt", utc_date_of_timestamp("received_at")))
     return ev.groupBy("dt").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("_delay") > 3_600_000, 1)).alias("late"),
+        F.count(F.when(F.col("_delay") > 3_600_000_000, 1)).alias("late"),
         F.count(F.when(F.col("_delay") < 0, 1)).alias("early"),
-        F.max("_delay").alias("max_delay_ms"),
+        F.floor(F.max("_delay") / 1000).alias("max_delay_ms"),
     )
 
 

@@ -226,7 +226,7 @@ def flatten_stream(spark: SparkSession, folder: str, base: str, max_files: int |
     q = (events.writeStream.format("parquet").option("checkpointLocation", f"{base}/_checkpoint")
          .partitionBy("dt").trigger(availableNow=True).start(f"{base}/events"))
     S.run_until_done(q)
-    return spark.read.parquet(f"{base}/events").select(*FLAT_STREAM_COLUMNS)
+    return spark.read.schema(events.schema).parquet(f"{base}/events")
 
 
 def stream_flatten_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,12 +290,12 @@ def consume_events(spark: SparkSession, folder: str, base: str, max_files: int |
     are dropped on (topic, partition, offset) within the delivery horizon."""
     records = T.topic_stream(spark, ["topic_event"], servers=servers, folder=folder, max_files=max_files)
     once = T.distinct_records(records)
-    events = L.flatten_event_logs(once.withColumnRenamed("value", "line"), keep=["partition", "offset"])
-    q = (events.select(*CONSUMED_COLUMNS).writeStream.format("parquet")
+    events = L.flatten_event_logs(once.withColumnRenamed("value", "line"), keep=["partition", "offset"]).select(*CONSUMED_COLUMNS)
+    q = (events.writeStream.format("parquet")
          .option("checkpointLocation", f"{base}/_checkpoint").partitionBy("dt")
          .trigger(availableNow=True).start(f"{base}/events"))
     S.run_until_done(q)
-    return spark.read.parquet(f"{base}/events").select(*CONSUMED_COLUMNS)
+    return spark.read.schema(events.schema).parquet(f"{base}/events")
 
 
 def topic_consume_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def partition_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     routed = words.select("word", F.char_length("word").cast("int").alias("len"), W.length_rule(F.col("word")).cast("int").alias("part"))
     path = new_location(spark, "word-parts")
     routed.write.partitionBy("part").parquet(path)
-    return spark.read.parquet(path).select("word", "len", F.col("part").cast("int"))
+    return spark.read.schema(routed.schema).parquet(path).select("word", "len", "part")
 
 
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,7 +169,7 @@ def apply_edits(table: dict, edits) -> dict:
     t = dict(table)
     for _eid, op, rk, fam, q, ts, value in sorted(edits, key=lambda e: e[0]):
         if op == "put":
-            if value is not None:
+            if value is not None and q is not None:
                 t[(rk, fam, q, ts)] = (bytes(value), None)
         elif op == "delete_family":
             for k in [k for k in t if k[0] == rk and k[1] == fam and k[3] <= ts]:

@@ -24,6 +24,21 @@ def _table(df):
     return {(r.row_key, r.family, r.qualifier, r.ts): (bytes(r.value), r.ttl_ms) for r in df.collect()}
 
 
+def test_an_expired_copy_hides_no_live_one(spark):
+    cell = ("r", "f1", "name", 100)
+    stored = spark.createDataFrame([(*cell, bytearray(b"z"), 5), (*cell, bytearray(b"a"), None)],
+                                   "row_key string, family string, qualifier string, ts long, value binary, ttl_ms long")
+    assert [bytes(r.value) for r in C.current_cells(stored, 1000).collect()] == [b"a"]
+
+
+def test_puts_without_a_qualifier_are_left_out(spark):
+    table = spark.createDataFrame([], "row_key string, family string, qualifier string, ts long, value binary, ttl_ms long")
+    edits = spark.createDataFrame([(1, "put", "r", "f1", None, 5, bytearray(b"x")), (2, "put", "r", "f1", "q", 5, bytearray(b""))],
+                                  "edit_id long, op string, row_key string, family string, qualifier string, ts long, value binary")
+    for edited in (E.put(table, edits), E.apply_edits(table, edits)):
+        assert [r.qualifier for r in edited.collect()] == ["q"]
+
+
 def test_delete_latest_replay(spark, folder):
     expected = brute.apply_edits(brute.merged_table(_cells(folder)), _edits(folder, "delete_latest"))
     got = cells.cells_delete_latest(spark, folder)
@@ -55,11 +70,9 @@ def _decode_text(b):
 
 
 def _current(folder):
-    merged = brute.merged_table(_cells(folder))
+    live = [c for c in _cells(folder) if c[5] is None or c[3] + c[5] >= cells.NOW_MS]
     cur = {}
-    for (rk, fam, q, ts), (value, ttl) in merged.items():
-        if ttl is not None and ts + ttl < cells.NOW_MS:
-            continue
+    for (rk, fam, q, ts), (value, _ttl) in brute.merged_table(live).items():
         if (rk, fam, q) not in cur or cur[(rk, fam, q)][0] < ts:
             cur[(rk, fam, q)] = (ts, value)
     return cur

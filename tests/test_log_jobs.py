@@ -8,7 +8,7 @@ import pytest
 
 import brute
 from strata.operators.events import EVENT_KINDS
-from strata.plans import events, logs, streams
+from strata.plans import events, logs, streams, words
 
 
 def raw_lines(folder):
@@ -310,3 +310,12 @@ def test_error_rate_by_version(spark, folder):
     for k, (n, errs, devs) in groups.items():
         assert got[k][:3] == (n, errs, len(devs))
         assert got[k][3] == pytest.approx(errs * 1000.0 / n)
+
+
+def test_jobs_on_tables_without_rows(spark, folder, tmp_path):
+    for table in ("app_log_lines", "topic_records", "word_lines"):
+        spark.read.parquet(f"{folder}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for job in (logs.event_log_flatten, logs.log_ingest_route, logs.start_log_table, logs.event_table_daily_load, words.partition_by_rule,
+                streams.stream_flatten_events, streams.topic_consume_events):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
+    assert {r.rows for r in events.typed_event_tables(spark, str(tmp_path)).collect()} == {0}
