@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.binary import bytes_to_int, bytes_to_text, int_to_bytes, text_to_bytes
+from strata.operators.ranking import row_numbers
 
 COLUMN_KEY = ["row_key", "family", "qualifier"]
 CELL_KEY = [*COLUMN_KEY, "ts"]
@@ -214,6 +215,21 @@ def page_of_table(cells: DataFrame, now_ms: int, page_no: int, size: int) -> Dat
     return current_cells(rows, now_ms).join(F.broadcast(numbered), "row_key")
 
 
+def page_index(current: DataFrame, size: int) -> DataFrame:
+    """Every page of ``size`` whole rows in key order: ``page`` (from 1), ``start_key``, ``end_key``,
+    ``rows`` and ``cells``.  Keys are numbered where they are sorted, so no task sees them all."""
+    rows = row_numbers(current.groupBy("row_key").agg(F.count("*").alias("cells")), [F.asc("row_key")], "row_no")
+    return rows.groupBy(F.ceil(F.col("row_no") / size).alias("page")).agg(
+        F.min("row_key").alias("start_key"), F.max("row_key").alias("end_key"), F.count("*").alias("rows"), F.sum("cells").alias("cells"))
+
+
+def indexed_page(cells: DataFrame, index: DataFrame, page_no: int, now_ms: int) -> DataFrame:
+    """The current cells of one page, read from stored cells by its keys; none past the last page."""
+    found = index.where(F.col("page") == page_no).first()
+    rows = cells.where(F.col("row_key").between(found.start_key, found.end_key)) if found else cells.limit(0)
+    return current_cells(rows, now_ms)
+
+
 def multi_get(current: DataFrame, keys: list[str]) -> DataFrame:
     """One result per requested key: its current cells, or one row of NULLs for an unknown key."""
     spark = current.sparkSession

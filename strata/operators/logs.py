@@ -68,6 +68,16 @@ def clean_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(line.isNotNull() & F.coalesce(shape_ok(line), F.lit(False)))
 
 
+def reject_reason(line: Column) -> Column:
+    """Why a line fails the shape test, by the first rule that it breaks; NULL for a kept line."""
+    parts = _event_parts(line)
+    return (F.when(line.isNull(), "parts")
+            .when(is_start_line(line), F.when(~brace_wrapped(line), "start_body"))
+            .when(F.size(parts) != 2, "parts")
+            .when(~ascii_digits(F.get(parts, 0), 13, 13), "server_time")
+            .when(~brace_wrapped(F.get(parts, 1)), "event_body"))
+
+
 def route_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Tag every line with its topic, dropping nothing."""
     line = F.col(line_col)

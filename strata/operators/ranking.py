@@ -1,48 +1,32 @@
-"""Consecutive 1-based ranks over a global order without moving all rows to one task.
+"""Consecutive 1-based numbers over a global order without moving all rows to one task.
 
-The rows are range-partitioned and sorted once, the sorted result is checkpointed to the
-shared folder so its partitions are fixed, the per-partition row counts (one number per
-partition) give each partition's starting offset, and the stored partition's number says where a row's count starts, whichever task reads it.
+The rows are range-partitioned and sorted once, and the sorted result is checkpointed to the
+shared folder, so each row keeps its partition and its place there.  The row counts of the
+partitions, one number each, say where the numbers of a partition start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strata.session import shared_dir
 
+PLACE_BITS = 33  # monotonically_increasing_id has the partition above these bits
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """``df`` with an INT column ``name``: 1, 2, 3, ... in ``order`` (ties broken by the
-    order columns themselves, so give a total order)."""
+
+def row_numbers(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with a BIGINT column ``name``: 1, 2, 3, ... in ``order``, which should be total."""
     shared_dir(df.sparkSession)
-    part = f"_{name}_part"
-    ordered = df.orderBy(*order).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
-    counts = dict(
-        (row[0], row[1])
-        for row in ordered.groupBy(part).count().collect()
-    )
-    offsets = dict(zip(sorted(counts), [0, *accumulate(counts[p] for p in sorted(counts))]))
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # A task may read several stored partitions (after a coalesce or union), each in order.
-        following = dict(offsets)
-        for pdf in batches:
-            places = pdf.pop(part).to_numpy()
-            ranks = np.empty(len(pdf), np.int32)
-            for p in np.unique(places):
-                own = np.flatnonzero(places == p)
-                ranks[own] = np.arange(following[p] + 1, following[p] + 1 + len(own))
-                following[p] += len(own)
-            pdf[name] = ranks
-            yield pdf
-
-    schema = StructType([*df.schema.fields, StructField(name, IntegerType(), False)])
-    return ordered.mapInPandas(number, schema)
+    place, part = f"_{name}_place", f"_{name}_part"
+    ordered = df.orderBy(*order).withColumn(place, F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = ordered.withColumn(part, F.shiftright(place, PLACE_BITS))
+    counts = ordered.groupBy(part).agg(F.count("*").alias("n"))
+    before = counts.select(part, (F.sum("n").over(Window.orderBy(part)) - F.col("n")).alias("_before"))
+    within = F.col(place).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return ordered.join(F.broadcast(before), part).select(*df.columns, (F.col("_before") + within + 1).alias(name))
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """``row_numbers`` as INT, for results of at most 2^31 rows."""
+    return row_numbers(df, order, name).withColumn(name, F.col(name).cast("int"))

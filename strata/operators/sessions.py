@@ -46,6 +46,16 @@ def _fragments(gap: int):
     return run
 
 
+def _numbered(frags: DataFrame, gap: int) -> DataFrame:
+    """Add ``_sid``, the number of the session that a key's fragment belongs to."""
+    w = Window.partitionBy("k").orderBy("frag_start", "frag_end")
+    prev_end = F.lag("frag_end").over(w)
+    starts = F.when(prev_end.isNull() | ((F.col("frag_start") - prev_end) > gap), 1).otherwise(0)
+    return frags.withColumn("_new", starts).withColumn(
+        "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+
+
 def sessions(df: DataFrame, key: str, time: str, gap: int, tag: str | None = None,
              partitions: int | None = None) -> DataFrame:
     """Sessions of ``df`` per ``key``: a new session starts where the time since the key's
@@ -64,14 +74,55 @@ def sessions(df: DataFrame, key: str, time: str, gap: int, tag: str | None = Non
     rows = rows.checkpoint(eager=True)
     ranged = rows.repartitionByRange(partitions, "k", "t") if partitions else rows.repartitionByRange("k", "t")
     frags = ranged.sortWithinPartitions("k", "t").mapInPandas(_fragments(gap), _FRAGMENT_SCHEMA)
-    w = Window.partitionBy("k").orderBy("frag_start", "frag_end")
-    prev_end = F.lag("frag_end").over(w)
-    starts = F.when(prev_end.isNull() | ((F.col("frag_start") - prev_end) > gap), 1).otherwise(0)
-    numbered = frags.withColumn("_new", starts).withColumn(
-        "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    numbered = _numbered(frags, gap)
     aggs = [F.min("frag_start").alias("session_start"), F.max("frag_end").alias("session_end"),
             F.sum("n").alias("events")]
     if tag:
         aggs.append(F.count_distinct("tag").alias("kinds"))
     return numbered.groupBy("k", "_sid").agg(*aggs).withColumnRenamed("k", key).drop("_sid")
+
+
+def _advances(gap: int, steps: int):
+    """For each fragment, the step reached at its end from each step that may be reached before it."""
+
+    def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch_no, pdf in enumerate(batches):
+            k, t, step = pdf["k"].to_numpy(dtype=object), pdf["t"].to_numpy(np.int64), pdf["step"].to_numpy()
+            if not len(k):
+                continue
+            starts = np.flatnonzero(np.r_[True, (k[1:] != k[:-1]) | (t[1:] - t[:-1] > gap)])
+            ends = np.r_[starts[1:], len(k)]
+            places = np.arange(len(k))
+            # following[s][i]: where step s + 1 occurs next, from row i on
+            following = [np.r_[np.minimum.accumulate(np.where(step == s + 1, places, len(k))[::-1])[::-1], len(k)] for s in range(steps)]
+            reached = []
+            for before in range(steps + 1):
+                at, now = starts.copy(), np.full(len(starts), before)
+                for s in range(before, steps):
+                    at = following[s][at]
+                    now[at < ends] = s + 1
+                reached.append(now)
+            yield pd.DataFrame({"k": k[starts], "frag_start": t[starts], "frag_end": t[ends - 1], "batch_no": batch_no, "reached": list(np.stack(reached, axis=1))})
+
+    return advance
+
+
+def session_steps(df: DataFrame, key: str, time: str, gap: int, name: str, steps: list[str], partitions: int | None = None) -> DataFrame:
+    """``key, session_start, reached``: how many of ``steps`` each session takes in their order.
+
+    Sessions are those of :func:`sessions`.  A step is a row whose ``name`` is that of the step, no
+    earlier than the step before it; rows at the same time count as in order, and others may lie
+    between.  A busy key's rows are read in slices by time: a slice says how far a session gets in
+    it from each step, and these short answers are chained in order of time.
+    """
+    step = F.coalesce(F.array_position(F.array(*map(F.lit, steps)), F.col(name)), F.lit(0)).cast("int")
+    rows = df.select(F.col(key).cast("string").alias("k"), F.col(time).cast("bigint").alias("t"), step.alias("step"))
+    shared_dir(df.sparkSession)
+    rows = rows.where("k IS NOT NULL AND t IS NOT NULL").checkpoint(eager=True)
+    ranged = rows.repartitionByRange(partitions, "k", "t") if partitions else rows.repartitionByRange("k", "t")
+    frags = ranged.sortWithinPartitions("k", "t", "step").mapInPandas(
+        _advances(gap, len(steps)), "k string, frag_start bigint, frag_end bigint, batch_no int, reached array<int>")
+    in_order = F.array_sort(F.collect_list(F.struct("frag_start", "frag_end", "batch_no", "reached")))
+    reached = F.aggregate(in_order, F.lit(0), lambda before, part: F.get(part["reached"], before))
+    return (_numbered(frags, gap).groupBy("k", "_sid").agg(F.min("frag_start").alias("session_start"), reached.alias("reached"))
+            .withColumnRenamed("k", key).drop("_sid"))

@@ -13,6 +13,7 @@ from strata.operators import cell_edits as E
 from strata.operators import cells as C
 from strata.operators.cleanse import parse_delimited as parse_people
 from strata.session import new_location
+from strata.sources import cell_tables as T
 from strata.sources.tables import read_table
 
 # The instant at which expiry and time-to-live rules are judged (2026-03-29T00:00:00Z).
@@ -280,29 +281,45 @@ def rows_to_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cells.groupBy("row_key", "family", "qualifier").agg(F.max("ts").alias("ts"), F.max("value").alias("value"))
 
 
+def _new_namespace(spark: SparkSession) -> tuple[str, str]:
+    """A namespace of its own and its folder."""
+    base, name = new_location(spark, "namespace"), f"strata_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION '{base}' WITH DBPROPERTIES ('creator' = 'strata')")
+    return name, base
+
+
 def cells_table_ddl(spark: SparkSession, folder: str) -> DataFrame:
     """Create a namespace and wide-column tables whose families carry the policy's version
     rules (only if absent), drop a table, and list what the catalog then holds."""
-    policy = _policy(spark, folder)
-    base = new_location(spark, "namespace")
-    ns = f"strata_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{base}' WITH DBPROPERTIES ('creator' = 'strata')")
-    rules = {r["family"]: r for r in policy.collect()}
-    props = []
-    for fam, r in sorted(rules.items()):
-        props += [f"'family.{fam}.min_versions' = '{r['min_versions']}'",
-                  f"'family.{fam}.max_versions' = '{r['max_versions']}'",
-                  f"'family.{fam}.ttl_seconds' = '{'' if r['ttl_seconds'] is None else r['ttl_seconds']}'"]
-    schema = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value BINARY, ttl_ms BIGINT"
+    ns, base = _new_namespace(spark)
     for table in ("users", "scratch"):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {ns}.{table} ({schema}) USING parquet "
-                  f"PARTITIONED BY (family) LOCATION '{base}/{table}' TBLPROPERTIES ({', '.join(props)})")
+        T.create_cell_table(spark, f"{ns}.{table}", f"{base}/{table}", _policy(spark, folder))
     spark.sql(f"DROP TABLE IF EXISTS {ns}.scratch")
     tables = [r.tableName for r in spark.sql(f"SHOW TABLES IN {ns}").where("NOT isTemporary").collect()]
     rows = []
     for t in tables:
         for r in spark.sql(f"SHOW TBLPROPERTIES {ns}.{t}").collect():
             if r.key.startswith("family."):
-                _, fam, rule = r.key.split(".", 2)
+                fam, rule = r.key.removeprefix("family.").rsplit(".", 1)
                 rows.append((ns, t, fam, rule, r.value))
     return spark.createDataFrame(rows, "namespace string, table string, family string, rule string, value string")
+
+
+# The instant at which the edited table is read (2026-03-30T00:00:00Z).
+EDITED_NOW_MS = 1_774_828_800_000
+
+
+def cells_table_lifecycle(spark: SparkSession, folder: str, now_ms: int = EDITED_NOW_MS) -> DataFrame:
+    """Create the user table with its families' rules, load the cells, apply all edits in order,
+    and read what the table's own rules leave visible."""
+    ns, base = _new_namespace(spark)
+    users = f"{ns}.users"
+    T.create_cell_table(spark, users, f"{base}/users", _policy(spark, folder))
+    T.replace_cells(spark, users, _base(spark, folder), f"{base}/loaded")
+    T.replace_cells(spark, users, E.apply_edits(spark.table(users), _edits(spark, folder)), f"{base}/edited")
+    return T.visible_cells(spark, users, now_ms).select(*C.READ_COLUMNS, "version")
+
+
+def cells_page_index(spark: SparkSession, folder: str, size: int = 100) -> DataFrame:
+    """The first and last key of every page of the user table, with its rows and cells."""
+    return _write_read(spark, C.page_index(_current(spark, folder), size), "pages")

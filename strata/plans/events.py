@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import ascii_digits, utc_date_of_millis
+from strata.functions.text import ascii_digits, int_or_null, utc_date_of_millis
 from strata.operators import logs as L
 from strata.operators.events import EVENT_KINDS, event_table
-from strata.operators.sessions import sessions
+from strata.operators.sessions import session_steps, sessions
 from strata.plans.logs import flat_events, start_rows
 from strata.session import new_location
 
@@ -166,3 +166,32 @@ def error_rate_by_version(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct(F.when(is_error & (F.col("mid") != ""), F.col("mid"))).alias("error_devices"),
     )
     return agg.withColumn("errors_per_thousand", (F.col("errors") * 1000.0 / F.col("events")).cast("double"))
+
+
+FUNNEL = {"displayed": "display", "viewed": "newsdetail", "favorited": "favorites"}
+
+
+def session_funnel(spark: SparkSession, folder: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Per day on which sessions start: how many there are, and how many go from a product display
+    to a detail page and on to a saved product."""
+    ev = flat_events(spark, folder).where((F.col("mid") != "") & F.col("event_time").isNotNull())
+    steps = session_steps(ev, "mid", "event_time", gap_ms, "event_name", list(FUNNEL.values()))
+    return steps.groupBy(utc_date_of_millis("session_start").alias("dt")).agg(
+        F.count("*").alias("sessions"), *[F.count_if(F.col("reached") >= n).alias(name) for n, name in enumerate(FUNNEL, 1)])
+
+
+def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: displays, clicks, detail pages opened and failed, saves, and distinct devices."""
+    ev = flat_events(spark, folder).where(F.col("event_name").isin(*FUNNEL.values()))
+    kv = F.from_json("kv", "goodsid string, action string, course_id string")
+    ev = ev.select("event_name", "mid", kv.alias("kv"))
+    saved = int_or_null(F.col("kv.course_id")).cast("string")
+    ev = ev.withColumn("product", F.when(F.col("event_name") == "favorites", saved).otherwise(F.col("kv.goodsid"))).where("product != ''")
+
+    def count(kind: str, action: str | None = None) -> Column:
+        return F.count_if((F.col("event_name") == kind) & (F.lit(True) if action is None else F.col("kv.action").eqNullSafe(action)))
+
+    return ev.groupBy("product").agg(
+        count("display", "1").alias("shown"), count("display", "2").alias("clicked"),
+        count("newsdetail", "2").alias("opened"), count("newsdetail", "3").alias("failed"), count("favorites").alias("saved"),
+        F.count_distinct(F.when(F.col("mid") != "", F.col("mid"))).alias("devices"))

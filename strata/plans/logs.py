@@ -45,6 +45,22 @@ def log_ingest_route(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(routed.schema).parquet(path).select("line_id", "topic", "line")
 
 
+def sort_out_logs(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Judge every line once and write the kept ones and the rejected ones, which have a
+    ``reason``, to folders of their own; returns both."""
+    judged = lines.withColumn("reason", L.reject_reason(F.col("line"))).withColumn("kept", F.col("reason").isNull())
+    judged.write.partitionBy("kept").parquet(path)
+    stored = lines.sparkSession.read.schema(judged.schema).parquet(path)
+    return stored.where("kept").drop("reason", "kept"), stored.where("NOT kept").drop("kept")
+
+
+def log_reject_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Set rejected lines aside, and count them per arrival day, agent and reason."""
+    lines = _lines(spark, folder, "line_id", "agent", "received_at", "line")
+    _, rejected = sort_out_logs(lines, new_location(spark, "sorted-logs"))
+    return rejected.groupBy(utc_date_of_timestamp("received_at").alias("dt"), "agent", "reason").agg(F.count("*").alias("lines"))
+
+
 def extract_base_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Common fields, the raw event array and the server time of every valid event line."""
     return L.extract_base_fields(_lines(spark, folder).select("line_id", "line"))

@@ -154,18 +154,20 @@ def stream_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return ST.read_counter_state(spark, ckpt)
 
 
-def _stream_to_parquet(spark: SparkSession, folder: str, base: str, seconds: int) -> DataFrame:
-    ckpt, log = f"{base}/_checkpoint", f"{base}/counts"
-    counts = W.tumbling_counts(W.stream_tokens(stream_table(spark, folder, WORDS)), seconds)
+def counts_to_parquet(spark: SparkSession, folder: str, base: str, seconds: int = 5, max_files: int | None = None) -> S.ResolvedFolder:
+    """Write each batch window's word counts to a Parquet folder, with progress under ``base``;
+    calling it again with the same ``base`` resumes.  All files of the folder together hold each
+    window and word once, with its final count."""
+    counts = W.tumbling_counts(W.stream_tokens(stream_table(spark, folder, WORDS, max_files)), seconds)
     rows = counts.select("word", "count", (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("ts"))
-    _start(rows, ckpt, S.upsert_log_writer(log))
-    return S.read_latest(spark, log, ["ts", "word"], "ts timestamp, word string, count bigint").select("word", "count", "ts")
+    result = S.ResolvedFolder(spark, f"{base}/log", new_location(spark, "word-counts"), "word string, count bigint, ts timestamp", ["ts", "word"], "ts")
+    _start(rows, f"{base}/_checkpoint", result.write)
+    return result
 
 
 def stream_to_parquet(spark: SparkSession, folder: str, seconds: int = 5) -> DataFrame:
-    """Each 5-second batch's word counts appended to a Parquet folder, one partition of files
-    per micro-batch; a replayed micro-batch replaces its own files."""
-    return _stream_to_parquet(spark, folder, new_location(spark, "to-parquet"), seconds)
+    """Each 5-second batch's word counts in a Parquet folder, kept right when late lines arrive."""
+    return counts_to_parquet(spark, folder, new_location(spark, "to-parquet"), seconds).read().select("word", "count", "ts")
 
 
 def jdbc_upsert_writer(url: str, table: str, keys: list[str], rows_per_commit: int = 500, connections: int = 8):

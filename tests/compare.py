@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["app_log_lines", "topic_records", "wide_cells", "family_policy", "cell_edits", "import_lines",
-          "feed_posts", "feed_follows", "video_lines", "people_lines", "word_lines"]
+          "feed_posts", "feed_follows", "video_lines", "people_lines", "word_lines", "video_views"]
 
 
 def data_root() -> Path:
