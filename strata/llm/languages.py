@@ -9,6 +9,7 @@ documents, so it fits into every task whatever the size of the corpus.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -21,7 +22,9 @@ from strata.llm.bags import TokenRows
 from strata.sources.tables import read_table
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs for numbers that aren't decimal digits, such as fractions, which \w takes in.
+NUMERALS = "".join(c for c in map(chr, range(0x80, sys.maxunicode)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 LONGEST = 4
 
 

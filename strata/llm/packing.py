@@ -41,7 +41,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer_file), end_id.to_bytes(4, "little")
+        encoder, end = Encoder(tokenizer_file, special=True), end_id.to_bytes(4, "little")
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):

@@ -34,11 +34,19 @@ class Encoder:
     The vocabulary never joins a word with the white space after it, so a text is encoded
     word by word and a repeated word only once.  Runs of three or more white-space
     characters, or of two at the end, need their context; such a text is encoded in one go.
+
+    With ``special`` the names of special tokens in a text, such as ``<|endoftext|>``, are read as
+    these tokens, as ``tokenizers`` does by default; otherwise they are ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 300_000):
+    def __init__(self, tokenizer_file: str, limit: int = 300_000, special: bool = False):
         import tiktoken
 
+        with open(tokenizer_file, encoding="utf-8") as file:
+            added = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]} if special else {}
+        self.special = {name: np.array([token], "<u4").tobytes() for name, token in added.items()}
+        self.names = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+
         self.coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=byte_ranks(tokenizer_file),
                                        special_tokens={})
         self.line_end = self._direct("\n")
@@ -59,6 +67,11 @@ class Encoder:
             self.known.update((w, flat[a:b]) for w, a, b in zip(simple, [0, *[e + 4 for e in ends]], [*ends, len(flat)]))
 
     def encode(self, text: str) -> bytes:
+        if any(name in text for name in self.special):
+            return b"".join(self.special[part] if part in self.special else self._ordinary(part) for part in self.names.split(text) if part)
+        return self._ordinary(text)
+
+    def _ordinary(self, text: str) -> bytes:
         if LONG_SPACE.search(text):
             return self._direct(text)
         words: list[str] = []

@@ -109,18 +109,21 @@ def train(samples: list[tuple[int, bytes, bytes]], least: int = 20, width: int =
     return table @ difference, float(bias[1] - bias[0])
 
 
-def learn_toxicity(labelled: DataFrame, per_label: int = 3000) -> tuple[np.ndarray, float]:
-    """Train on about ``per_label`` texts of each label (columns doc_id, text, label 0 or 1).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> tuple[np.ndarray, float]:
+    """Train on about ``per_label`` texts of each label, 0 or 1: docs (doc_id, text), labels (doc_id, label).
 
+    The documents are drawn from the labels alone, so only the texts of those drawn are gathered.
     Rows without text or label teach nothing; without any row every text scores one half.
     """
-    usable = labelled.where("text IS NOT NULL AND label IN (0, 1)")
+    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label")
     sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     if not sizes:
         return np.zeros(BUCKETS), 0.0
     share = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, per_label / n))])
     picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("label")] * (1 << 20))
-    return train(sorted(tuple(r) for r in text_features(picked).collect()))
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    samples = sorted(tuple(r) for r in text_features(texts).collect())
+    return train(samples) if samples else (np.zeros(BUCKETS), 0.0)
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
@@ -146,5 +149,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", columns=["doc_id", "text"])
     held_out = held_out_part(3, 1)
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out)
-    scored = score_toxicity(docs, *learn_toxicity(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, *learn_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -43,11 +43,12 @@ def docs(spark):
 def test_encoder_equals_the_tokenizer(tokenizer_file):
     from tokenizers import Tokenizer
 
-    slow, fast, rng = Tokenizer.from_file(tokenizer_file), Encoder(tokenizer_file, limit=50), random.Random(1)
-    slow.encode_special_tokens = True
+    slow, rng = Tokenizer.from_file(tokenizer_file), random.Random(1)
     odd = ["".join(rng.choice([*" \n\t\r\xa0\x1cab.é1", "'s", "<|endoftext|>"]) for _ in range(rng.randrange(14))) for _ in range(3000)]
-    for text in [t or "" for t in texts()] + odd:
-        assert np.frombuffer(fast.encode(text), "<u4").tolist() == slow.encode(text, add_special_tokens=False).ids, repr(text)
+    for special in (True, False):
+        slow.encode_special_tokens, fast = not special, Encoder(tokenizer_file, limit=50, special=special)
+        for text in [t or "" for t in texts()] + odd:
+            assert np.frombuffer(fast.encode(text), "<u4").tolist() == slow.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_packing_is_gapless_and_tight(spark, docs, tokenizer_file):
@@ -234,11 +235,11 @@ def test_classifiers_on_held_out_texts(spark):
     tongues = {"aa": "lumo tavi renga", "bb": "schrak dorf plotz"}
     rows = [(i, " ".join(rng.choice(tongues[lang].split()) + rng.choice(["", "a", "en"]) for _ in range(20)) + (" grumblefoot" if i % 4 == 0 else ""), lang)
             for i in range(400) for lang in [rng.choice(["aa", "bb"])]]
-    table = spark.createDataFrame([*rows, (900, None, "aa"), (901, "123 !", None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame([*rows, (900, None, "aa"), (901, "123 ! \u00bd \u00b2", None)], "doc_id long, text string, lang string")
     model = languages.learn_languages(table.where("doc_id % 2 = 0"))
     got = {r.doc_id: r.lang_pred for r in languages.predict_languages(table, model).collect()}
     assert got[900] == got[901] == "und" and all(got[i] == lang for i, _, lang in rows)
-    learned = toxicity.learn_toxicity(table.where("doc_id % 3 > 0").withColumn("label", (F.col("doc_id") % 4 == 0).cast("int")))
+    learned = toxicity.learn_toxicity(table, table.where("doc_id % 3 > 0").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("label")))
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table, *learned).collect()}
     assert min(scores[i] for i in range(0, 400, 12)) > max(scores[i] for i in range(3, 400, 12))
 
@@ -260,3 +261,11 @@ def test_empty_tables(spark, tokenizer_file):
     assert languages.predict_languages(none, languages.learn_languages(none)).count() == 0
     assert leaks.find_leaks(none, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
     assert near_vectors.group_vectors(spark, none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))).count() == 0
+
+
+def test_redaction_keeps_columns_of_any_name(spark):
+    names = ["body", "spans", "likely", "certain", "others", "proposed"]
+    rows = [(1, "write to made.up@example.org", *names), (2, None, *names)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    got = {r.doc_id: tuple(r) for r in private_data.redact(table).collect()}
+    assert got == {1: (1, "write to [EMAIL]", *names), 2: rows[1]}
