@@ -269,3 +269,23 @@ def rows_to_cells(df: DataFrame, key: str, mapping: list[tuple[str, str, str, st
     return exploded.where(F.col("value").isNotNull()).select(
         "row_key", "family", "qualifier", F.lit(ts_ms).cast("bigint").alias("ts"), "value"
     )
+
+
+def row_history(cells: DataFrame, mapping: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Every state that each row has had, decoded as in :func:`cells_to_rows`, with the time from
+    which it held (``valid_from``) and that of the next state (``valid_to``, NULL for the last).
+
+    A state takes each column's newest version up to its time.  A version that changes no
+    decoded value starts no state.
+    """
+    at_time = cells.groupBy("row_key", "ts").agg(*[
+        F.max(F.when((F.col("family") == fam) & (F.col("qualifier") == qual), F.col("value"))).alias(name) for name, fam, qual, _ in mapping])
+    names = [name for name, *_ in mapping]
+    in_order = Window.partitionBy("row_key").orderBy("ts")
+    known = (at_time.where(F.coalesce(*names).isNotNull())
+             .select("row_key", "ts", *[F.last(name, ignorenulls=True).over(in_order).alias(name) for name in names]))
+    states = known.select("row_key", "ts", F.struct(*[
+        (bytes_to_int(name) if typ == "int" else bytes_to_text(name)).alias(name) for name, _, _, typ in mapping]).alias("state"))
+    before = F.lag("state").over(in_order)
+    new = states.withColumn("_before", before).where(F.col("_before").isNull() | ~F.col("state").eqNullSafe(F.col("_before")))
+    return new.select("row_key", F.col("ts").alias("valid_from"), F.lead("ts").over(in_order).alias("valid_to"), "state.*")

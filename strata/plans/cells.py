@@ -323,3 +323,8 @@ def cells_table_lifecycle(spark: SparkSession, folder: str, now_ms: int = EDITED
 def cells_page_index(spark: SparkSession, folder: str, size: int = 100) -> DataFrame:
     """The first and last key of every page of the user table, with its rows and cells."""
     return _write_read(spark, C.page_index(_current(spark, folder), size), "pages")
+
+
+def user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that each record of the user table has had, with the period in which it held."""
+    return C.row_history(_cells(spark, folder), USER_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import ascii_digits, int_or_null, utc_date_of_millis
 from strata.operators import logs as L
+from strata.operators.attribution import credit_latest
 from strata.operators.events import EVENT_KINDS, event_table
 from strata.operators.sessions import session_steps, sessions
 from strata.plans.logs import flat_events, start_rows
@@ -195,3 +196,22 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
         count("display", "1").alias("shown"), count("display", "2").alias("clicked"),
         count("newsdetail", "2").alias("opened"), count("newsdetail", "3").alias("failed"), count("favorites").alias("saved"),
         F.count_distinct(F.when(F.col("mid") != "", F.col("mid"))).alias("devices"))
+
+
+DAY_MS = 86_400_000
+
+
+def ad_conversion_attribution(spark: SparkSession, folder: str, within_ms: int = DAY_MS) -> DataFrame:
+    """Per day and ad source: ad clicks, those that led to a saved product, and the products saved.
+
+    A saved product is credited to the device's latest click in the day before it.  Every save is
+    written with its click; re-sent copies of clicks and saves count once."""
+    ev = flat_events(spark, folder).where((F.col("mid") != "") & F.col("event_time").isNotNull() & F.col("event_name").isin("ad", "favorites"))
+    clicks = event_table(ev, "ad").where("action = '5'").select("mid", "event_time", "source").distinct()
+    saves = event_table(ev, "favorites").select("mid", "event_time", "course_id").distinct()
+    path = new_location(spark, "credited-saves")
+    credit_latest(clicks, saves, "mid", "event_time", "source", within_ms).write.parquet(path)
+    credited = spark.read.parquet(path).where("credited").groupBy("mid", F.col("cause_time").alias("event_time"), F.col("cause").alias("source"))
+    rows = (clicks.select("event_time", "source", F.lit(1).alias("clicks"), F.lit(0).alias("converted"), F.lit(0).cast("bigint").alias("saves"))
+            .union(credited.agg(F.count("*").alias("saves")).select("event_time", "source", F.lit(0), F.lit(1), "saves")))
+    return rows.groupBy(utc_date_of_millis("event_time").alias("dt"), "source").agg(*[F.sum(c).alias(c) for c in ("clicks", "converted", "saves")])

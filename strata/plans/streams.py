@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.text import int_or_null, split_keep_inner
 from strata.operators import logs as L
 from strata.session import new_location
 from strata.sources import jdbc as J
@@ -305,3 +306,28 @@ def topic_consume_events(spark: SparkSession, folder: str) -> DataFrame:
     day-partitioned table: records are de-duplicated on (topic, partition, offset) in state,
     and the file sink commits a batch together with its offsets."""
     return consume_events(spark, folder, new_location(spark, "consume"))
+
+
+# ---------------------------------------------------------------- person lines
+
+def load_people(spark: SparkSession, folder: str, base: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load ``id name age`` lines as they arrive; returns the accepted and the refused lines.
+
+    A line is refused as ``short`` (fewer than three parts) or for its ``age`` (no INT).  Both kinds
+    go to one table, divided by verdict, that the file sink commits together with its progress
+    under ``base``.  So each line is in exactly one of them, however often the load restarts."""
+    lines = stream_table(spark, folder, "import_lines", max_files).select("line_id", "line")
+    parts = split_keep_inner("line", " ")
+    age = int_or_null(F.regexp_replace(F.get(parts, 2), r"\A\+(?=[0-9])", ""))
+    judged = lines.select("line_id", "line", F.get(parts, 0).alias("id"), F.get(parts, 1).alias("name"), age.alias("age"),
+                          F.when(F.coalesce(F.size(parts), F.lit(0)) < 3, "short").when(age.isNull(), "age").otherwise("accepted").alias("verdict"))
+    S.run_until_done(judged.writeStream.format("parquet").option("checkpointLocation", f"{base}/_checkpoint").partitionBy("verdict")
+                     .trigger(availableNow=True).start(f"{base}/people"))
+    stored = spark.read.schema(judged.schema).parquet(f"{base}/people")
+    return (stored.where("verdict = 'accepted'").select("line_id", "id", "name", "age"),
+            stored.where("verdict != 'accepted'").select("line_id", "line", F.col("verdict").alias("reason")))
+
+
+def stream_load_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Person lines loaded as they arrive, without those that a strict reader would refuse."""
+    return load_people(spark, folder, new_location(spark, "people"))[0]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 import brute
 from strata.operators import cells as C
 from strata.operators import feed as FD
+from strata.operators.attribution import credit_latest
 from strata.operators.sessions import session_steps, sessions
-from strata.plans import cells, events, streams
+from strata.plans import cells, events, feed, streams
 from strata.sources import cell_tables as T
 from strata.streaming import sinks as S
 
@@ -186,3 +187,84 @@ def test_product_performance(spark, folder):
                 totals[product][at] += 1
             totals[product][5] |= {e["mid"]} - {""}
     assert {r.product: list(r)[1:] for r in events.product_performance(spark, folder).collect()} == {p: [*t[:5], len(t[5])] for p, t in totals.items()}
+
+
+def test_saves_credited_to_the_latest_click(spark, folder):
+    clicks, saves = set(), set()
+    for e in flat(folder):
+        kv = e["kv"] if isinstance(e["kv"], dict) else {}
+        if e["mid"] and e["event_time"] is not None:
+            if e["event_name"] == "ad" and brute.json_text(kv.get("action")) == "5":
+                clicks.add((e["mid"], e["event_time"], brute.json_text(kv.get("source"))))
+            if e["event_name"] == "favorites":
+                saves.add((e["mid"], e["event_time"], kv.get("course_id")))
+    totals, credited = collections.defaultdict(lambda: [0, 0, 0]), collections.Counter()
+    for mid, at, _ in saves:
+        near = [c for c in clicks if c[0] == mid and 0 <= at - c[1] <= events.DAY_MS]
+        if near:
+            credited[max(near, key=lambda c: (c[1], c[2] is not None, c[2] or ""))] += 1
+    for click in clicks:
+        for i, n in enumerate((1, int(credited[click] > 0), credited[click])):
+            totals[brute.day_of_ms(click[1]), click[2]][i] += n
+    assert {(r.dt, r.source): list(r)[2:] for r in events.ad_conversion_attribution(spark, folder).collect()} == totals
+
+
+def test_credit_at_equal_times_and_at_the_limit(spark):
+    causes = spark.createDataFrame([("k", 5, None), ("k", 5, "a"), ("k", 5, "b"), ("k", 29, "c")], "k string, t long, name string")
+    effects = spark.createDataFrame([("k", t, t) for t in (4, 5, 15, 16, 29, 39, 40)] + [("other", 5, 0)], "k string, t long, credited int")
+    got = credit_latest(causes, effects.withColumnRenamed("credited", "n"), "k", "t", "name", 10).collect()
+    assert {(r.k, r.t): r.cause for r in got} == {("k", 4): None, ("k", 5): "b", ("k", 15): "b", ("k", 16): None, ("k", 29): "c",
+                                                  ("k", 39): "c", ("k", 40): None, ("other", 5): None}
+
+
+def test_history_of_records(spark, folder):
+    stored = brute.merged_table(duckdb.sql(f"SELECT row_key, family, qualifier, ts, value, ttl_ms FROM '{folder}/wide_cells.parquet'").fetchall())
+    columns = {(fam, qual): (i, typ) for i, (_, fam, qual, typ) in enumerate(cells.USER_COLUMNS)}
+    versions = collections.defaultdict(list)
+    for (row, fam, qual, ts), (value, _) in stored.items():
+        if (fam, qual) in columns:
+            i, typ = columns[fam, qual]
+            text = value.decode("utf-8", errors="replace") if typ == "string" else None
+            versions[row].append((ts, i, text if typ == "string" else int.from_bytes(value, "big", signed=True) if len(value) == 4 else None))
+    expected = set()
+    for row, changes in versions.items():
+        states, state = [], [None] * 8
+        for ts in sorted({c[0] for c in changes}):
+            for _, i, value in (c for c in changes if c[0] == ts):
+                state[i] = value
+            if not states or states[-1][1] != tuple(state):
+                states.append((ts, tuple(state)))
+        expected |= {(row, ts, until, *s) for (ts, s), until in zip(states, [*(t for t, _ in states[1:]), None])}
+    got = cells.user_history(spark, folder).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_influence_solves_its_equation(spark, folder):
+    rows = duckdb.sql(f"SELECT follower, followee FROM '{folder}/feed_follows.parquet' WHERE follower <> followee GROUP BY ALL "
+                      "HAVING arg_max(action, (ts, action_id)) = 'follow'").fetchall()
+    users, out = sorted({u for r in rows for u in r}), collections.Counter(a for a, _ in rows)
+    score = dict.fromkeys(users, 1 / len(users))
+    for _ in range(200):
+        passed = collections.defaultdict(float)
+        for a, b in rows:
+            passed[b] += score[a] / out[a]
+        idle = sum(s for u, s in score.items() if not out[u])
+        score = {u: 0.15 / len(users) + 0.85 * (passed[u] + idle / len(users)) for u in users}
+    got = {r.user: r for r in feed.influential_users(spark, folder).collect()}
+    assert set(got) == set(users) and sum(r.influence for r in got.values()) == pytest.approx(1)
+    followers = collections.Counter(b for _, b in rows)
+    for user in users:
+        assert got[user].influence == pytest.approx(score[user], rel=1e-3) and got[user].followers == followers[user]
+
+
+def test_people_lines_are_accepted_or_refused_once(spark, tmp_path):
+    """Made-up lines, loaded in two runs."""
+    lines = ["1 Ann 33", "1 Ann 33", "2  -4", "3 Bob", "", None, "4 Cy +07 x", "5 Di 4.5", "6 Ed 99999999999", "7\tFay 3", " a 1", "8 Gil ٣", "9 Hal +-1"]
+    for run in range(2):
+        rows = [(100 * run + i, line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, "line_id long, line string").coalesce(1).write.mode("append").parquet(str(tmp_path / "import_lines.parquet"))
+        accepted, refused = streams.load_people(spark, str(tmp_path), str(tmp_path / "job"), max_files=1)
+    good = {0: ("1", "Ann", 33), 1: ("1", "Ann", 33), 2: ("2", "", -4), 6: ("4", "Cy", 7), 10: ("", "a", 1)}
+    bad = {3: "short", 4: "short", 5: "short", 7: "age", 8: "age", 9: "short", 11: "age", 12: "age"}
+    assert sorted(map(tuple, accepted.collect())) == sorted((100 * run + i, *p) for run in range(2) for i, p in good.items())
+    assert sorted((r.line_id, r.reason) for r in refused.collect()) == sorted((100 * run + i, why) for run in range(2) for i, why in bad.items())
