@@ -54,19 +54,19 @@ def closest(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
 class LeakFinder:
     """Looks up passages of some items (id, text) in texts.
 
-    Items under ``least`` words are ordinary speech and match nothing.  A passage may differ
-    by ``edits`` of the item's words at most.
+    A passage may differ by ``edits`` of the item's words at most; one of an item under ``least``
+    words must be the same.
     """
 
     def __init__(self, items: list[tuple[int, str]], edits: float = 0.25, least: int = 6, repetitions: int = 10):
-        self.edits = edits
+        self.edits, self.least = edits, least
         words, first = word_hashes([(text or "").lower().encode() for _, text in items], GAP)
         bounds = [(a, b) for a, b in zip(first[:-1], first[1:])]
         self.items = [(item_id, words[a:b]) for (item_id, _), (a, b) in zip(items, bounds)]
         found, at, count = np.unique(words, return_inverse=True, return_counts=True)
         starts = []
         for i, (a, b) in enumerate(bounds):
-            if b - a >= least:  # walks start at the item's rarest words, which few windows have
+            if b > a:  # walks start at the item's rarest words, which few windows have
                 rare = np.lexsort((mix(np.arange(b - a, dtype=np.uint64)), count[at[a:b]]))[:repetitions]
                 starts += [(i, a, b, offset, repetition) for repetition, offset in enumerate(rare)]
         self.item, a, b, self.offset, self.repetition = np.array(starts, np.int64).reshape(-1, 5).T
@@ -79,8 +79,9 @@ class LeakFinder:
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.anchor & np.uint64(0xFFFFF)] = True
 
-    def search(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
-        """(text index, item id, first word, number of words, edits) of each passage found."""
+    def search(self, texts: list[str | None], shortest: int = 1) -> list[tuple[int, int, int, int, int]]:
+        """(text index, item id, first word, number of words, edits) of each passage found of items
+        with ``shortest`` words or more."""
         words, first = word_hashes([(text or "").lower().encode() for text in texts], GAP)
         place = np.flatnonzero(self.seen[words & np.uint64(0xFFFFF)])
         low, high = (np.searchsorted(self.anchor, words[place], side) for side in ("left", "right"))
@@ -94,8 +95,8 @@ class LeakFinder:
         tried, passages = set(), set()
         for i, k, s in sorted(zip(text[same].tolist(), self.item[entry[same]].tolist(), start[same].tolist())):
             item_id, item = self.items[k]
-            slack = int(self.edits * len(item))
-            if (i, k, s) in tried:
+            slack = int(self.edits * len(item)) if len(item) >= self.least else 0
+            if (i, k, s) in tried or len(item) < shortest:
                 continue
             tried.update((i, k, s + d) for d in range(-(slack // 2), slack // 2 + 1))
             low, high = max(s - slack, first[i]), min(s + len(item) + slack, first[i + 1])
@@ -151,15 +152,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return result
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark passage, unchanged."""
+def without_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 3) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark passage, unchanged.
+
+    Items under ``shortest`` words are ordinary speech and drop nothing.
+    """
 
     def clean(shared):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
                 for start, texts in slices(batch.column("text").to_pylist()):
-                    keep[[start + hit[0] for hit in shared.value.search(texts)]] = False
+                    keep[[start + hit[0] for hit in shared.value.search(texts, shortest)]] = False
                 yield batch.filter(pa.array(keep))
         return run
 
