@@ -214,23 +214,31 @@ def group_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.
                   recall: float = 0.99, queries: int = 500, rounds: int = 20) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each vec_id of ``vectors`` (vec_id, embedding).
 
-    Vectors that are null, zero, or hold null or non-finite components link with nothing, and
-    so do those of another length than most.  Rows without an id are left out; rows that
-    repeat an id count as one vector, the greatest.  Should ``rounds`` rounds not reach the
-    recall, the last audit compares all vectors, which finds every link between groups.
+    Vectors that are null, zero, or hold null or non-finite components link with nothing.
+    Others link with vectors of their own length; each length is searched by itself.  Rows
+    without an id are left out; rows that repeat an id count as one vector, the greatest.
+    Should ``rounds`` rounds not reach the recall, the last audit compares all vectors, which
+    finds every link between groups.
     """
     rows = (vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
             .groupBy("vec_id").agg(F.max("v").alias("v")))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    usable = F.coalesce(norm, F.lit(0.0))
+    finite = F.coalesce(norm, F.lit(0.0))
     path = new_location(spark, "vectors")
-    rows.withColumn("norm", F.when((usable > 0) & (usable < float("inf")), usable)).write.parquet(path)
+    rows.withColumn("norm", F.when((finite > 0) & (finite < float("inf")), finite)).write.parquet(path)
     rows = spark.read.parquet(path)
-    sizes = rows.where("norm IS NOT NULL").groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if sizes is None:
-        return alone
-    good = rows.where((F.col("norm").isNotNull()) & (F.size("v") == sizes["size"]))
+    usable = rows.where("norm IS NOT NULL")
+    lengths = usable.groupBy(F.size("v").alias("length")).count().where("count > 1").orderBy("length").collect()
+    named = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")).limit(0)
+    for found in lengths:
+        named = named.union(linked_vectors(spark, usable.where(F.size("v") == found.length), threshold, keep, recall, queries, rounds))
+    return (rows.select("vec_id").join(named, "vec_id", "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+
+
+def linked_vectors(spark: SparkSession, good: DataFrame, threshold: float, keep: int, recall: float, queries: int, rounds: int) -> DataFrame:
+    """(vec_id, n_links, component_id) for usable vectors (vec_id, v, norm) of one length."""
     # Equal vectors are one node; the hash only groups them, and equality is checked by value.
     copies = good.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.first("norm").alias("norm"))
     path = new_location(spark, "nodes")
@@ -258,11 +266,8 @@ def group_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.
     members = groups.join(nodes.select("id", "n", "v"), "id")
     linked = links_within(members, threshold, parts)
     placed = nodes.select("id", "n", "raw").join(groups, "id", "left").join(linked, "id", "left")
-    named = good.join(placed, good["v"] == placed["raw"]).select(
+    return good.join(placed, good["v"] == placed["raw"]).select(
         "vec_id", (F.col("n") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    return (rows.select("vec_id").join(named, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

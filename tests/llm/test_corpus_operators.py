@@ -269,3 +269,17 @@ def test_redaction_keeps_columns_of_any_name(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
     got = {r.doc_id: tuple(r) for r in private_data.redact(table).collect()}
     assert got == {1: (1, "write to [EMAIL]", *names), 2: rows[1]}
+
+
+def test_short_benchmark_items_match_exactly(spark):
+    items = spark.createDataFrame([(1, "Who wrote the odyssey?"), (2, "yes"), (3, "")], "item_id long, text string")
+    rows = [(1, "Q: who wrote the Odyssey? A: a poet"), (2, "who wrote the story"), (3, "yes, well"), (4, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(table, items).collect()} == {(1, 1), (3, 2)}
+    assert {r.doc_id for r in leaks.without_leaks(table, items).collect()} == {2, 3, 4}
+
+
+def test_vectors_link_with_those_of_their_length(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [2.0, 0.1, 0.0]), (3, [0.0, 0.0, 1.0]), (4, [1.0, 1.0]), (5, [1.0, 1.0]), (6, [1.0]), (7, None), (8, [0.0, 0.0])]
+    got = near_vectors.group_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7), 8: (0, 8)}
