@@ -13,6 +13,7 @@ documents have are sorted, together with the few bytes before that belong to the
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ from strata.sources.tables import read_table
 
 SPAN, GRAM = 50, 24
 PIECE = 1 << 19
+OPENED = 1024  # entries of a run that are decoded at a time
 PLACE = np.uint64(21)  # low bits of a packed number: a place in a slice
 LOW = np.uint64((1 << 21) - 1)
 PACKED = "part long, kind int, x binary, y binary, z binary"
@@ -221,20 +223,22 @@ def suffix_runs(texts: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
 
 
 def decoded(x: bytes, y: bytes, z: bytes) -> Iterator[tuple[int, bytes, tuple]]:
-    """The entries of a front-coded run."""
-    shares, tails, lefts = np.frombuffer(x, np.uint8).reshape(3, -1).tolist()
-    y, z = zlib.decompress(y), zlib.decompress(z)
-    at, left, before = 0, sum(tails), b""
-    for share, tail, size, doc_id, start in zip(shares, tails, lefts, *np.frombuffer(z, np.int64).reshape(2, -1).tolist()):
-        before = before[:share] + y[at:at + tail]
-        yield share, before, (y[left:left + size], doc_id, start)
-        at, left = at + tail, left + size
+    """The entries of a front-coded run; only a few are held as Python objects."""
+    sizes = np.frombuffer(x, np.uint8).reshape(3, -1)
+    y, numbers = zlib.decompress(y), np.frombuffer(zlib.decompress(z), np.int64).reshape(2, -1)
+    at, left, before = 0, int(sizes[1].sum(dtype=np.int64)), b""
+    for first in range(0, sizes.shape[1], OPENED):
+        some = slice(first, first + OPENED)
+        for share, tail, size, doc_id, start in zip(*sizes[:, some].tolist(), *numbers[:, some].tolist()):
+            before = before[:share] + y[at:at + tail]
+            yield share, before, (y[left:left + size], doc_id, start)
+            at, left = at + tail, left + size
 
 
 def repeated_spans(runs: DataFrame, parts: int) -> DataFrame:
     """Byte ranges that a document repeats: packed ids (x), starts (y) and ends (z) by part."""
 
-    def judge(group: list[tuple[bytes, tuple]], out: list[tuple[int, int, int]]) -> None:
+    def judge(group: list[tuple[bytes, tuple]], out: array) -> None:
         wholes: dict[bytes, list[tuple[int, int]]] = {}
         for right, (left, doc_id, start) in group:
             wholes.setdefault(left + right, []).append((doc_id, start))
@@ -248,31 +252,35 @@ def repeated_spans(runs: DataFrame, parts: int) -> DataFrame:
         for whole, places in wholes.items():
             number = len(whole) - SPAN + 1
             owners = [owner[whole[i:i + SPAN]] for i in range(number)] if owner else [min(places)[0]] * number
-            same = min(owners) == max(owners)
+            changes = [0, *[i for i in range(1, number) if owners[i] != owners[i - 1]], number]
             for doc_id, start in places:
-                if same:
-                    if doc_id > owners[0]:
-                        out.append((doc_id, start, start + len(whole)))
-                else:
-                    out += [(doc_id, start + i, start + i + SPAN) for i, o in enumerate(owners) if o < doc_id]
+                for a, b in zip(changes, changes[1:]):  # neighbouring strings with one owner are one span
+                    if owners[a] < doc_id:
+                        out.extend((doc_id, start + a, start + b - 1 + SPAN))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
         for batch in batches:
             for part, _, *cells in zip(*[c.to_pylist() for c in batch.columns]):
                 held.setdefault(part, []).append(decoded(*cells))
+        def spans(out: array) -> Iterator[pa.RecordBatch]:
+            table = np.array(out, np.int64).reshape(-1, 3)
+            return packed_rows(table[:, 0] % parts, 0, *np.ascontiguousarray(table.T))
+
         for part in list(held):
-            out: list[tuple[int, int, int]] = []
+            out = array("q")
             group: list[tuple[bytes, tuple]] = []
             for share, right, payload in merged(held.pop(part)):
                 if share < GRAM and group:
                     judge(group, out)
                     group = []
+                    if len(out) > 8 * PIECE:
+                        yield from spans(out)
+                        out = array("q")
                 group.append((right, payload))
             if group:
                 judge(group, out)
-            table = np.array(out, np.int64).reshape(-1, 3)
-            yield from packed_rows(table[:, 0] % parts, 0, *np.ascontiguousarray(table.T))
+            yield from spans(out)
 
     return runs.repartition(parts, "part").mapInArrow(merge, PACKED)
 
