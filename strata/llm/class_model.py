@@ -1,10 +1,12 @@
 """Score texts with a class-based bigram model.
 
 The probability of a word is that of its class after the class of the word before, times that
-of the word within its class.  Exchange clustering finds the classes: each frequent word of a
-bounded sample moves to the class where it makes the sample likeliest, until few words move.
-Other words join the class that most words with their ending belong to.  All counts (words,
-classes and transitions) come from every training document.
+of the word within its class.  Exchange clustering finds the classes on all training texts:
+
+* Each frequent word is a unit of its own.  All other words, also those of texts to come, are
+  units by their last two bytes.  So the tables that tasks share have a fixed size.
+* In each round Spark counts, over all training texts, the classes before and after each unit.
+  Then one unit at a time moves to the class that makes the texts likeliest.
 
 Words are numbered within slices of documents.  Each slice's distinct words travel to the
 block that counts them, and the counts travel back, so no task needs the whole vocabulary.
@@ -12,16 +14,15 @@ block that counts them, and the counts travel back, so no task needs the whole v
 
 from __future__ import annotations
 
-from collections import Counter
+import uuid
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.hashing import LOWER, mix, word_hashes
+from strata.llm.hashing import LOWER, SPACE, word_hashes
 from strata.llm.languages import held_out_part
 from strata.session import new_location
 from strata.sources.tables import read_table
@@ -29,154 +30,204 @@ from strata.sources.tables import read_table
 CLASSES = 64
 END = np.uint64(0x5EED0FE2D0C5)  # the token that closes every text
 END_CLASS = CLASSES
+SIZE = CLASSES + 1
+FREQUENT, ENDINGS = 8192, 4096
+END_UNIT = FREQUENT + ENDINGS
+UNITS = END_UNIT + 1
 SLICE = 4_000_000
+PARTS = 8  # in which tables of counts are added up
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes], np.ndarray]]:
+    """(ids, lower-case texts, held out) of about SLICE bytes each, from (doc_id, text, held_out)."""
+    for batch in batches:
+        ids, held, texts, first, size = batch.column(0).to_pylist(), batch.column(2).to_pylist(), [], 0, 0
+        for i, text in enumerate(batch.column(1), 1):
+            texts.append((text.as_buffer().to_pybytes() if text.is_valid else b"").translate(LOWER))
+            size += len(texts[-1])
+            if size > SLICE or i == len(ids):
+                yield ids[first:i], texts, np.array(held[first:i], bool)
+                texts, first, size = [], i, 0
+
+
+def endings(texts: list[bytes]) -> np.ndarray:
+    """A number below ENDINGS for the last two bytes of each word."""
+    data = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)
+    gap = SPACE[data]
+    last = np.flatnonzero(~gap[:-1] & gap[1:])
+    return (np.where(gap[last - 1], 0, data[last - 1]).astype(np.int64) * 61 + data[last]) % ENDINGS
+
+
+def frequent_words(docs: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent words, from the most frequent ones of every slice of ``docs``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, raw, _ in slices(batches):
+            words, number = np.unique(word_hashes(raw)[0], return_counts=True)
+            top = np.argsort(-number, kind="stable")[:FREQUENT]
+            yield pa.record_batch([pa.array(words[top].view(np.int64)), pa.array(number[top])], names=["word", "n"])
+
+    words = docs.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return words.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+
+
+def in_parts(table: np.ndarray) -> pa.RecordBatch:
+    """Rows (part, x) of a table of counts; bytes of the same weight stand together, which compresses well."""
+    packed = [x.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for x in np.array_split(table.ravel(), PARTS)]
+    return pa.record_batch([pa.array(range(PARTS), pa.int32()), pa.array(packed, pa.binary())], names=["part", "x"])
+
+
+def unpacked(x: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def summed(tables: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of all tables of counts in ``tables`` (part, x)."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, x in zip(*[c.to_pylist() for c in batch.columns]):
+                total[part] = total.get(part, 0) + unpacked(x)
+        for part, table in total.items():
+            packed = table.view(np.uint8).reshape(-1, 8).T.tobytes()
+            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([packed], pa.binary())], names=["part", "x"])
+
+    rows = tables.repartition(PARTS, "part").mapInArrow(add, "part int, x binary").collect()
+    found = [unpacked(r["x"]) for r in sorted(rows, key=lambda r: r["part"])]
+    return np.concatenate(found).reshape(shape) if found else np.zeros(shape, np.int64)
+
+
+def word_units(x: bytes, y: bytes, units: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, missing ids, held out, numbers of tokens), word numbers and the unit of each word of a slice."""
+    code = np.ascontiguousarray(np.frombuffer(y, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
+    return np.frombuffer(x, np.int64).reshape(4, -1), code, np.frombuffer(units, np.uint16)
+
+
+def neighbours(numbered_slices: DataFrame, label: np.ndarray) -> np.ndarray:
+    """How often each unit stands before each class, after each class, and before itself."""
+    width = 2 * SIZE + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(UNITS * width, np.int64)
+        for batch in batches:
+            for row in zip(*batch.columns):
+                (_, _, held, sizes), code, units = word_units(*[c.as_py() for c in row])
+                after = units[code].astype(np.int64)
+                before = np.append(END_UNIT, after[:-1])
+                training = np.repeat(held == 0, sizes)
+                after, before = after[training], before[training]
+                for cell in (before * width + label[after], after * width + SIZE + label[before], after[after == before] * width + 2 * SIZE):
+                    total += np.bincount(cell, minlength=len(total))
+        yield in_parts(total)
+
+    return summed(numbered_slices.select("x", "y", "units").mapInArrow(count, "part int, x binary"), (UNITS, width))
 
 
 def entropy_terms(n: np.ndarray) -> np.ndarray:
     return n * np.log(np.maximum(n, 1))
 
 
-def exchange(pairs: np.ndarray, counts: np.ndarray, words: int, classes: int = CLASSES, rounds: int = 6) -> np.ndarray:
-    """Class of each of ``words`` words, from counted pairs of neighbours (first, second).
+def transitions(seen: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """How often each class follows each class."""
+    table = np.zeros((SIZE, SIZE), np.int64)
+    np.add.at(table, label, seen[:, :SIZE])
+    return table
+
 
-    Words start in classes by turns, most frequent first, and move one at a time to the
-    class that raises the likelihood of the pairs most.
+def exchange(seen: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """The class of each unit after one round of moves, the most frequent unit first.
+
+    ``seen`` counts the neighbours of each unit by the classes they had before the round.
     """
-    total = np.bincount(pairs[:, 0], counts, words) + np.bincount(pairs[:, 1], counts, words)
-    label = np.arange(words) % classes
-    table = np.zeros((classes, classes))
-    np.add.at(table, (label[pairs[:, 0]], label[pairs[:, 1]]), counts)
-    sides = []
-    for side in (0, 1):
-        order = np.argsort(pairs[:, side], kind="stable")
-        sides.append((pairs[order, 1 - side], counts[order], np.searchsorted(pairs[order, side], np.arange(words + 1))))
+    table, label = transitions(seen, label).astype(float), label.copy()
+    terms = entropy_terms(table)
+    often = seen[:, :SIZE].sum(axis=1)
+    for unit in np.argsort(-often, kind="stable"):
+        if unit == END_UNIT or not often[unit]:
+            continue
+        out, back, own, old = seen[unit, :SIZE].astype(float), seen[unit, SIZE:-1].astype(float), float(seen[unit, -1]), label[unit]
+        out[old] = max(0.0, out[old] - own)
+        back[old] = max(0.0, back[old] - own)
+
+        def move(to: int, sign: int) -> None:
+            table[to] += sign * out
+            table[:, to] += sign * back
+            table[to, to] += sign * own
+            terms[to], terms[:, to] = entropy_terms(table[to]), entropy_terms(table[:, to])
+
+        move(old, -1)
+        gain = (entropy_terms(table + out) - terms).sum(axis=1) + (entropy_terms(table + back[:, None]) - terms).sum(axis=0)
+        both, rows, columns = np.diag(table), table.sum(axis=1), table.sum(axis=0)
+        gain += (entropy_terms(both + out + back + own) - entropy_terms(both + out)
+                 - entropy_terms(both + back) + entropy_terms(both))
+        gain -= entropy_terms(rows + out.sum() + own) - entropy_terms(rows)
+        gain -= entropy_terms(columns + back.sum() + own) - entropy_terms(columns)
+        label[unit] = gain[:CLASSES].argmax()
+        move(label[unit], 1)
+    return label
+
+
+def find_classes(numbered_slices: DataFrame, rounds: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and how often each class follows each class in training texts."""
+    label = np.append(np.arange(UNITS - 1) % CLASSES, END_CLASS)
     for _ in range(rounds):
-        moved = 0
-        for word in np.argsort(-total):
-            (after, n_after, a), (before, n_before, b) = sides
-            right, left = slice(a[word], a[word + 1]), slice(b[word], b[word + 1])
-            own = n_after[right][after[right] == word].sum()
-            out = np.bincount(label[after[right]], n_after[right], classes)
-            back = np.bincount(label[before[left]], n_before[left], classes)
-            old = label[word]
-            out[old] -= own
-            back[old] -= own
-            table[old] -= out
-            table[:, old] -= back
-            table[old, old] -= own
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
-            gain = ((entropy_terms(table + out) - entropy_terms(table)).sum(axis=1)
-                    + (entropy_terms(table + back[:, None]) - entropy_terms(table)).sum(axis=0))
-            both = np.diag(table)
-            gain += (entropy_terms(both + out + back + own) - entropy_terms(both + out)
-                     - entropy_terms(both + back) + entropy_terms(both))
-            gain -= entropy_terms(rows + out.sum() + own) - entropy_terms(rows)
-            gain -= entropy_terms(columns + back.sum() + own) - entropy_terms(columns)
-            new = int(gain.argmax())
-            table[new] += out
-            table[:, new] += back
-            table[new, new] += own
-            label[word] = new
-            moved += new != old
-        if moved < words / 200:
+        before, label = label, exchange(neighbours(numbered_slices, label), label)
+        if (label == before).all():
             break
-    return label
+    return label, transitions(neighbours(numbered_slices, label), label)
 
 
-class WordClasses:
-    """Classes of frequent words by hash, and of other words by their last bytes."""
-
-    def __init__(self, texts: list[str], size: int = 6000):
-        tokens = [text.encode().translate(LOWER).split() for text in texts]
-        frequent = [w for w, _ in Counter(w for words in tokens for w in words).most_common(size)]
-        number = {w: i for i, w in enumerate(frequent)}
-        pairs = Counter((number[a], number[b]) for words in tokens for a, b in zip(words, words[1:])
-                        if a in number and b in number)
-        label = exchange(np.array(list(pairs), np.int64).reshape(-1, 2), np.array(list(pairs.values()), float), len(frequent)) \
-            if pairs else np.zeros(len(frequent), int)
-        self.tables = [self._table(frequent, label)]
-        for length in (3, 2, 1):
-            votes: dict[bytes, Counter] = {}
-            for word, c in zip(frequent, label.tolist()):
-                votes.setdefault(word[-length:], Counter())[c] += 1
-            self.tables.append(self._table(list(votes), np.array([v.most_common(1)[0][0] for v in votes.values()], int)))
-
-    @staticmethod
-    def _table(words: list[bytes], label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = word_hashes(words)[0]
-        order = np.argsort(hashes)
-        return hashes[order], label[order]
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        """Class of each word; class 0 where even the last byte is new."""
-        label = np.full(len(words), -1)
-        for (known, classes), length in zip(self.tables, (0, 3, 2, 1)):
-            left = np.flatnonzero(label < 0)
-            if len(left) and len(known):
-                hashes = word_hashes([words[i][-length:] for i in left])[0]
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                label[left] = np.where(known[at] == hashes, classes[at], -1)
-        return np.maximum(label, 0)
-
-
-def numbered(docs: DataFrame, classes: WordClasses, blocks: int) -> DataFrame:
+def numbered(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFrame:
     """Slices of documents with their words as numbers, and the words of each slice by block.
 
-    ``docs`` has doc_id, text and held_out.  Rows of kind 0 hold a slice: ids, marks, numbers
-    of tokens and word numbers.  Kind 1 holds its words of one block: hashes, counts in
-    training texts, classes and places in the slice.  Kind 2 holds its class transitions.
+    ``docs`` has doc_id, text and held_out.  Rows of kind 0 hold a slice: ids, marks and numbers
+    of tokens (x), word numbers (y) and the unit of each word.  Kind 1 holds its words of one
+    block: hashes (x), and counts in training texts, units and places in the slice (y).
+    Slices get a random name each time, so write the result before it is read twice.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
+    rank = np.argsort(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent[rank], rank))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts, held = (c.to_pylist() for c in batch.columns)
-            raw = [(t or "").encode().translate(LOWER) for t in texts]
-            edges = np.searchsorted(np.cumsum([0, *map(len, raw)]), np.arange(0, sum(map(len, raw)) + SLICE, SLICE))
-            for x, y in zip(edges[:-1], [*edges[1:-1], len(raw)]):
-                if x < y:
-                    yield from one(ids[x:y], raw[x:y], np.array(held[x:y], bool))
-
-    def one(ids: list, raw: list[bytes], held: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for ids, raw, held in slices(batches):
+            yield one(ids, raw, held)
+
+    def one(ids: list, raw: list[bytes], held: np.ndarray) -> pa.RecordBatch:
         spoken, first = word_hashes(raw)
         sizes = np.diff(first) + 1
         ends = np.cumsum(sizes) - 1
-        tokens = np.full(sizes.sum(), END)
+        tokens, unit = np.full(sizes.sum(), END), np.full(sizes.sum(), ENDINGS)
         is_word = np.ones(len(tokens), bool)
         is_word[ends] = False
-        tokens[is_word] = spoken
+        tokens[is_word], unit[is_word] = spoken, endings(raw)
         words, where, code = np.unique(tokens, return_index=True, return_inverse=True)
         order = np.argsort(-np.bincount(code), kind="stable")  # small numbers for frequent words
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        words, where, code = words[order], where[order], place[code]
-        text = b" ".join(w for t in raw for w in (t, b"\x00end")).split()
-        label = shared.value.of([text[i] for i in where])
-        label[words == END] = END_CLASS
-        training = np.repeat(~held, sizes)
-        count = np.bincount(code[training], minlength=len(words))
-        after = label[code]
-        before = np.append(END_CLASS, after[:-1])
-        moves = np.bincount(before[training] * (CLASSES + 1) + after[training], minlength=(CLASSES + 1) ** 2)
-        key = int(mix(np.array([hash(tuple(ids[:50])) & 0x7FFFFFFFFFFFFFFF], np.uint64) + words[:1] + np.uint64(len(code)))[0] >> np.uint64(1))
+        words, unit, code = words[order], FREQUENT + unit[where[order]], place[code]
+        known, rank = shared.value
+        if len(known):
+            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+            unit = np.where(known[at] == words, rank[at], unit)
+        count = np.bincount(code[np.repeat(~held, sizes)], minlength=len(words))
+        key = uuid.uuid4().int >> 65  # slices of repeated rows are equal, so their content can't name them
         table = np.stack([np.array([0 if i is None else i for i in ids], np.int64), np.array([i is None for i in ids], np.int64),
                           held.astype(np.int64), sizes])
-        rows = [(0, key, 0, table.tobytes(), code.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()),
-                (2, 0, 0, moves.astype(np.int64).tobytes(), b"")]
+        rows = [(0, key, 0, table.tobytes(), code.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), unit.astype(np.uint16).tobytes())]
         block = (((words >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(int)
         for b in np.unique(block):
             own = np.flatnonzero(block == b)
-            cells = np.stack([count[own], label[own], own]).astype(np.int32)
-            rows.append((1, key, int(b), words[own].tobytes(), cells.tobytes()))
-        kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["kind", "slice", "block", "x", "y"])
+            rows.append((1, key, int(b), words[own].tobytes(), np.stack([count[own], unit[own], own]).astype(np.int32).tobytes(), None))
+        kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["kind", "slice", "block", "x", "y", "units"])
 
-    return docs.select("doc_id", "text", "held_out").mapInArrow(number, "kind int, slice long, block int, x binary, y binary")
+    return docs.mapInArrow(number, "kind int, slice long, block int, x binary, y binary, units binary")
 
 
 def counted(parts: DataFrame, blocks: int) -> DataFrame:
-    """Total counts for each slice's words (x: places, y: counts and classes), and per block
-    the number of distinct training words of each class (slice -1)."""
+    """Total counts for each slice's words (x: places, y: counts), and per block the number of
+    distinct training words of each unit (no slice; x: units, y: numbers)."""
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple]] = {}
@@ -188,10 +239,10 @@ def counted(parts: DataFrame, blocks: int) -> DataFrame:
             cells = np.concatenate([np.frombuffer(y, np.int32).reshape(3, -1) for _, _, y in rows], axis=1)
             _, first, code = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
             count = np.bincount(code, cells[0]).astype(np.int64)
-            sorts = np.bincount(cells[1][first][count > 0], minlength=CLASSES + 1)
+            units, number = np.unique(cells[1][first][count > 0], return_counts=True)
             cuts = np.cumsum([0, *map(len, words)])
-            out = [(-1, sorts.tobytes(), b"")]
-            out += [(key, cells[2, a:b].tobytes(), np.stack([count[code[a:b]], cells[1, a:b]]).tobytes())
+            out = [(None, units.astype(np.int32).tobytes(), number.astype(np.int64).tobytes())]
+            out += [(key, cells[2, a:b].tobytes(), count[code[a:b]].tobytes())
                     for (key, _, _), a, b in zip(rows, cuts[:-1], cuts[1:])]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), [pa.int64(), pa.binary(), pa.binary()])], names=["slice", "x", "y"])
 
@@ -199,29 +250,45 @@ def counted(parts: DataFrame, blocks: int) -> DataFrame:
             .mapInArrow(total, "slice long, x binary, y binary"))
 
 
-def score_slices(numbered_slices: DataFrame, counts: DataFrame, moves: np.ndarray, sorts: np.ndarray, slices: int) -> DataFrame:
-    """Score every document of every slice once the counts of its words have come back."""
+def words_per_unit(counts: DataFrame) -> np.ndarray:
+    """Number of distinct training words of each unit."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(UNITS, np.int64)
+        for batch in batches:
+            for x, y in zip(*[c.to_pylist() for c in batch.columns]):
+                total[np.frombuffer(x, np.int32)] += np.frombuffer(y, np.int64)
+        yield in_parts(total)
+
+    return summed(counts.where("slice IS NULL").select("x", "y").mapInArrow(add, "part int, x binary"), (UNITS,))
+
+
+def score_slices(numbered_slices: DataFrame, counts: DataFrame, labels: np.ndarray, moves: np.ndarray, sorts: np.ndarray, parts: int) -> DataFrame:
+    """Score every document of every slice once the counts of its words have come back.
+
+    ``labels`` has the class of each unit, ``moves`` how often classes follow each other and
+    ``sorts`` the number of distinct words of each class.
+    """
     n, v = int(moves.sum()), int(sorts.sum())
-    size = CLASSES + 1
-    single = (moves.sum(axis=0) + 0.5) / (n + 0.5 * size)
+    single = (moves.sum(axis=0) + 0.5) / (n + 0.5 * SIZE)
     move = (moves + 20 * single) / (moves.sum(axis=1, keepdims=True) + 20)
     per_class = moves.sum(axis=0) + 0.5 * (sorts + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple]] = {}
         for batch in batches:
-            for key, kind, x, y in zip(*[c.to_pylist() for c in batch.columns]):
-                held.setdefault(key, []).append((kind, x, y))
-        for rows in held.values():
-            places = np.concatenate([np.frombuffer(x, np.int32) for kind, x, _ in rows if kind])
-            found = np.concatenate([np.frombuffer(y, np.int64).reshape(2, -1) for kind, _, y in rows if kind], axis=1)
-            count, label = np.empty((2, len(places)), np.int64)
-            count[places], label[places] = found
-            for kind, x, y in rows:
-                if kind:
+            for key, *row in zip(*[c.to_pylist() for c in batch.columns]):
+                held.setdefault(key, []).append(row)
+        while held:
+            rows = held.popitem()[1]
+            places = np.concatenate([np.frombuffer(x, np.int32) for x, _, units in rows if units is None])
+            count = np.empty(len(places), np.int64)
+            count[places] = np.concatenate([np.frombuffer(y, np.int64) for _, y, units in rows if units is None])
+            for row in rows:
+                if row[2] is None:
                     continue
-                ids, missing, held_out, sizes = np.frombuffer(x, np.int64).reshape(4, -1)
-                code = np.ascontiguousarray(np.frombuffer(y, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
+                (ids, missing, held_out, sizes), code, units = word_units(*row)
+                label = labels[units]
                 base = (count + 0.5) / (n + 0.5 * (v + 1))
                 within = (count + 0.5) / per_class[label]
                 after = label[code]
@@ -234,35 +301,29 @@ def score_slices(numbered_slices: DataFrame, counts: DataFrame, moves: np.ndarra
                     pa.array(np.add.reduceat(np.log10(base)[code], starts)), pa.array(np.add.reduceat(model, starts))],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    both = numbered_slices.select("slice", F.lit(0).alias("kind"), "x", "y").union(
-        counts.select("slice", F.lit(1), "x", "y"))
-    return both.repartition(slices, "slice").mapInArrow(
+    both = numbered_slices.select("slice", "x", "y", "units").unionByName(counts.where("slice IS NOT NULL"), allowMissingColumns=True)
+    return both.repartition(parts, "slice").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def score_texts(spark: SparkSession, docs: DataFrame, sample: int = 1500) -> DataFrame:
+def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Score all rows of ``docs`` (doc_id, text, held_out); those not held out are learned from.
 
-    ``sample`` is about how many documents the word classes are found on.  A null text counts
-    as empty and has the end token alone.  Repeated rows count and score each on its own.
+    A null text counts as empty and has the end token alone.  Repeated rows count and score
+    each on its own.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", "held_out")
     learned = docs.where("NOT held_out")
-    rows = max(1, learned.count())
-    picked = learned.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, sample / rows))
-    classes = WordClasses([r["text"] for r in picked.where("text IS NOT NULL").select("text").toLocalIterator()])
-    blocks = 1 + rows // 5000
+    blocks = 1 + learned.count() // 5000
     path = new_location(spark, "numbered")
-    numbered(docs, classes, blocks).write.parquet(path)
+    numbered(docs, frequent_words(learned), blocks).write.parquet(path)
     parts = spark.read.parquet(path)
     path = new_location(spark, "counted")
     counted(parts, blocks).write.parquet(path)
     counts = spark.read.parquet(path)
-    size = CLASSES + 1
-    add = lambda frame: reduce(np.add, (np.frombuffer(r["x"], np.int64) for r in frame.toLocalIterator()), np.zeros(1, np.int64))
-    moves, sorts = add(parts.where("kind = 2").select("x")), add(counts.where("slice = -1").select("x"))
-    moves = np.zeros((size, size), np.int64) + moves.reshape(-1, size if len(moves) > 1 else 1)
-    return score_slices(parts.where("kind = 0"), counts.where("slice != -1"), moves, np.zeros(size, np.int64) + sorts, blocks)
+    labels, moves = find_classes(parts.where("kind = 0"))
+    sorts = np.bincount(labels, words_per_unit(counts), SIZE)
+    return score_slices(parts.where("kind = 0"), counts, labels, moves, sorts, blocks)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

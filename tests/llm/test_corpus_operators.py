@@ -175,6 +175,37 @@ def test_class_model_counts_and_beats_single_words(spark):
     assert all(got[i].score > got[i].base_score for i in range(0, 60, 3))
 
 
+def test_word_classes_come_from_all_texts(spark):
+    # Made-up words: one of two openers stands before one of two closers, in documents of their own.
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"open{k}{rng.randrange(2)} shut{k}{rng.randrange(2)}" for _ in range(40))) for k in range(5) for i in range(k * 20, k * 20 + 20)]
+    table = spark.createDataFrame([*rows, (100, None)], "doc_id long, text string").withColumn("held_out", F.col("doc_id") == 0)
+    learned = table.where("NOT held_out")
+    frequent = class_model.frequent_words(learned)
+    count = Counter(w for i, t in rows if i for w in t.split())
+    assert len(frequent) == len(count) == 20
+    slices = class_model.numbered(table, frequent, 2).where("kind = 0").checkpoint()
+    labels = np.append(np.arange(class_model.UNITS - 1) % 7, class_model.END_CLASS)
+    words = {w: int(np.flatnonzero(frequent == class_model.word_hashes([w.encode()])[0][0])[0]) for w in count}
+    pairs = Counter(p for i, t in [*rows, (100, "")] if i for p in zip(["", *t.split()], [*t.split(), ""]))
+    of = lambda word: labels[words[word]] if word else class_model.END_CLASS
+    want = np.zeros((class_model.SIZE, class_model.SIZE), int)
+    for (a, b), n in pairs.items():
+        want[of(a), of(b)] += n
+    assert (class_model.transitions(class_model.neighbours(slices, labels), labels) == want).all()
+    found, moves = class_model.find_classes(slices)
+    likelihood = lambda t: sum(class_model.entropy_terms(x).sum() * sign for x, sign in ((t, 1), (t.sum(axis=0), -1), (t.sum(axis=1), -1)))
+    assert moves.sum() == want.sum() and likelihood(moves) > likelihood(want)
+
+
+def test_class_model_scores_odd_texts(spark):
+    rows = [(1, "a b " * 300_000, 1), (2, "a b", 2), (2, "a b", 2), (None, " \t", 3), (4, "é b", 4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, units int").withColumn("held_out", F.lit(False))
+    got = class_model.score_texts(spark, table).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in got) == [(0, 1, 1), (1, 600_001, 600_001), (2, 3, 3), (2, 3, 3), (4, 3, 3)]
+    assert all(np.isfinite(r.score) for r in got) and len({r.score for r in got if r.doc_id == 2}) == 1
+
+
 def test_private_data(spark):
     table = spark.createDataFrame([(1, "é😀 a@b.co, +12345678901, 1.1.1.1, 4111 1111 1111 1111"), (2, None), (3, "256.1.1.1"), (4, "a@b.c_d@e.f")],
                                   "doc_id long, text string")
