@@ -35,7 +35,7 @@ FREQUENT, ENDINGS = 8192, 4096
 END_UNIT = FREQUENT + ENDINGS
 UNITS = END_UNIT + 1
 SLICE = 4_000_000
-PARTS = 8  # in which tables of counts are added up
+PARTS = 32  # in which tables of counts are added up
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes], np.ndarray]]:
@@ -71,14 +71,20 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
     return words.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
 
 
-def in_parts(table: np.ndarray) -> pa.RecordBatch:
-    """Rows (part, x) of a table of counts; bytes of the same weight stand together, which compresses well."""
-    packed = [x.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for x in np.array_split(table.ravel(), PARTS)]
-    return pa.record_batch([pa.array(range(PARTS), pa.int32()), pa.array(packed, pa.binary())], names=["part", "x"])
+def packed(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes, those of the same weight side by side."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
 
+def unpacked(x: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(x), "zstd").read(), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
-def unpacked(x: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+def in_parts(table: np.ndarray) -> pa.RecordBatch:
+    """Rows (part, x) of a table of counts."""
+    return pa.record_batch([pa.array(range(PARTS), pa.int32()), pa.array([packed(x) for x in np.array_split(table.ravel(), PARTS)], pa.binary())],
+                           names=["part", "x"])
 
 
 def summed(tables: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
@@ -90,8 +96,7 @@ def summed(tables: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
             for part, x in zip(*[c.to_pylist() for c in batch.columns]):
                 total[part] = total.get(part, 0) + unpacked(x)
         for part, table in total.items():
-            packed = table.view(np.uint8).reshape(-1, 8).T.tobytes()
-            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([packed], pa.binary())], names=["part", "x"])
+            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([packed(table)], pa.binary())], names=["part", "x"])
 
     rows = tables.repartition(PARTS, "part").mapInArrow(add, "part int, x binary").collect()
     found = [unpacked(r["x"]) for r in sorted(rows, key=lambda r: r["part"])]
@@ -100,8 +105,7 @@ def summed(tables: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
 
 def word_units(x: bytes, y: bytes, units: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(ids, missing ids, held out, numbers of tokens), word numbers and the unit of each word of a slice."""
-    code = np.ascontiguousarray(np.frombuffer(y, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
-    return np.frombuffer(x, np.int64).reshape(4, -1), code, np.frombuffer(units, np.uint16)
+    return np.frombuffer(x, np.int64).reshape(4, -1), unpacked(y, np.uint32), np.frombuffer(units, np.uint16)
 
 
 def neighbours(numbered_slices: DataFrame, label: np.ndarray) -> np.ndarray:
@@ -214,11 +218,11 @@ def numbered(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFrame:
         key = uuid.uuid4().int >> 65  # slices of repeated rows are equal, so their content can't name them
         table = np.stack([np.array([0 if i is None else i for i in ids], np.int64), np.array([i is None for i in ids], np.int64),
                           held.astype(np.int64), sizes])
-        rows = [(0, key, 0, table.tobytes(), code.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), unit.astype(np.uint16).tobytes())]
+        rows = [(0, key, 0, table.tobytes(), packed(code.astype(np.uint32)), unit.astype(np.uint16).tobytes())]
         block = (((words >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(int)
         for b in np.unique(block):
             own = np.flatnonzero(block == b)
-            rows.append((1, key, int(b), words[own].tobytes(), np.stack([count[own], unit[own], own]).astype(np.int32).tobytes(), None))
+            rows.append((1, key, int(b), words[own].tobytes(), packed(np.concatenate([count[own], unit[own], own]).astype(np.int32)), None))
         kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
         return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["kind", "slice", "block", "x", "y", "units"])
 
@@ -236,13 +240,13 @@ def counted(parts: DataFrame, blocks: int) -> DataFrame:
                 held.setdefault(block, []).append((key, x, y))
         for rows in held.values():
             words = [np.frombuffer(x, np.uint64) for _, x, _ in rows]
-            cells = np.concatenate([np.frombuffer(y, np.int32).reshape(3, -1) for _, _, y in rows], axis=1)
+            cells = np.concatenate([unpacked(y, np.int32).reshape(3, -1) for _, _, y in rows], axis=1)
             _, first, code = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
             count = np.bincount(code, cells[0]).astype(np.int64)
             units, number = np.unique(cells[1][first][count > 0], return_counts=True)
             cuts = np.cumsum([0, *map(len, words)])
             out = [(None, units.astype(np.int32).tobytes(), number.astype(np.int64).tobytes())]
-            out += [(key, cells[2, a:b].tobytes(), count[code[a:b]].tobytes())
+            out += [(key, packed(cells[2, a:b]), packed(count[code[a:b]]))
                     for (key, _, _), a, b in zip(rows, cuts[:-1], cuts[1:])]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), [pa.int64(), pa.binary(), pa.binary()])], names=["slice", "x", "y"])
 
@@ -281,9 +285,9 @@ def score_slices(numbered_slices: DataFrame, counts: DataFrame, labels: np.ndarr
                 held.setdefault(key, []).append(row)
         while held:
             rows = held.popitem()[1]
-            places = np.concatenate([np.frombuffer(x, np.int32) for x, _, units in rows if units is None])
+            places = np.concatenate([unpacked(x, np.int32) for x, _, units in rows if units is None])
             count = np.empty(len(places), np.int64)
-            count[places] = np.concatenate([np.frombuffer(y, np.int64) for _, y, units in rows if units is None])
+            count[places] = np.concatenate([unpacked(y) for _, y, units in rows if units is None])
             for row in rows:
                 if row[2] is None:
                     continue
