@@ -29,14 +29,17 @@ PATTERNS = {
 }
 NUMBERS = r"(?<![0-9])\(?[0-9][0-9() ./-]{6,}[0-9]"
 TOKENS = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}+"
-WORDS = r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{6,}+"
+NUMBERED = TOKENS.replace("{12,}", "{6,}")
 KEYWORD = r"(?i)(?:password|passwd|token|secret|key)\s*[:=]?\s*[\"']?$"
 # A name that ends in "key", such as "hockey", is no credential keyword.
 ASSIGNED = (r"(?i)(?:password|passwd|token|secret|(?:api|access|auth|private|secret|(?<![a-z]))key)"
             r"[\"']?\s*+[:=]\s*+")
 ASSIGNMENT = ASSIGNED + r"""(?:"[^"\n]++(?=")|'[^'\n]++(?=')|["']?(?![:=])[^\s"']*[^\s"'.,;])"""
-# Documents without any of these hold no example of private data.
-CANDIDATE = r"[@+]|[0-9]\.[0-9]++\.[0-9]|[0-9](?:[ -]?[0-9]){13}|(?i:password|passwd|token|secret|key)"
+# Words without digits; those that follow a credential keyword are left out where a text holds one.
+PLAIN = r"(?<![A-Za-z0-9_+/=-])[A-Za-z_+/=-]{6,}+(?![0-9])"
+HOLDS_KEYWORD = "(?i)password|passwd|token|secret|key"
+PLAIN_APART = r"(?<!(?i:password|passwd|token|secret|key)\s{0,9}[:=]?\s{0,9}[\"']?)" + PLAIN
+AROUND_EMAIL = r"(?<![A-Za-z0-9._%+/=-])[A-Za-z0-9._%+/=-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++[A-Za-z0-9_+/=-]*+"
 FEATURES = {
     "size": "length({v})", "digits": "regexp_count({v}, '[0-9]')", "capitals": "regexp_count({v}, '[A-Z]')",
     "small": "regexp_count({v}, '[a-z]')", "marks": "regexp_count({v}, '[ ()./-]')",
@@ -100,53 +103,62 @@ def overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
-def tree_sql(node, names: list[str], value: str) -> str:
-    """A decision tree over features of the column ``value`` as SQL."""
+def tree_sql(node, features: list[str]) -> str:
+    """A decision tree as SQL, given the SQL of each feature."""
     if node.getClass().getSimpleName() == "LeafNode":
         return f"{node.prediction()}D"
-    test = f"{FEATURES[names[node.split().featureIndex()]].format(v=value)} <= {node.split().threshold()}D"
-    return (f"CASE WHEN {test} THEN {tree_sql(node.leftChild(), names, value)} "
-            f"ELSE {tree_sql(node.rightChild(), names, value)} END")
+    test = f"{features[node.split().featureIndex()]} <= {node.split().threshold()}D"
+    return f"CASE WHEN {test} THEN {tree_sql(node.leftChild(), features)} ELSE {tree_sql(node.rightChild(), features)} END"
 
 
-def learn_judgement(docs: DataFrame, documents: int = 10_000, precision: float = 0.99) -> str:
-    """Train the trees on about ``documents`` documents, picked by a hash of their text.
+def examples(docs: DataFrame) -> DataFrame:
+    """Count every example and counter-example of private data in the texts: ``value, private, n``.
 
-    Only documents that may hold private data are picked, so that rare examples are met.
     Certain spans and tokens after a credential keyword are examples of private data; plain
     words and short numbers are counter-examples; whatever lies between teaches nothing.
+    """
+    body = F.col("body")
+    private = lambda s: overlaps(s, F.col("certain")) | F.rlike(s["before"], F.lit(KEYWORD))
+    judged = F.transform(proposals(body, [NUMBERS, NUMBERED]), lambda s: F.struct(s["value"], private(s).alias("private")))
+    telling = F.filter(judged, lambda s: F.when(s["private"], F.regexp_count(s["value"], F.lit("[0-9]")) > 3)
+                       .otherwise(F.rlike(s["value"], F.lit("^[0-9]{1,8}$"))))
+    # Words without digits abound, so they are read without their places.
+    apart = F.when(body.contains("@"), F.regexp_replace(body, AROUND_EMAIL, "@")).otherwise(body)
+    words = F.when(body.rlike(HOLDS_KEYWORD), F.regexp_extract_all(apart, F.lit(PLAIN_APART), F.lit(0))).otherwise(
+        F.regexp_extract_all(apart, F.lit(PLAIN), F.lit(0)))
+    plain = F.transform(words, lambda v: F.struct(v.alias("value"), F.lit(False).alias("private")))
+    found_in = with_certain_spans(docs.select("text")).select(F.concat(F.when(body.rlike("[0-9]"), telling).otherwise(F.array()), plain).alias("all"))
+    return found_in.select(F.explode("all").alias("s")).groupBy("s.value", "s.private").agg(F.count("*").alias("n"))
+
+
+def learn_judgement(docs: DataFrame, precision: float = 0.99) -> str:
+    """Train the trees on the examples of all documents, counted by their features.
+
     Returns the test as SQL over a column ``value``.  It is false for every value when a sort
     of example is missing or no threshold is precise enough.
     """
-    docs = docs.where(F.col("text").rlike(CANDIDATE))
-    share = documents / max(1, docs.count())
-    picked = with_certain_spans(docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).select("text"))
-    spans = (picked.select(F.explode(proposals(F.col("body"), [NUMBERS, WORDS])).alias("s"), "certain")
-             .select("s.value", (overlaps(F.col("s"), F.col("certain")) | F.rlike("s.before", F.lit(KEYWORD))).alias("private"))
-             .withColumn("digits", F.regexp_count("value", F.lit("[0-9]")))
-             .where("private AND digits > 3 OR NOT private AND (digits = 0 OR digits = length(value) AND digits < 9)"))
-    plain = ~F.col("private") & (F.crc32("value") % 50 > 0)  # plain words abound
-    examples = (spans.where(~plain).select("value", F.col("private").cast("int").alias("label"),
-                                           *[F.expr(sql.format(v="value")).cast("double").alias(name) for name, sql in FEATURES.items()])
-                .withColumn("calibrates", F.pmod(F.xxhash64("value"), F.lit(2)) == 0))
-    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples).persist()
+    weight = F.when(F.col("private") | F.col("value").rlike("[0-9]"), F.col("n")).otherwise(F.col("n") / 50)  # plain words abound
+    features = [F.expr(sql.format(v="value")).cast("double").alias(name) for name, sql in FEATURES.items()]
+    counted = (examples(docs).select(*features, F.col("private").cast("int").alias("label"),
+                                     (F.pmod(F.xxhash64("value"), F.lit(2)) == 0).alias("calibrates"), weight.alias("weight"))
+               .groupBy(*FEATURES, "label", "calibrates").agg(F.sum("weight").alias("weight")))
+    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(counted).persist()
     learns = table.where("NOT calibrates")
     if learns.agg(F.count_distinct("label")).first()[0] < 2:
         table.unpersist()
         return "false"
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(learns)
-    names = list(FEATURES)
-    odds = " + ".join(f"{weight}D * ({tree_sql(tree._call_java('rootNode'), names, 'value')})"
-                      for weight, tree in zip(model.treeWeights, model.trees))
-    scored = table.where("calibrates").groupBy(F.round(F.expr(odds), 2).alias("odds")).agg(
-        F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("odds")).collect()
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="weight").fit(learns)
+    odds = lambda features: " + ".join(f"{weight}D * ({tree_sql(tree._call_java('rootNode'), features)})"
+                                       for weight, tree in zip(model.treeWeights, model.trees))
+    scored = table.where("calibrates").groupBy(F.round(F.expr(odds(list(FEATURES))), 2).alias("odds")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).orderBy(F.desc("odds")).collect()
     table.unpersist()
     threshold, right, total = float("inf"), 0, 0
     for row in scored:
         right, total = right + row["right"], total + row["all"]
         if right >= precision * total:
             threshold = row["odds"] - 0.005
-    return "false" if threshold == float("inf") else f"({odds}) >= {threshold}D"
+    return "false" if threshold == float("inf") else f"({odds([sql.format(v='value') for sql in FEATURES.values()])}) >= {threshold}D"
 
 
 def private_spans(docs: DataFrame) -> DataFrame:

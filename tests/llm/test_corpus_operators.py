@@ -233,6 +233,15 @@ def test_keywords_count_where_examples_are_rare(spark):
         assert private_data.redact(table).first().text == f"token [SECRET] {plain}"
 
 
+def test_every_document_teaches_what_is_private(spark):
+    # The tokens are made up for the test: one to learn from and one to calibrate by, among many other documents.
+    half = F.pmod(F.xxhash64("value"), F.lit(2))
+    values = spark.range(20).select(F.format_string("zebra%d", F.col("id") + 20417583).alias("value")).groupBy(half).agg(F.min("value").alias("value"))
+    rare = values.select(F.concat(F.lit("token "), "value", F.lit(" among several ordinary words")).alias("text"))
+    many = spark.range(90_000).select(F.format_string("key %d", "id").alias("text"))
+    assert private_data.learn_judgement(many.union(rare)) != "false"
+
+
 def test_leaks_are_found_after_edits(spark):
     rng = random.Random(6)
     items = [words(rng, 25) for _ in range(20)]
