@@ -268,3 +268,17 @@ def test_people_lines_are_accepted_or_refused_once(spark, tmp_path):
     bad = {3: "short", 4: "short", 5: "short", 7: "age", 8: "age", 9: "short", 11: "age", 12: "age"}
     assert sorted(map(tuple, accepted.collect())) == sorted((100 * run + i, *p) for run in range(2) for i, p in good.items())
     assert sorted((r.line_id, r.reason) for r in refused.collect()) == sorted((100 * run + i, why) for run in range(2) for i, why in bad.items())
+
+
+def test_ad_attribution_reads_each_event_once(spark, data_root, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+    flat = events.flat_events(spark, str(data_root / "sf0.001"))
+
+    def count(value):
+        read.add(1)
+        return True
+
+    counted = flat.where(F.udf(count, "boolean").asNondeterministic()("line_id"))
+    monkeypatch.setattr(events, "flat_events", lambda *_: counted)
+    events.ad_conversion_attribution(spark, str(data_root / "sf0.001")).collect()
+    assert read.value == flat.count()
