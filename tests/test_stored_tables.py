@@ -94,6 +94,14 @@ def test_inbox_upkeep_day_by_day(spark, tmp_path):
         require_equal_inboxes(kept.inbox(), kept.inbox().limit(1))
 
 
+def test_inbox_is_read_without_a_sort(spark, tmp_path, capsys):
+    kept = StoredFeed(spark, str(tmp_path / "feed"))
+    kept.stored.add({"inbox": spark.createDataFrame([("ann", "bob", 1, "bob_1", "added")], "user string, author string, ts long, post_id string, change string")})
+    kept.inbox().explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_inbox_maintenance_job(spark, folder):
     got = feed.feed_inbox_maintenance(spark, folder)
     f, p = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("feed_follows", "feed_posts"))
