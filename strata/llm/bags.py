@@ -11,22 +11,21 @@ import numpy as np
 class TokenRows:
     """Remembers one vector per token, so that a token is analysed once and then only counted.
 
-    ``analyse`` maps a token to its vector.  At most ``limit`` tokens are remembered at a
+    ``analyse`` maps new tokens to their vectors, all those of a text at once.  At most ``limit`` tokens are remembered at a
     time; beyond that the table starts afresh, which costs time but changes no result.
     """
 
-    def __init__(self, analyse: Callable[[str], np.ndarray], width: int, limit: int = 250_000):
+    def __init__(self, analyse: Callable[[list[str]], np.ndarray], width: int, limit: int = 250_000):
         self.analyse, self.limit = analyse, limit
         self.index: dict[str, int] = {}
         self.rows = np.zeros((4096, width))
 
-    def _add(self, token: str) -> int:
-        at = len(self.index)
-        if at == len(self.rows):
+    def _add(self, tokens: list[str]) -> None:
+        start, end = len(self.index), len(self.index) + len(tokens)
+        while end > len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[at] = self.analyse(token)
-        self.index[token] = at
-        return at
+        self.rows[start:end] = self.analyse(tokens)
+        self.index.update(zip(tokens, range(start, end)))
 
     def total(self, tokens: list[str]) -> np.ndarray:
         """Sum of the vectors of all ``tokens``, repeats included."""
@@ -35,5 +34,6 @@ class TokenRows:
             self.index = {}
         at = [self.index.get(token, -1) for token in counts]
         if -1 in at:
-            at = [self._add(token) if i < 0 else i for token, i in zip(counts, at)]
+            self._add([token for token, i in zip(counts, at) if i < 0])
+            at = [self.index[token] for token in counts]
         return np.fromiter(counts.values(), float, len(counts)) @ self.rows[at]

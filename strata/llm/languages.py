@@ -25,9 +25,16 @@ UNKNOWN = "und"
 #: Signs for numbers that aren't decimal digits, such as fractions, which \w takes in.
 NUMERALS = "".join(c for c in map(chr, range(0x80, sys.maxunicode)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+LETTERS_OR_NUMERALS = re.compile(r"[^\W\d_]+")
 LONGEST = 4
 
 
+def letter_words(text: str) -> list[str]:
+    """Words of letters.  The long list of numerals is slow to match, so it is used only where a text holds some."""
+    words = LETTERS_OR_NUMERALS.findall(text)
+    return words if all(map(str.isalpha, words)) else LETTERS.findall(text)
+
+
 def grams(word: str, n: int) -> list[str]:
     """Character n-grams of a word with its edges marked; single letters have no marks."""
     edged = f"<{word}>" if n > 1 else word
@@ -41,7 +48,7 @@ def word_counts(sample: DataFrame) -> DataFrame:
         for batch in batches:
             found: defaultdict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found[lang].update(LETTERS.findall(text.lower()))
+                found[lang].update(letter_words(text.lower()))
             rows = [(lang, word, n) for lang, words in found.items() for word, n in words.items()]
             langs, words, numbers = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch([pa.array(langs, pa.string()), pa.array(words, pa.string()),
@@ -64,40 +71,50 @@ class LanguageModel:
                 for key in grams(word, size) if size else [word]:
                     table.setdefault(key, [0] * len(place))[place[lang]] += n
         self.rows: list[dict[str, int]] = []
-        self.scores: list[np.ndarray] = []
+        scores = [np.zeros((1, len(place)), np.float32)]  # the first row is for words of which nothing is known
         for size, table in enumerate(tables):
             seen = np.array(list(table.values()), float).reshape(len(table), len(place))
             score = np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * len(seen)))
             known = np.flatnonzero(seen.sum(axis=1) >= (1 if size else least))
             keys = list(table)
-            self.rows.append({keys[i]: row for row, i in enumerate(known)})
-            self.scores.append((score - score.mean(axis=1, keepdims=True))[known].astype(np.float32))
+            self.rows.append({keys[i]: row for row, i in enumerate(known, sum(map(len, scores)))})
+            scores.append((score - score.mean(axis=1, keepdims=True))[known].astype(np.float32))
+        self.scores = np.concatenate(scores)
 
-    def word_score(self, word: str) -> np.ndarray:
-        """Log-likelihood of one word per language, relative to the mean over languages."""
+    def word_rows(self, word: str) -> list[int]:
+        """Rows of ``scores`` whose mean is the log-likelihood of a word per language, relative to that of all languages."""
         if word in self.rows[0]:
-            return self.scores[0][self.rows[0][word]]
+            return [self.rows[0][word]]
         for size in range(LONGEST, 0, -1):
             known = self.rows[size]
             if found := [known[g] for g in grams(word, size) if g in known]:
-                return self.scores[size][found].mean(axis=0)
-        return np.zeros(len(self.langs))
-
-    def token_score(self, token: str) -> np.ndarray:
-        """Scores of the words in a token between white space, and their number at the end."""
-        words = LETTERS.findall(token)
-        total = self.word_score(words[0]) if words else np.zeros(len(self.langs))
-        for word in words[1:]:
-            total = total + self.word_score(word)
-        return np.append(total, len(words))
-
-    def known_score(self, token: str) -> np.ndarray:
-        """As ``token_score``, but only words with a letter seen in training are numbered."""
-        total = self.token_score(token)
-        total[-1] = sum(any(c in self.rows[1] for c in word) for word in LETTERS.findall(token))
+                return found
+        return [0]
+
+    def token_scores(self, tokens: list[str]) -> np.ndarray:
+        """For each token between white space the summed scores of its words, and their number at the end."""
+        words = [letter_words(token) for token in tokens]
+        numbers = np.array([len(w) for w in words])
+        total = np.zeros((len(tokens), len(self.langs) + 1))
+        total[:, -1] = numbers
+        if rows := [self.word_rows(word) for some in words for word in some]:
+            sizes, some = np.array([len(r) for r in rows]), numbers > 0
+            means = sums(self.scores[[row for r in rows for row in r]], sizes) / sizes[:, None].astype(np.float32)
+            total[some, :-1] = sums(means, numbers[some])
+        return total
+
+    def known_scores(self, tokens: list[str]) -> np.ndarray:
+        """As ``token_scores``, but only words with a letter seen in training are numbered."""
+        total, letters = self.token_scores(tokens), self.rows[1].keys()
+        total[:, -1] = [sum(not letters.isdisjoint(word) for word in letter_words(token)) for token in tokens]
         return total
 
 
+def sums(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive rows, given how many belong to each sum (one at least)."""
+    return np.add.reduceat(rows, np.cumsum(sizes) - sizes, axis=0)
+
+
 def predicted(texts: list[str | None], model: LanguageModel, rows: TokenRows) -> tuple[list[str], list[float]]:
     """Language of each text and its probability."""
     langs, scores = [], []
@@ -122,7 +139,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = TokenRows(shared.value.token_score, len(shared.value.langs) + 1)
+        rows = TokenRows(shared.value.token_scores, len(shared.value.langs) + 1)
         for batch in batches:
             langs, scores = predicted(batch.column(1).to_pylist(), shared.value, rows)
             yield pa.record_batch([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
@@ -140,7 +157,7 @@ def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = TokenRows(shared.value.known_score, len(shared.value.langs) + 1)
+        rows = TokenRows(shared.value.known_scores, len(shared.value.langs) + 1)
         for batch in batches:
             langs, _ = predicted(batch.column("text").to_pylist(), shared.value, rows)
             yield batch.filter(pa.array([lang != UNKNOWN for lang in langs], pa.bool_()))

@@ -132,7 +132,7 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFra
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
-        rows = TokenRows(lambda token: (weights[parts := subwords(token)].sum(), len(parts)), 2)
+        rows = TokenRows(lambda tokens: [(weights[parts := subwords(token)].sum(), len(parts)) for token in tokens], 2)
         for batch in batches:
             odds = []
             for text in batch.column(1).to_pylist():

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import (class_model, languages, leaks, near_copies, near_vectors, packing, private_data, repeats,
                         token_files, toxicity)
+from strata.llm.bags import TokenRows
 from strata.llm.tokenizing import Encoder
 
 SCHEMA = "doc_id long, text string, lang string, score int, piece int, part string"
@@ -284,6 +285,17 @@ def test_classifiers_on_held_out_texts(spark):
     assert min(scores[i] for i in range(0, 400, 12)) > max(scores[i] for i in range(3, 400, 12))
 
 
+def test_new_words_of_a_text_are_scored_together():
+    model = languages.LanguageModel([("en", "the", 9), ("en", "thing", 5), ("de", "der", 9), ("de", "ding", 5)])
+    tokens, calls = ["the", "thing,", "derth-ing", "a\u00bdder", "12", "\u0449"], []
+    rows = TokenRows(lambda new: calls.append(new) or model.token_scores(new), 3)
+    together = rows.total(tokens + tokens[:1])
+    assert calls == [tokens]
+    assert together[-1] == 8  # the fraction parts two words
+    apart = sum(model.token_scores([token])[0] for token in tokens + tokens[:1])
+    assert np.allclose(together, apart) and together[1] > together[0]
+
+
 def test_unknown_alphabets_are_in_no_known_language(spark):
     model = languages.LanguageModel([("aa", "lumo", 5), ("bb", "dorf", 5)])
     table = spark.createDataFrame([(1, "lumo"), (2, "каша мало"), (3, "каша dorf"), (4, "123"), (5, "fold")], "doc_id long, text string")
