@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tokenizing import Encoder
+from strata.llm.tokenizing import byte_encoder
 from strata.session import new_location
 from strata.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer_file, special=True), end_id.to_bytes(4, "little")
+        encoder, end = byte_encoder(tokenizer_file, special=True), end_id.to_bytes(4, "little")
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 
@@ -9,6 +10,8 @@ import numpy as np
 
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: The same for texts in which no white space needs its context; it is faster to match.
+PLAIN_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 
 
@@ -31,9 +34,9 @@ def byte_ranks(tokenizer_file: str) -> dict[bytes, int]:
 class Encoder:
     """Token ids of whole texts as little-endian unsigned 32-bit integers.
 
-    The vocabulary never joins a word with the white space after it, so a text is encoded
-    word by word and a repeated word only once.  Runs of three or more white-space
-    characters, or of two at the end, need their context; such a text is encoded in one go.
+    Runs of three or more white-space characters, or of two at the end, need their context; a text
+    that holds one is encoded in one go.  Others are encoded in stretches of about ``limit``
+    characters, as the vocabulary never joins a word with the white space after it.
 
     With ``special`` the names of special tokens in a text, such as ``<|endoftext|>``, are read as
     these tokens, as ``tokenizers`` does by default; otherwise they are ordinary text.
@@ -47,24 +50,10 @@ class Encoder:
         self.special = {name: np.array([token], "<u4").tobytes() for name, token in added.items()}
         self.names = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
 
-        self.coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=byte_ranks(tokenizer_file),
-                                       special_tokens={})
-        self.line_end = self._direct("\n")
-        self.known: dict[str, bytes] = {}
-        self.limit = limit
-
-    def _direct(self, text: str) -> bytes:
-        return self.coder.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode many words at once, one a line; line ends are tokens of their own there."""
-        simple = [w for w in words if not w[-1:].isspace() and not w[:1].isspace() or w[:1] == " " and w.split() == [w[1:]]]
-        self.known.update((w, self._direct(w)) for w in words.difference(simple))
-        if simple:
-            ids = self.coder.encode_to_numpy("\n".join(simple), disallowed_special=()).astype("<u4")
-            ends = (np.flatnonzero(ids == np.frombuffer(self.line_end, "<u4")[0]) * 4).tolist()
-            flat = ids.tobytes()
-            self.known.update((w, flat[a:b]) for w, a, b in zip(simple, [0, *[e + 4 for e in ends]], [*ends, len(flat)]))
+        ranks = byte_ranks(tokenizer_file)
+        self.coder, self.plain_coder = (tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+                                        for split in (SPLIT, PLAIN_SPLIT))
+        self.stretch = re.compile(rf"(?s).{{1,{limit}}}[^ \n]*")
 
     def encode(self, text: str) -> bytes:
         if any(name in text for name in self.special):
@@ -72,18 +61,11 @@ class Encoder:
         return self._ordinary(text)
 
     def _ordinary(self, text: str) -> bytes:
-        if LONG_SPACE.search(text):
-            return self._direct(text)
-        words: list[str] = []
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            words += ["\n", first]
-            words += [" " + word for word in rest]
-        del words[0]
-        ids = [self.known.get(word) for word in words]
-        if None in ids:
-            if len(self.known) > self.limit:
-                self.known.clear()
-            self._learn({word for word in words if word not in self.known})
-            ids = [self.known[word] for word in words]
-        return b"".join(ids)
+        coder, parts = (self.coder, [text]) if LONG_SPACE.search(text) else (self.plain_coder, self.stretch.findall(text))
+        return b"".join(coder.encode_to_numpy(part, disallowed_special=()).astype("<u4").tobytes() for part in parts)
+
+
+@functools.lru_cache(maxsize=1)
+def byte_encoder(tokenizer_file: str, special: bool = False) -> Encoder:
+    """The encoder that all tasks of a Python worker share."""
+    return Encoder(tokenizer_file, special=special)

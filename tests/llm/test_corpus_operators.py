@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.llm import (class_model, languages, leaks, near_copies, near_vectors, packing, private_data, repeats,
                         token_files, toxicity)
 from strata.llm.bags import TokenRows
-from strata.llm.tokenizing import Encoder
+from strata.llm.tokenizing import Encoder, byte_encoder
 
 SCHEMA = "doc_id long, text string, lang string, score int, piece int, part string"
 
@@ -52,6 +52,16 @@ def test_encoder_equals_the_tokenizer(tokenizer_file):
             assert np.frombuffer(fast.encode(text), "<u4").tolist() == slow.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_tasks_share_an_encoder_that_reads_texts_whole(tokenizer_file, monkeypatch):
+    encoder, calls = byte_encoder(tokenizer_file, special=True), []
+    assert byte_encoder(tokenizer_file, special=True) is encoder
+    encode = encoder.plain_coder.encode_to_numpy
+    monkeypatch.setattr(encoder.plain_coder, "encode_to_numpy", lambda text, **how: calls.append(text) or encode(text, **how))
+    text = " ".join(words(random.Random(2), 500)) + "\nend"
+    encoder.encode(text)
+    assert calls == [text]
+
+
 def test_packing_is_gapless_and_tight(spark, docs, tokenizer_file):
     rows = packing.pack_documents(spark, docs, tokenizer_file, capacity=64).collect()
     coder = Encoder(tokenizer_file)
