@@ -3,13 +3,18 @@
 Fixed patterns with checks (card numbers by the Luhn sum, for instance) find e-mail
 addresses, IP addresses, card and phone numbers.  Wider generators propose further spans,
 which may overlap, and boosted trees judge them by their format and the words before them.
-The trees learn from spans that the checks or a keyword such as "password" make certain; a
-held-back half of these sets the lowest threshold that is precise enough.  The trained trees
+The trees learn from all spans that the checks or a keyword such as "password" make certain.
+Each half of these, judged by trees that the other half taught, sets the lowest threshold that
+is precise enough.  The trained trees
 become one SQL expression, so texts are searched in a single pass without a shuffle.
 """
 
 from __future__ import annotations
 
+import functools
+import math
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,26 +136,36 @@ def examples(docs: DataFrame) -> DataFrame:
     return found_in.select(F.explode("all").alias("s")).groupBy("s.value", "s.private").agg(F.count("*").alias("n"))
 
 
+def learn_trees(table: DataFrame) -> Callable[[list[str]], str]:
+    """Boosted trees as SQL for the odds of being private, given the SQL of each feature."""
+    # Spark chooses the places to split at from at least the square of ``maxBins`` rows: here, from all of them.
+    bins = max(32, math.isqrt(table.count()) + 1)
+    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=bins, seed=1, weightCol="weight").fit(table)
+    return lambda features: " + ".join(f"{weight}D * ({tree_sql(tree._call_java('rootNode'), features)})"
+                                       for weight, tree in zip(model.treeWeights, model.trees))
+
+
 def learn_judgement(docs: DataFrame, precision: float = 0.99) -> str:
     """Train the trees on the examples of all documents, counted by their features.
 
-    Returns the test as SQL over a column ``value``.  It is false for every value when a sort
-    of example is missing or no threshold is precise enough.
+    All examples teach the trees, and all count for the threshold, each judged by trees that
+    haven't seen it.  Returns the test as SQL over a column ``value``.  It is false for every
+    value when a sort of example is missing or no threshold is precise enough.
     """
     weight = F.when(F.col("private") | F.col("value").rlike("[0-9]"), F.col("n")).otherwise(F.col("n") / 50)  # plain words abound
     features = [F.expr(sql.format(v="value")).cast("double").alias(name) for name, sql in FEATURES.items()]
     counted = (examples(docs).select(*features, F.col("private").cast("int").alias("label"),
-                                     (F.pmod(F.xxhash64("value"), F.lit(2)) == 0).alias("calibrates"), weight.alias("weight"))
-               .groupBy(*FEATURES, "label", "calibrates").agg(F.sum("weight").alias("weight")))
+                                     F.pmod(F.xxhash64("value"), F.lit(2)).alias("half"), weight.alias("weight"))
+               .groupBy(*FEATURES, "label", "half").agg(F.sum("weight").alias("weight")))
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(counted).persist()
-    learns = table.where("NOT calibrates")
-    if learns.agg(F.count_distinct("label")).first()[0] < 2:
+    sorts = {r["half"]: r["sorts"] for r in table.groupBy("half").agg(F.count_distinct("label").alias("sorts")).collect()}
+    judged = [table.where(F.col("half") == half).withColumn("odds", F.round(F.expr(learn_trees(table.where(F.col("half") != half))(list(FEATURES))), 2))
+              for half in (0, 1) if sorts.get(1 - half) == 2]
+    if not judged:
         table.unpersist()
         return "false"
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="weight").fit(learns)
-    odds = lambda features: " + ".join(f"{weight}D * ({tree_sql(tree._call_java('rootNode'), features)})"
-                                       for weight, tree in zip(model.treeWeights, model.trees))
-    scored = table.where("calibrates").groupBy(F.round(F.expr(odds(list(FEATURES))), 2).alias("odds")).agg(
+    odds = learn_trees(table)
+    scored = functools.reduce(DataFrame.union, judged).groupBy("odds").agg(
         F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).orderBy(F.desc("odds")).collect()
     table.unpersist()
     threshold, right, total = float("inf"), 0, 0

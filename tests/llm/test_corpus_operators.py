@@ -253,6 +253,17 @@ def test_every_document_teaches_what_is_private(spark):
     assert private_data.learn_judgement(many.union(rare)) != "false"
 
 
+def test_each_half_of_the_examples_teaches_the_trees(spark):
+    # The tokens are made up for the test: one form in both halves, another in a single one.
+    numbers, rng = spark.range(20_417_000, 20_417_040), random.Random(4)
+    usual = numbers.select(F.format_string("zebra%d", "id").alias("value"))
+    rare = numbers.select(F.format_string("====%d====", "id").alias("value")).where(F.pmod(F.xxhash64("value"), F.lit(2)) == 0)
+    plain = " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randrange(6, 20))) for _ in range(300))
+    known = usual.union(rare).select(F.concat(F.lit("token "), "value", F.lit(f" {plain} 12345678 87654321")).alias("text"))
+    asked = spark.createDataFrame([("see ====20417999==== there",)], "text string")
+    assert private_data.redact(known.union(asked)).where("text LIKE 'see%'").first().text == "see [SECRET] there"
+
+
 def test_leaks_are_found_after_edits(spark):
     rng = random.Random(6)
     items = [words(rng, 25) for _ in range(20)]
