@@ -12,6 +12,7 @@ documents have are sorted, together with the few bytes before that belong to the
 
 from __future__ import annotations
 
+import math
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -22,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.hashing import BYTE, mix, powers
-from strata.session import new_location
 from strata.sources.tables import read_table
 
 SPAN, GRAM = 50, 24
@@ -104,44 +104,33 @@ def shared_landmarks(texts: DataFrame, parts: int) -> DataFrame:
 
 
 def beside_texts(texts: DataFrame, packed: DataFrame, parts: int, work, schema: str) -> DataFrame:
-    """Run ``work(id, text, numbers of that document)`` beside each text; numbers are sorted by id."""
+    """Run ``work(id, text, numbers of that document)`` beside each text; texts are sorted by id.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[int, list[tuple[bytes, ...]]] = {}
-        tables: dict[int, tuple[np.ndarray, ...]] = {}
+    Texts are dealt out by themselves, always in the same way.  Jobs that use this several times
+    in one plan so send and store them once.
+    """
+
+    def run(named: pa.Table, packed: pa.Table) -> pa.Table:
+        ids, *values = [np.frombuffer(b"".join(packed.column(c).to_pylist()), np.int64) for c in "xyz"]
+        order = np.argsort(ids, kind="stable")
+        ids, values = ids[order], [v[order] if len(v) else v for v in values]
 
         def rows():
-            held_id, held = None, b""
-            for batch in batches:
-                for part, kind, doc_id, *cells in zip(*[c.to_pylist() for c in batch.columns]):
-                    if kind == 0:
-                        numbers.setdefault(part, []).append(cells)
-                        continue
-                    if doc_id == held_id:  # a repeated id counts once, with its greatest text
-                        held = max(held, cells[0])
-                        continue
-                    if held_id is not None:
-                        yield held_id, held, *own(held_id % parts, held_id)
-                    held_id, held = doc_id, cells[0]
-            if held_id is not None:
-                yield held_id, held, *own(held_id % parts, held_id)
-
-        def own(part: int, doc_id: int) -> tuple[np.ndarray, np.ndarray]:
-            if part not in tables:
-                columns = [np.frombuffer(b"".join(c), np.int64) for c in zip(*numbers.pop(part, [(b"",) * 3]))]
-                order = np.argsort(columns[0], kind="stable")
-                tables.clear()
-                tables[part] = tuple(c[order] if len(c) else c for c in columns)
-            ids, *values = tables[part]
-            a, b = np.searchsorted(ids, [doc_id, doc_id + 1])
-            return tuple(v[a:b] for v in values)
-
-        yield from work(rows())
-
-    named = texts.select(F.pmod("doc_id", F.lit(parts)).alias("part"), F.lit(1).alias("kind"), "doc_id", F.col("text").alias("x"),
-                         F.lit(b"").alias("y"), F.lit(b"").alias("z"))
-    both = packed.select("part", "kind", F.lit(None).cast("long").alias("doc_id"), "x", "y", "z").union(named)
-    return both.repartition(parts, "part").sortWithinPartitions("part", "kind", "doc_id").mapInArrow(run, schema)
+            named_ids, column = named.column("doc_id").to_numpy(), named.column("text").combine_chunks()
+            order = np.argsort(named_ids, kind="stable")
+            cuts = np.flatnonzero(np.diff(named_ids[order])) + 1
+            for same in np.split(order, cuts) if len(order) else []:
+                doc_id = int(named_ids[same[0]])
+                a, b = np.searchsorted(ids, [doc_id, doc_id + 1])
+                text = max(column[i].as_py() for i in same.tolist())  # a repeated id counts once, with its greatest text
+                yield doc_id, text, *[v[a:b] for v in values]
+
+        done = list(work(rows()))
+        return pa.Table.from_batches(done) if done else pa.table({})
+
+    named = texts.select(F.pmod("doc_id", F.lit(parts)).alias("part"), "doc_id", "text")
+    return (named.repartition(parts, "part").groupBy("part")
+            .cogroup(packed.repartition(parts, "part").groupBy("part")).applyInArrow(run, schema))
 
 
 def common_prefix(a: bytes, b: bytes, start: int) -> int:
@@ -294,6 +283,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 2 + size // 8_000_000
+    while any(parts % n == 0 for n in range(2, math.isqrt(parts) + 1)):  # ids with regular gaps spread evenly over a prime number
+        parts += 1
 
     def clean(rows) -> Iterator[pa.RecordBatch]:
         done, size = [], 0
@@ -317,10 +308,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 done, size = [], 0
         yield batch()
 
-    path = new_location(spark, "spans")
-    repeated_spans(suffix_runs(texts, shared_landmarks(texts, parts), parts), parts).write.parquet(path)
-    return beside_texts(texts, spark.read.schema(PACKED).parquet(path), parts, clean,
-                        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    spans = repeated_spans(suffix_runs(texts, shared_landmarks(texts, parts), parts), parts)
+    return beside_texts(texts, spans, parts, clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

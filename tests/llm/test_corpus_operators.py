@@ -113,6 +113,15 @@ def test_repeats_equal_a_plain_search(spark, docs):
     assert got == want
 
 
+def test_repeats_send_texts_once(spark, docs, tmp_path, capsys):
+    docs.write.parquet(str(tmp_path / "docs"))
+    kept = repeats.remove_repeats(spark, spark.read.parquet(str(tmp_path / "docs")))
+    kept.collect()
+    kept.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert final.count("FlatMapCoGroupsInArrow") == 2 and final.count("ReusedExchange") == 1
+
+
 def test_merge_keeps_order_and_prefixes():
     rng = random.Random(2)
     runs = [sorted(bytes(rng.choice(b"ab") for _ in range(rng.randrange(9))) for _ in range(rng.randrange(20))) for _ in range(5)]
