@@ -33,7 +33,8 @@ from strata.session import new_location
 from strata.sources.tables import read_table
 
 PERCENT = 75
-SLICE = 4_000_000  # characters that are hashed at a time
+SLICE = 500_000  # characters that are hashed at a time
+SENT = 4_000_000  # n-grams that are sent or counted together
 COMMON = 8  # documents that make an n-gram common
 RANKED = 2_000_000  # common n-grams that are ordered by frequency, the most frequent ones
 
@@ -71,6 +72,17 @@ def profiles(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(profile, "doc_id long, n_shingles long, digest long")
 
 
+def common_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values that occur COMMON times or more, and how often; sorts ``values`` in place.
+
+    Takes little memory besides ``values``, as most of them are rare and aren't counted.
+    """
+    values.sort()
+    later = values[COMMON - 1:]
+    common = np.unique(later[later == values[:len(later)]])
+    return common, np.searchsorted(values, common, "right") - np.searchsorted(values, common)
+
+
 def common_grams(docs: DataFrame, blocks: int) -> DataFrame:
     """(gram, level): the upper half of each common n-gram's hash and the logarithm of its frequency.
 
@@ -80,7 +92,9 @@ def common_grams(docs: DataFrame, blocks: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces() -> pa.RecordBatch:
-            halves = np.sort(np.concatenate(held))
+            halves = np.concatenate(held)
+            held.clear()
+            halves.sort()
             cuts = np.searchsorted(halves, -(-(np.arange(blocks + 1) << 32) // blocks))
             packed = [np.diff(halves[a:b], prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
             return pa.record_batch([pa.array(range(blocks), pa.int32()), pa.array(packed, pa.binary())], names=["block", "halves"])
@@ -90,9 +104,9 @@ def common_grams(docs: DataFrame, blocks: int) -> DataFrame:
             for _, grams, _ in sliced_sets(batch):
                 held.append((grams >> np.uint64(32)).astype(np.uint32))
                 size += len(grams)
-                if size > 2 * SLICE:
+                if size > SENT:
                     yield pieces()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield pieces()
 
@@ -103,9 +117,8 @@ def common_grams(docs: DataFrame, blocks: int) -> DataFrame:
                 steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
                 held.setdefault(block, []).append(np.cumsum(steps, dtype=np.uint32))
         while held:
-            halves, number = np.unique(np.concatenate(held.popitem()[1]), return_counts=True)
-            common = number >= COMMON
-            yield pa.record_batch([pa.array(halves[common].astype(np.int64)), pa.array(np.log2(number[common]).astype(np.int32))], names=["gram", "level"])
+            common, number = common_values(np.concatenate(held.popitem()[1]))
+            yield pa.record_batch([pa.array(common.astype(np.int64)), pa.array(np.log2(number).astype(np.int32))], names=["gram", "level"])
 
     return docs.mapInArrow(send, "block int, halves binary").repartition(blocks, "block").mapInArrow(count, "gram long, level int")
 
@@ -137,28 +150,43 @@ def entries(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], blocks: int)
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(ids: list, grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams that are entered for a slice of documents, and a row (doc_id, digest, n and place) for each."""
         halves, levels = shared.value
+        sizes, digest = np.diff(first), digests(grams, first)
+        text = np.repeat(np.arange(len(ids)), sizes)
+        if len(halves):
+            own = (grams >> np.uint64(32)).astype(np.uint32)
+            at = np.minimum(np.searchsorted(halves, own), len(halves) - 1)
+            grams = grams[np.lexsort((np.where(halves[at] == own, levels[at], 0), text))]
+        needed = sizes - (PERCENT * sizes + 99) // 100 + 1
+        place = np.arange(len(grams)) - first[text]
+        early = place < needed[text]
+        grams, text, place = grams[early], text[early], place[early]
+        return grams, np.stack([np.array(ids, np.int64)[text], digest[text], sizes[text] << 32 | place], axis=1)
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pieces() -> pa.RecordBatch:
+            grams, table = map(np.concatenate, zip(*held))
+            held.clear()
+            block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+            order = np.argsort(block, kind="stable")  # a document's entries stay together, which compresses well
+            grams, table = grams[order], table[order]
+            cuts = np.searchsorted(block[order], np.arange(blocks + 1, dtype=np.uint64))
+            rows = [(b, grams[x:y].tobytes(), table[x:y].tobytes()) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if x < y]
+            kinds = [pa.int32(), pa.binary(), pa.binary()]
+            return pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 3, kinds)], names=["block", "grams", "rows"])
+
+        held, size = [], 0
         for batch in batches:
             for ids, grams, first in sliced_sets(batch):
-                sizes, digest = np.diff(first), digests(grams, first)
-                text = np.repeat(np.arange(len(ids)), sizes)
-                if len(halves):
-                    own = (grams >> np.uint64(32)).astype(np.uint32)
-                    at = np.minimum(np.searchsorted(halves, own), len(halves) - 1)
-                    grams = grams[np.lexsort((np.where(halves[at] == own, levels[at], 0), text))]
-                needed = sizes - (PERCENT * sizes + 99) // 100 + 1
-                place = np.arange(len(grams)) - first[text]
-                chosen = place < needed[text]
-                grams, text, place = grams[chosen], text[chosen], place[chosen]
-                block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-                order = np.argsort(block, kind="stable")  # a document's entries stay together, which compresses well
-                grams, text, place, block = grams[order], text[order], place[order], block[order]
-                cuts = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
-                table = np.stack([np.array(ids, np.int64)[text], digest[text], sizes[text] << 32 | place], axis=1)
-                rows = [(b, grams[x:y].tobytes(), table[x:y].tobytes()) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if x < y]
-                kinds = [pa.int32(), pa.binary(), pa.binary()]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 3, kinds)], names=["block", "grams", "rows"])
+                held.append(chosen(ids, grams, first))
+                size += len(held[-1][0])
+                if size > SENT // 16:
+                    yield pieces()
+                    size = 0
+        if held:
+            yield pieces()
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, list[tuple[bytes, bytes]]] = {}
@@ -292,7 +320,7 @@ def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rows = spark.read.parquet(path)
     blocks = 1 + (rows.agg(F.sum("n_shingles")).first()[0] or 0) // 2_000_000
     path = new_location(spark, "entries")
-    entries(docs, frequency_order(spark, docs, 1 + blocks // 4), blocks).write.parquet(path)
+    entries(docs, frequency_order(spark, docs, 1 + blocks // 2), blocks).write.parquet(path)
     entered = spark.read.parquet(path)
 
     same = rows.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("b"))

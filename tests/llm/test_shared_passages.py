@@ -1,6 +1,9 @@
 """Near copies among documents that quote the same passages."""
 
 import random
+import tracemalloc
+
+import numpy as np
 
 from strata.llm import near_copies
 
@@ -36,3 +39,17 @@ def test_common_passages_lose_no_links_and_make_few_pairs(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
     assert len(set(group)) > 40
     assert sum(compared) < 10 * len(rows)
+
+
+def test_common_values_are_found_in_little_memory():
+    values = np.random.default_rng(3).integers(0, 200_000, 1_000_000).astype(np.uint32)
+    every, number = np.unique(values, return_counts=True)
+    values = np.concatenate([values, np.arange(1_000_000, 3_000_000, dtype=np.uint32)])  # rare ones
+    tracemalloc.start()
+    common, times = near_copies.common_values(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    often = number >= near_copies.COMMON
+    assert (common == every[often]).all() and (times == number[often]).all()
+    assert peak < values.nbytes
+    assert [len(x) for x in near_copies.common_values(values[:3].copy())] == [0, 0]
