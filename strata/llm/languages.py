@@ -115,10 +115,10 @@ def sums(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.add.reduceat(rows, np.cumsum(sizes) - sizes, axis=0)
 
 
-def predicted(texts: list[str | None], model: LanguageModel, rows: TokenRows) -> tuple[list[str], list[float]]:
-    """Language of each text and its probability."""
+def predicted(texts: pa.Array, model: LanguageModel, rows: TokenRows) -> tuple[list[str], list[float]]:
+    """Language of each text and its probability; one text at a time is held as a string."""
     langs, scores = [], []
-    for text in texts:
+    for text in (value.as_py() for value in texts):
         *total, words = rows.total(text.lower().split()) if text and model.langs else (0,)
         if words:
             chance = np.exp(np.array(total) - max(total))
@@ -141,7 +141,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = TokenRows(shared.value.token_scores, len(shared.value.langs) + 1)
         for batch in batches:
-            langs, scores = predicted(batch.column(1).to_pylist(), shared.value, rows)
+            langs, scores = predicted(batch.column(1), shared.value, rows)
             yield pa.record_batch([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                   names=["doc_id", "lang_pred", "score"])
 
@@ -159,7 +159,7 @@ def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = TokenRows(shared.value.known_scores, len(shared.value.langs) + 1)
         for batch in batches:
-            langs, _ = predicted(batch.column("text").to_pylist(), shared.value, rows)
+            langs, _ = predicted(batch.column("text"), shared.value, rows)
             yield batch.filter(pa.array([lang != UNKNOWN for lang in langs], pa.bool_()))
 
     return docs.mapInArrow(select, docs.schema)

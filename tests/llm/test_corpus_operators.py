@@ -6,10 +6,12 @@ repeated rows, and columns whose names clash with those that the operators add.
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +124,17 @@ def test_repeats_send_texts_once(spark, docs, tmp_path, capsys):
     assert final.count("FlatMapCoGroupsInArrow") == 2 and final.count("ReusedExchange") == 1
 
 
+def test_languages_hold_one_text_at_a_time():
+    model = languages.LanguageModel([("en", "word", 5), ("de", "wort", 5)])
+    texts = pa.array([None, *["word " * 20_000, "wort " * 20_000] * 20])
+    tracemalloc.start()
+    langs, _ = languages.predicted(texts, model, TokenRows(model.token_scores, 3, limit=100))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert langs == ["und", *["en", "de"] * 20]
+    assert peak < 0.75 * texts.nbytes
+
+
 def test_merge_keeps_order_and_prefixes():
     rng = random.Random(2)
     runs = [sorted(bytes(rng.choice(b"ab") for _ in range(rng.randrange(9))) for _ in range(rng.randrange(20))) for _ in range(5)]
