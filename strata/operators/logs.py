Flat events: parse each log line once when callers filter it (session_funnel)

Symptom: session_funnel spends nearly all its CPU time on turning log lines into events, far more than one parse of each line needs.
Evidence: Its filter on the device id was moved below the parse by the optimizer, with a parse of its own, so the plan held the parse of the line body three times. The stage that reads the lines took 84 of about 88 task seconds on 360,000 lines.
Fix: The parsed object is now exploded into columns before the events are, so filters on common fields read values that are there already, and still apply before the events are parsed. Every job on the flat events gains from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1271 -> 446 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 103 -> 22 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 6595 -> 1373 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 178 -> 32 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1331 -> 458 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 107 -> 22 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -139,23 +139,25 @@ def flatten_event_logs(lines: DataFrame, line_col: str = "line", keep: list[str]
     all in one narrow stage.  The line checks are folded into the array that is exploded
     (a rejected line explodes to nothing) rather than written as filters, so an upstream
     repartition is not undone by filter pushdown and the parse runs where the rows are.
+    The common fields come from an exploded object too, so that a caller's filter on them
+    reads the parsed values and does not parse the line again.
     """
     keep = list(keep) if keep is not None else [c for c in lines.columns if c != line_col]
     line = F.col(line_col)
     parts = _event_parts(line)
     valid = line.isNotNull() & ~is_start_line(line) & F.coalesce(event_shape_ok(line), F.lit(False))
-    parsed = lines.select(
+    bodies = lines.select(
         *keep,
         F.when(valid, F.get(parts, 0).cast("bigint")).alias("server_time"),
         F.when(valid, F.get(parts, 1)).alias("_body"),
-        sole_objects(F.when(valid, F.get(parts, 1)), "cm: map<string,string>, et: array<string>").alias("_j"),
     )
-    cm, et = (F.get("_j", F.lit(0))[name] for name in ("cm", "et"))
-    exploded = parsed.select(
+    parsed = bodies.select("*", sole_objects(F.col("_body"), "cm: map<string,string>, et: array<string>").alias("_j"))
+    objects = parsed.select(*keep, "server_time", "_body", F.inline(F.when(F.size("_j") == 1, F.col("_j"))).alias("_cm", "_et"))
+    exploded = objects.select(
         *keep,
         "server_time",
-        *[F.coalesce(cm.getItem(k), F.lit("")).alias(k) for k in COMMON_FIELDS],
-        F.posexplode(F.when((F.size("_j") == 1) & cm.isNotNull(), object_elements(F.col("_body"), "$.et", et))).alias("pos", "_e"),
+        *[F.coalesce(F.col("_cm").getItem(k), F.lit("")).alias(k) for k in COMMON_FIELDS],
+        F.posexplode(F.when(F.col("_cm").isNotNull(), object_elements(F.col("_body"), "$.et", F.col("_et")))).alias("pos", "_e"),
     )
     ev = F.from_json("_e", "ett string, en string, kv string")
     events = exploded.withColumn("_ev", ev).where(F.col("_e").startswith("{") & F.col("_ev.en").isNotNull())

@@ -39,3 +39,17 @@ def test_text_after_the_object_rejects_the_line(spark):
     start = json.dumps({"en": "start", "mid": "d1"})
     starts = logs.start_log_table(lines_of(spark, start + " x {}", start + ",{}", start)).collect()
     assert [(r.line_id, r.mid, r.entry) for r in starts] == [(2, "d1", None)]
+
+
+def test_filters_on_odd_lines(spark):
+    ad = {"ett": "5", "en": "ad"}
+    bodies = [{"cm": {"mid": "d1"}, "et": [ad, None, 3, {"ett": "x", "en": "ad"}]}, {"cm": {"mid": None}, "et": [ad]}, {"cm": {}, "et": [ad]},
+              {"cm": None, "et": [ad]}, {"et": [ad]}, {"cm": "d1", "et": [ad]}, {"cm": {"mid": "d1"}, "et": None}, {"cm": {"mid": "d1"}}, {}]
+    texts = [STAMP + json.dumps(b) for b in bodies]
+    lines = lines_of(spark, *texts, None, "", STAMP, STAMP + "{", STAMP + "{]}", "|" + texts[0], texts[0] + "||", texts[0])
+    flat = logs.flatten_event_logs(lines)
+    last = len(bodies) + 6
+    kept = [(0, 0, 5), (0, 3, None), (last, 0, 5), (last, 3, None), (last + 1, 0, 5), (last + 1, 3, None)]
+    assert sorted(flat.where("mid != ''").select("line_id", "pos", "event_time").collect(), key=lambda r: r[:2]) == kept
+    assert sorted(r.line_id for r in flat.where("mid = ''").collect()) == [1, 2]
+    assert sorted(map(tuple, flat.where("mid != '' AND event_time IS NOT NULL").select("line_id", "pos").collect())) == [k[:2] for k in kept if k[2]]

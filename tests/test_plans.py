@@ -51,6 +51,11 @@ def test_jvm_only_jobs_have_no_python(spark, data_root):
         assert python_free(plan_of(job(spark, folder))), job.__name__
 
 
+def test_a_filter_on_a_common_field_parses_no_line_again(spark, data_root):
+    flat = logs.flat_events(spark, str(data_root / "sf0.001"))
+    assert plan_of(flat.where("mid != ''").select("mid", "event_time")).count("StructField(cm,") == 1
+
+
 def test_partial_aggregation_before_shuffle(spark, data_root):
     folder = str(data_root / "sf0.001")
     p = plan_of(words.word_count(spark, folder))
