Splitting texts: look for trailing separators only where there are some (device_sessions)

Symptom: Once each log line is parsed only once, device_sessions still spends much of its CPU time before the parse, on splitting the line.
Evidence: The stage that reads the lines took 25 to 28 of about 30 task seconds on 360,000 lines. In it, a regular expression for separators at the end ran over every whole line, though few lines end with one.
Fix: The expression now runs only on texts that end with the separator; others are left as they are. All jobs that split texts use the same helper and gain from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1224 -> 438 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 97 -> 20 s, peak JVM execution memory of a task 224 -> 224 MB; at 6 GB of input CPU 6528 -> 1422 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 175 -> 28 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1215 -> 432 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 92 -> 19 s, peak JVM execution memory of a task 224 -> 224 MB.

@@ -23,7 +23,8 @@ def split_keep_inner(text, sep: str) -> Column:
     """
     text = _col(text)
     pattern = re.escape(sep)
-    stripped = F.regexp_replace(text, F.lit(f"(?:{pattern})+\\z"), F.lit(""))
+    # Only a text that ends with the separator is searched for the start of its trailing ones.
+    stripped = F.when(text.endswith(sep), F.regexp_replace(text, F.lit(f"(?:{pattern})+\\z"), F.lit(""))).otherwise(text)
     return (
         F.when(text.isNull(), F.lit(None))
         .when(text == "", F.array(F.lit("")))

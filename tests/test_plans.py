@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from strata.functions.text import split_keep_inner
 from strata.operators import words as W
 from strata.plans import cells, feed, logs, words
 
@@ -56,6 +57,15 @@ def test_a_filter_on_a_common_field_parses_no_line_again(spark, data_root):
     assert plan_of(flat.where("mid != ''").select("mid", "event_time")).count("StructField(cm,") == 1
 
 
+def test_only_texts_that_end_with_a_separator_are_stripped(spark):
+    lines = spark.createDataFrame([(x,) for x in ("a|b", "a|b||", "||", "|", "", None, "|a", "a||b|", "a|\n", "é|")], "line string")
+    split = lines.select("line", split_keep_inner("line", "|").alias("parts"))
+    assert "WHEN EndsWith(line" in plan_of(split.where("parts[0] = 'a'"))
+    assert [r.parts for r in split.collect()] == [["a", "b"], ["a", "b"], [], [], [""], None, ["", "a"], ["a", "", "b"], ["a", "\n"], ["é"]]
+    longer = spark.createDataFrame([("a::b::::",), ("a:b:",), ("::",), ("a:::",)], "line string")
+    assert [r[0] for r in longer.select(split_keep_inner("line", "::")).collect()] == [["a", "b"], ["a:b:"], [], ["a:"]]
+
+
 def test_partial_aggregation_before_shuffle(spark, data_root):
     folder = str(data_root / "sf0.001")
     p = plan_of(words.word_count(spark, folder))
