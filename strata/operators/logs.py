Flat events: parse each event once when callers filter it (ad_conversion_attribution)

Symptom: ad_conversion_attribution spends most of its CPU time on turning log lines into events, and parses the text of an event several times.
Evidence: Filters on the name and the time of an event each brought a parse of their own into the plan, besides the one that reads its fields. The stage that reads the lines took 14 of about 16 task seconds on 360,000 lines.
Fix: The parsed event is exploded into columns before it is filtered, as the common fields of a line already are, so filters read values that are there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1329 -> 371 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 106 -> 19 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6513 -> 1098 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 196 -> 31 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1316 -> 372 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 107 -> 20 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -139,8 +139,8 @@ def flatten_event_logs(lines: DataFrame, line_col: str = "line", keep: list[str]
     all in one narrow stage.  The line checks are folded into the array that is exploded
     (a rejected line explodes to nothing) rather than written as filters, so an upstream
     repartition is not undone by filter pushdown and the parse runs where the rows are.
-    The common fields come from an exploded object too, so that a caller's filter on them
-    reads the parsed values and does not parse the line again.
+    The common fields and those of the events come from exploded objects too, so that a
+    caller's filter on them reads the parsed values and does not parse the text again.
     """
     keep = list(keep) if keep is not None else [c for c in lines.columns if c != line_col]
     line = F.col(line_col)
@@ -159,18 +159,18 @@ def flatten_event_logs(lines: DataFrame, line_col: str = "line", keep: list[str]
         *[F.coalesce(F.col("_cm").getItem(k), F.lit("")).alias(k) for k in COMMON_FIELDS],
         F.posexplode(F.when(F.col("_cm").isNotNull(), object_elements(F.col("_body"), "$.et", F.col("_et")))).alias("pos", "_e"),
     )
-    ev = F.from_json("_e", "ett string, en string, kv string")
-    events = exploded.withColumn("_ev", ev).where(F.col("_e").startswith("{") & F.col("_ev.en").isNotNull())
-    ett = F.col("_ev.ett")
+    ev = F.when(F.col("_e").startswith("{"), F.from_json("_e", "ett string, en string, kv string"))
+    events = exploded.select("*", F.inline(F.array(ev)).alias("_ett", "_en", "_kv")).where(F.col("_en").isNotNull())
+    ett = F.col("_ett")
     return events.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
         "server_time",
         utc_date_of_millis("server_time").alias("dt"),
         *COMMON_FIELDS,
-        F.col("_ev.en").alias("event_name"),
+        F.col("_en").alias("event_name"),
         F.when(ascii_digits(ett), ett.try_cast("bigint")).alias("event_time"),
-        member_json_text(F.col("_e"), "kv", F.col("_ev.kv")).alias("kv"),
+        member_json_text(F.col("_e"), "kv", F.col("_kv")).alias("kv"),
     )
 
 

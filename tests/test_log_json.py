@@ -53,3 +53,13 @@ def test_filters_on_odd_lines(spark):
     assert sorted(flat.where("mid != ''").select("line_id", "pos", "event_time").collect(), key=lambda r: r[:2]) == kept
     assert sorted(r.line_id for r in flat.where("mid = ''").collect()) == [1, 2]
     assert sorted(map(tuple, flat.where("mid != '' AND event_time IS NOT NULL").select("line_id", "pos").collect())) == [k[:2] for k in kept if k[2]]
+
+
+def test_filters_on_odd_events(spark):
+    found = ["{ not an event", "[]", {"ett": "7", "en": "ad"}, {"ett": 8, "en": "ad"}, {"ett": None, "en": ""}, {"ett": "", "en": "ad"}, {"ett": "9", "en": None},
+             {"ett": "9" * 30, "en": "ad"}, {"ett": ["1"], "en": {"a": 1}}, None, 5, True, [{"en": "ad"}], {}, {"ett": "7", "en": "ad"}]
+    flat = logs.flatten_event_logs(lines_of(spark, STAMP + json.dumps({"cm": {"mid": "d1"}, "et": found})))
+    rows = {r.pos: (r.event_name, r.event_time) for r in flat.collect()}
+    assert rows == {2: ("ad", 7), 3: ("ad", 8), 4: ("", None), 5: ("ad", None), 7: ("ad", None), 8: ('{"a":1}', None), 14: ("ad", 7)}
+    assert sorted(r.pos for r in flat.where("event_time IS NOT NULL").collect()) == [2, 3, 14]
+    assert sorted(r.pos for r in flat.where("event_name = 'ad'").collect()) == [2, 3, 5, 7, 14]

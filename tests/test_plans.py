@@ -66,6 +66,12 @@ def test_only_texts_that_end_with_a_separator_are_stripped(spark):
     assert [r[0] for r in longer.select(split_keep_inner("line", "::")).collect()] == [["a", "b"], ["a:b:"], [], ["a:"]]
 
 
+def test_a_filter_on_an_event_field_parses_no_event_again(spark, data_root):
+    flat = logs.flat_events(spark, str(data_root / "sf0.001"))
+    plan = plan_of(flat.where("event_time IS NOT NULL AND event_name != 'ad'").select("mid", "event_time"))
+    assert plan.count("from_json") == 2  # the line and the event
+
+
 def test_partial_aggregation_before_shuffle(spark, data_root):
     folder = str(data_root / "sf0.001")
     p = plan_of(words.word_count(spark, folder))
